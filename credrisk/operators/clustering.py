@@ -146,4 +146,5 @@ def join_labels(features: DataFrame, labels: DataFrame, key: str = "CustomerId")
     """Left equi-join: every feature row once, with its label or NULL.  Both
     sides grow with the customers, so the join is left to the planner
     (sort-merge or, under adaptive execution, broadcast when small)."""
-    return features.join(labels.select(key, "is_high_risk"), key, "left")
+    joined = features.join(labels.select(key, "is_high_risk"), key, "left")
+    return joined.select(*features.columns, "is_high_risk")
