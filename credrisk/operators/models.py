@@ -23,6 +23,10 @@ from credrisk.schemas import FEATURES
 # MLlib's deepest tree; stands for "unlimited depth".
 UNLIMITED_DEPTH = 30
 
+# Tree growth settings: more nodes split per pass over the data, and each
+# row's current node cached between passes instead of re-walking the trees.
+TREE_SETTINGS = {"maxMemoryInMB": 1024, "cacheNodeIds": True, "checkpointInterval": 10}
+
 # The forest's tuning grid: trees x depth (None = unlimited) x minimum rows to split.
 GRID_TREES = [100, 200]
 GRID_DEPTHS = [None, 10, 20]
@@ -64,7 +68,7 @@ def forest_estimator(label: str, n_estimators: int = 100, max_depth: int | None
         featuresCol="features", labelCol=label, weightCol="weight",
         numTrees=n_estimators, maxDepth=UNLIMITED_DEPTH if max_depth is None else max_depth,
         minInstancesPerNode=min_rows_per_child(min_samples_split),
-        featureSubsetStrategy="2", impurity="gini", seed=seed,
+        featureSubsetStrategy="2", impurity="gini", seed=seed, **TREE_SETTINGS,
     )
 
 
@@ -109,7 +113,7 @@ def grid_search(train_folds: DataFrame, label: str, folds: int = 3, seed: int =
     in order of depth (unlimited, 10, 20), then minimum split, then trees.
     """
     rf = RandomForestClassifier(featuresCol="features", labelCol=label, weightCol="weight",
-                                featureSubsetStrategy="2", impurity="gini", seed=seed)
+                                featureSubsetStrategy="2", impurity="gini", seed=seed, **TREE_SETTINGS)
     points = []
     grid = []
     for d in depths:

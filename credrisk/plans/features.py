@@ -13,7 +13,7 @@ from credrisk.functions.timestamps import offset_minutes, parse_event_time, wall
 from credrisk.operators import features as feat
 from credrisk.operators import preprocessing as prep
 from credrisk.operators import profiling
-from credrisk.operators.rfm import DEFAULT_SNAPSHOT, rfm
+from credrisk.operators.rfm import DEFAULT_SNAPSHOT, RFM_AUTO_SNAPSHOT_SQL, RFM_FIXED_SNAPSHOT_SQL, rfm
 from credrisk.schemas import FEATURES, KEY, TRANSACTIONS
 from credrisk.session import read_table, run_dir
 from credrisk.sources.csv_files import read_csv, write_csv
@@ -162,3 +162,94 @@ def csv_sink(spark: SparkSession, folder: str) -> DataFrame:
     out = os.path.join(run_dir(spark, "customer_features_csv"), "customer_features")
     write_csv(cf, out)
     return read_csv(spark, out, cf.schema)
+
+
+# ---------------------------------------------------------------------------
+# DuckDB statements of the same results over the same tables, used as
+# independent checks of the jobs above.
+
+CUSTOMER_FEATURES_SQL = feat.CUSTOMER_FEATURES_SQL
+
+DISTINCT_CUSTOMER_COUNT_SQL = """
+SELECT count(DISTINCT CustomerId)::BIGINT AS customers, count(*)::BIGINT AS rows,
+       count(*) FILTER (WHERE CustomerId IS NULL)::BIGINT AS null_customer_rows
+FROM transactions
+"""
+
+_TEXTS = "(SELECT DISTINCT TransactionStartTime FROM transactions WHERE TransactionStartTime IS NOT NULL)"
+
+PARSE_TIMESTAMP_SQL = f"""
+SELECT TransactionStartTime, {feat.VALID_TIME_SQL} AS start_time FROM {_TEXTS}
+"""
+
+STRIP_TIMEZONE_SQL = f"""
+WITH t AS (
+  SELECT TransactionStartTime, {feat.VALID_TIME_SQL} AS wall_clock,
+         regexp_extract(trim(TransactionStartTime), '(Z|[+-]\\d{{2}}:\\d{{2}})$', 1) AS zone
+  FROM {_TEXTS})
+SELECT TransactionStartTime, wall_clock,
+       (CASE WHEN zone = 'Z' THEN 0
+             ELSE (CASE WHEN zone[1] = '-' THEN -1 ELSE 1 END)
+                  * (CAST(zone[2:3] AS INTEGER) * 60 + CAST(zone[5:6] AS INTEGER)) END)::INTEGER
+         AS offset_minutes
+FROM t WHERE wall_clock IS NOT NULL AND zone <> ''
+"""
+
+DATETIME_PARTS_SQL = f"""
+WITH t AS (SELECT TransactionStartTime, {feat.VALID_TIME_SQL} AS ts FROM {_TEXTS})
+SELECT TransactionStartTime, hour(ts)::INTEGER AS hour, day(ts)::INTEGER AS day,
+       month(ts)::INTEGER AS month, year(ts)::INTEGER AS year
+FROM t WHERE ts IS NOT NULL
+"""
+
+_FILLS = ",\n".join(f"coalesce(quantile_cont({c}, 0.5), 0.0) AS f_{c}" for c in FEATURES)
+
+IMPUTE_MEDIAN_SQL = f"""
+WITH cf AS ({feat.CUSTOMER_FEATURES_SQL}),
+m AS (SELECT {_FILLS} FROM cf)
+SELECT CustomerId, {", ".join(f"coalesce({c}::DOUBLE, f_{c}) AS {c}" for c in FEATURES)}
+FROM cf, m
+"""
+
+_FILLED = f"""
+filled AS (SELECT CustomerId, {", ".join(f"coalesce({c}::DOUBLE, f_{c}) AS {c}" for c in FEATURES)}
+           FROM cf, m),
+s AS (SELECT {", ".join(f"avg({c}) AS a_{c}, CASE WHEN min({c}) = max({c}) THEN 1.0 ELSE stddev_pop({c}) END AS d_{c}"
+                       for c in FEATURES)} FROM filled)
+"""
+
+PROCESSED_FEATURES_SQL = f"""
+WITH cf AS ({feat.CUSTOMER_FEATURES_SQL}),
+m AS (SELECT {_FILLS} FROM cf),
+{_FILLED}
+SELECT {", ".join(f"({c} - a_{c}) / d_{c} AS {c}" for c in FEATURES)}, CustomerId
+FROM filled, s
+"""
+
+STANDARD_SCALE_SQL = f"""
+WITH r AS ({RFM_FIXED_SNAPSHOT_SQL}),
+s AS (SELECT {", ".join(f"avg({c}) AS a_{c}, CASE WHEN min({c}) = max({c}) THEN 1.0 ELSE stddev_pop({c}) END AS d_{c}"
+                       for c in ["Recency", "Frequency", "Monetary"])} FROM r)
+SELECT CustomerId, (Recency - a_Recency) / d_Recency AS recency_z,
+       (Frequency - a_Frequency) / d_Frequency AS frequency_z,
+       (Monetary - a_Monetary) / d_Monetary AS monetary_z
+FROM r, s
+"""
+
+IMPUTE_MODE_SQL = """
+WITH v AS (SELECT 'ProductCategory' AS column_name, ProductCategory AS value FROM transactions
+           UNION ALL SELECT 'ChannelId', ChannelId FROM transactions),
+c AS (SELECT column_name, value, count(*) AS n FROM v GROUP BY ALL),
+best AS (SELECT column_name, value, row_number() OVER (PARTITION BY column_name ORDER BY n DESC, value) AS r
+         FROM c WHERE value IS NOT NULL)
+SELECT k.column_name, b.value AS fill_value,
+       coalesce((SELECT n FROM c WHERE c.column_name = k.column_name AND c.value IS NULL), 0)::BIGINT AS filled
+FROM (SELECT DISTINCT column_name FROM v) k LEFT JOIN best b ON b.column_name = k.column_name AND b.r = 1
+"""
+
+ONE_HOT_ENCODE_SQL = """
+WITH cats AS (SELECT list(DISTINCT ChannelId ORDER BY ChannelId) AS l FROM transactions WHERE ChannelId IS NOT NULL)
+SELECT ChannelId,
+       list_transform(l, lambda c: CASE WHEN c = ChannelId THEN 1 ELSE 0 END)::INTEGER[] AS indicators
+FROM (SELECT DISTINCT ChannelId FROM transactions), cats
+"""

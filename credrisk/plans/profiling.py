@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from credrisk.operators import profiling, schema_ops
+from credrisk.operators.features import VALID_TIME_SQL
 from credrisk.plans.features import transactions
 
 CORRELATED = ["TransactionId", "BatchId", "AccountId", "SubscriptionId", "CustomerId", "CountryCode",
@@ -80,3 +81,60 @@ def profile_report(spark: SparkSession, folder: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p.toDF(*out.columns))
     return out
+
+
+# ---------------------------------------------------------------------------
+# DuckDB statements of the same results, used as independent checks.
+
+_NUMERIC = ["TransactionId", "BatchId", "AccountId", "SubscriptionId", "CustomerId", "CountryCode",
+            "Amount", "PricingStrategy", "FraudResult"]
+_TEXT = ["CurrencyCode", "ProviderId", "ProductId", "ProductCategory", "ChannelId", "TransactionStartTime"]
+_ALL = ["TransactionId", "BatchId", "AccountId", "SubscriptionId", "CustomerId", "CurrencyCode",
+        "CountryCode", "ProviderId", "ProductId", "ProductCategory", "ChannelId", "Amount",
+        "TransactionStartTime", "PricingStrategy", "FraudResult", "ingested_at"]
+
+
+def _v(c: str) -> str:
+    return f"(CASE WHEN isnan({c}) THEN NULL ELSE {c} END)" if c == "Amount" else f"{c}::DOUBLE"
+
+
+NULL_COUNTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL"
+    + (f" OR isnan({c})" if c == "Amount" else "") + ")::BIGINT AS missing FROM transactions"
+    for c in _ALL)
+
+DESCRIBE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, count({_v(c)})::BIGINT AS count, avg({_v(c)}) AS mean, "
+    f"stddev_samp({_v(c)}) AS std, min({_v(c)}) AS min, quantile_cont({_v(c)}, 0.25) AS p25, "
+    f"quantile_cont({_v(c)}, 0.5) AS p50, quantile_cont({_v(c)}, 0.75) AS p75, max({_v(c)}) AS max "
+    f"FROM transactions" for c in _NUMERIC)
+
+VALUE_COUNTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, {c} AS value, count(*)::BIGINT AS count "
+    f"FROM transactions WHERE {c} IS NOT NULL GROUP BY {c}" for c in _TEXT)
+
+HEAD_SQL = """
+SELECT * FROM transactions ORDER BY ingested_at, TransactionId NULLS LAST LIMIT 5
+"""
+
+_PARTS = """
+WITH t AS (
+  SELECT *, hour(ts)::DOUBLE AS Hour, day(ts)::DOUBLE AS Day, month(ts)::DOUBLE AS Month
+  FROM (SELECT *, __VALID_TIME__ AS ts FROM transactions))
+"""
+
+
+def _pair(a: str, b: str) -> str:
+    x, y = (f"(CASE WHEN isnan({c}) THEN NULL ELSE {c} END)" if c == "Amount" else f"{c}::DOUBLE"
+            for c in (a, b))
+    if a == b:
+        return f"SELECT '{a}' AS a, '{b}' AS b, CASE WHEN regr_sxx({y}, {x}) > 0 THEN 1.0 END AS r FROM t"
+    return (f"SELECT '{a}' AS a, '{b}' AS b, CASE WHEN regr_sxx({y}, {x}) > 0 AND regr_syy({y}, {x}) > 0 "
+            f"THEN greatest(-1.0, least(1.0, regr_sxy({y}, {x}) / sqrt(regr_sxx({y}, {x}) * regr_syy({y}, {x})))) "
+            f"END AS r FROM t")
+
+
+CORRELATION_MATRIX_SQL = (
+    _PARTS.replace("__VALID_TIME__", VALID_TIME_SQL)
+    + "\nUNION ALL\n".join(_pair(a, b) for a in CORRELATED for b in CORRELATED)
+)

@@ -186,3 +186,47 @@ def evaluate_saved_model(spark: SparkSession, folder: str) -> DataFrame:
     return spark.createDataFrame(
         rows, "model string, test_rows bigint, accuracy double, precision double, recall double, "
               "f1 double, roc_auc double")
+
+
+# ---------------------------------------------------------------------------
+# DuckDB statements of the same results, used as independent checks.
+
+_FEATURE_LIST = ", ".join(FEATURES)
+
+RESOLVE_LABEL_SUFFIX_SQL = f"""
+SELECT CustomerId, {_FEATURE_LIST}, is_high_risk_x AS is_high_risk FROM labelled_customers
+"""
+
+SELECT_TRAINING_COLUMNS_SQL = RESOLVE_LABEL_SUFFIX_SQL
+
+_RANKED = f"""
+WITH u AS (
+  SELECT CustomerId, is_high_risk_x AS is_high_risk FROM labelled_customers
+  WHERE is_high_risk_x IS NOT NULL
+    {"".join(f" AND {c} IS NOT NULL AND NOT isnan({c})" for c in FEATURES)}),
+c AS (SELECT is_high_risk, count(*) AS nc FROM u GROUP BY is_high_risk),
+tot AS (SELECT sum(nc) AS n, (sum(nc) + 4) // 5 AS t FROM c),
+q0 AS (SELECT is_high_risk, (t * nc) // n AS base, (t * nc) % n AS rem FROM c, tot),
+lft AS (SELECT any_value(t) - sum(base) AS extra FROM q0, tot),
+q AS (SELECT is_high_risk,
+             base + CASE WHEN row_number() OVER (ORDER BY rem DESC, is_high_risk) <= extra THEN 1 ELSE 0 END AS quota
+      FROM q0, lft),
+r AS (SELECT u.CustomerId, u.is_high_risk, q.quota,
+             row_number() OVER (PARTITION BY u.is_high_risk ORDER BY md5('42:' || u.CustomerId::VARCHAR), u.CustomerId) AS rn
+      FROM u JOIN q USING (is_high_risk))
+"""
+
+STRATIFIED_SPLIT_SQL = _RANKED + """
+SELECT CustomerId, is_high_risk, rn <= quota AS is_test FROM r
+"""
+
+STRATIFIED_FOLDS_SQL = _RANKED + """
+SELECT CustomerId, is_high_risk, ((rn - quota - 1) % 3)::INTEGER AS fold FROM r WHERE rn > quota
+"""
+
+BALANCED_CLASS_WEIGHTS_SQL = _RANKED + """,
+tr AS (SELECT is_high_risk, count(*) AS rows FROM r WHERE rn > quota GROUP BY is_high_risk)
+SELECT is_high_risk, rows::BIGINT AS rows,
+       (SELECT sum(rows) FROM tr) / ((SELECT count(*) FROM tr) * rows)::DOUBLE AS weight
+FROM tr
+"""
