@@ -102,29 +102,63 @@ def with_time_parts(df: DataFrame, time: str = "TransactionStartTime") -> DataFr
 def correlation_matrix(df: DataFrame, cols: list[str]) -> DataFrame:
     """Pearson r for every ordered pair of ``cols`` over the rows where both
     are present (NaN counts as missing); NULL with fewer than two such rows or
-    a constant column.  One aggregate computes every unordered pair."""
+    a constant column.
+
+    Two passes: the column means, then per partition the pairwise sums of the
+    mean-shifted values (small Gram-matrix products), added up across
+    partitions by a group-by on the pair.  Shifting keeps large-magnitude
+    columns (ids) from cancelling; each pair's own mean is restored exactly by
+    the usual correction term.
+    """
+    k = len(cols)
     vals = df.select(*[_value(df, c).alias(f"_{i}") for i, c in enumerate(cols)])
-    aggs = []
-    pairs = []
-    for i in range(len(cols)):
-        for j in range(i, len(cols)):
-            y, x = F.col(f"_{i}"), F.col(f"_{j}")
-            aggs += [F.regr_sxy(y, x).alias(f"sxy_{i}_{j}"), F.regr_sxx(y, x).alias(f"sxx_{i}_{j}"),
-                     F.regr_syy(y, x).alias(f"syy_{i}_{j}")]
-            pairs.append((i, j))
-    wide = vals.agg(*aggs)
-    entries = []
-    for i, j in pairs:
-        sxy, sxx, syy = F.col(f"sxy_{i}_{j}"), F.col(f"sxx_{i}_{j}"), F.col(f"syy_{i}_{j}")
-        if i == j:
-            r = F.when(sxx > 0, F.lit(1.0))
-        else:
-            raw = F.try_divide(sxy, F.sqrt(sxx * syy))
-            r = F.when((sxx > 0) & (syy > 0), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), raw)))
-        entries.append(F.struct(F.lit(cols[i]).alias("a"), F.lit(cols[j]).alias("b"), r.alias("r")))
-        if i != j:
-            entries.append(F.struct(F.lit(cols[j]).alias("a"), F.lit(cols[i]).alias("b"), r.alias("r")))
-    return wide.select(F.explode(F.array(*entries)).alias("e")).select("e.*")
+    means = vals.agg(*[F.avg(f"_{i}").alias(f"_{i}") for i in range(k)]).first()
+    shifted = vals.select(*[
+        (F.col(f"_{i}") - F.lit(0.0 if means[f"_{i}"] is None else float(means[f"_{i}"]))).alias(f"_{i}")
+        for i in range(k)])
+    def pair_sums(frames):
+        """Per partition: for every pair (i, j), the count of rows where both
+        are present and the sums of x_i, x_i^2 and x_i * x_j over those rows,
+        as (i, j, n, sx, sxx, sxy) rows; one small matrix product each."""
+        import numpy as np
+        import pandas as pd
+
+        n = np.zeros((k, k))
+        sx = np.zeros((k, k))
+        sxx = np.zeros((k, k))
+        sxy = np.zeros((k, k))
+        for pdf in frames:
+            x = pdf.to_numpy(dtype="float64", na_value=np.nan)
+            m = (~np.isnan(x)).astype("float64")
+            x0 = np.where(m > 0, x, 0.0)
+            n += m.T @ m
+            sx += x0.T @ m
+            sxx += (x0 * x0).T @ m
+            sxy += x0.T @ x0
+        i, j = np.indices((k, k))
+        yield pd.DataFrame({"i": i.ravel(), "j": j.ravel(), "n": n.ravel(), "sx": sx.ravel(),
+                            "sxx": sxx.ravel(), "sxy": sxy.ravel()})
+
+    schema = "i int, j int, n double, sx double, sxx double, sxy double"
+    sums = (shifted.mapInPandas(pair_sums, schema)
+            .groupBy("i", "j").agg(*[F.sum(c).alias(c) for c in ["n", "sx", "sxx", "sxy"]]))
+    # Pair (i, j) needs x_i's and x_j's sums over the same rows: (i, j) and (j, i).
+    other = sums.select(F.col("j").alias("i"), F.col("i").alias("j"),
+                        F.col("sx").alias("sy"), F.col("sxx").alias("syy"))
+    both = sums.join(other, ["i", "j"])
+    n = F.col("n")
+    cxx = F.col("sxx") - F.col("sx") * F.col("sx") / n
+    cyy = F.col("syy") - F.col("sy") * F.col("sy") / n
+    cxy = F.col("sxy") - F.col("sx") * F.col("sy") / n
+    # A column constant over the pair's rows leaves only rounding noise.
+    varies_x = cxx > F.lit(1e-12) * F.col("sxx")
+    varies_y = cyy > F.lit(1e-12) * F.col("syy")
+    raw = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), cxy / F.sqrt(cxx * cyy)))
+    r = (F.when((n < 2) | ~varies_x | ~varies_y, F.lit(None).cast("double"))
+         .when(F.col("i") == F.col("j"), F.lit(1.0)).otherwise(raw))
+    names = F.array(*[F.lit(c) for c in cols])
+    return both.select(F.element_at(names, F.col("i") + 1).alias("a"),
+                       F.element_at(names, F.col("j") + 1).alias("b"), r.alias("r"))
 
 
 def distinct_keys(df: DataFrame, key: str = "CustomerId") -> DataFrame:

@@ -120,21 +120,52 @@ SELECT * FROM transactions ORDER BY ingested_at, TransactionId NULLS LAST LIMIT
 _PARTS = """
 WITH t AS (
   SELECT *, hour(ts)::DOUBLE AS Hour, day(ts)::DOUBLE AS Day, month(ts)::DOUBLE AS Month
-  FROM (SELECT *, __VALID_TIME__ AS ts FROM transactions))
+  FROM (SELECT *, __VALID_TIME__ AS ts FROM transactions)),
+v AS (SELECT __VALUES__ FROM t),
+m AS (SELECT __MEANS__ FROM v),
+d AS (SELECT __SHIFTED__ FROM v, m),
+s AS (SELECT __SUMS__ FROM d)
 """
 
 
-def _pair(a: str, b: str) -> str:
-    x, y = (f"(CASE WHEN isnan({c}) THEN NULL ELSE {c} END)" if c == "Amount" else f"{c}::DOUBLE"
-            for c in (a, b))
-    if a == b:
-        return f"SELECT '{a}' AS a, '{b}' AS b, CASE WHEN regr_sxx({y}, {x}) > 0 THEN 1.0 END AS r FROM t"
-    return (f"SELECT '{a}' AS a, '{b}' AS b, CASE WHEN regr_sxx({y}, {x}) > 0 AND regr_syy({y}, {x}) > 0 "
-            f"THEN greatest(-1.0, least(1.0, regr_sxy({y}, {x}) / sqrt(regr_sxx({y}, {x}) * regr_syy({y}, {x})))) "
-            f"END AS r FROM t")
+def _col(c: str) -> str:
+    return f"(CASE WHEN isnan({c}) THEN NULL ELSE {c} END)" if c == "Amount" else f"{c}::DOUBLE"
+
+
+def _pair_sums(i: int, j: int) -> str:
+    both = f"d{i} IS NOT NULL AND d{j} IS NOT NULL"
+    return (f"count(*) FILTER (WHERE {both}) AS n_{i}_{j}, "
+            f"sum(d{i}) FILTER (WHERE {both}) AS sx_{i}_{j}, sum(d{j}) FILTER (WHERE {both}) AS sy_{i}_{j}, "
+            f"sum(d{i} * d{i}) FILTER (WHERE {both}) AS xx_{i}_{j}, "
+            f"sum(d{j} * d{j}) FILTER (WHERE {both}) AS yy_{i}_{j}, "
+            f"sum(d{i} * d{j}) FILTER (WHERE {both}) AS xy_{i}_{j}")
+
+
+def _pair(i: int, j: int) -> str:
+    lo, hi = min(i, j), max(i, j)
+    k = f"{lo}_{hi}"
+    sxx = f"(xx_{k} - sx_{k} * sx_{k} / n_{k})"
+    syy = f"(yy_{k} - sy_{k} * sy_{k} / n_{k})"
+    sxy = f"(xy_{k} - sx_{k} * sy_{k} / n_{k})"
+    vx, vy = (f"{sxx} > 1e-12 * xx_{k}", f"{syy} > 1e-12 * yy_{k}")
+    if i > j:
+        vx, vy = vy, vx
+    a, b = CORRELATED[i], CORRELATED[j]
+    if i == j:
+        r = f"CASE WHEN n_{k} >= 2 AND {vx} THEN 1.0 END"
+    else:
+        r = (f"CASE WHEN n_{k} >= 2 AND {vx} AND {vy} "
+             f"THEN greatest(-1.0, least(1.0, {sxy} / sqrt({sxx} * {syy}))) END")
+    return f"SELECT '{a}' AS a, '{b}' AS b, {r} AS r FROM s"
+
 
+_N = len(CORRELATED)
 
 CORRELATION_MATRIX_SQL = (
     _PARTS.replace("__VALID_TIME__", VALID_TIME_SQL)
-    + "\nUNION ALL\n".join(_pair(a, b) for a in CORRELATED for b in CORRELATED)
+    .replace("__VALUES__", ", ".join(f"{_col(c)} AS v{i}" for i, c in enumerate(CORRELATED)))
+    .replace("__MEANS__", ", ".join(f"avg(v{i}) AS m{i}" for i in range(_N)))
+    .replace("__SHIFTED__", ", ".join(f"v{i} - m{i} AS d{i}" for i in range(_N)))
+    .replace("__SUMS__", ", ".join(_pair_sums(i, j) for i in range(_N) for j in range(i, _N)))
+    + "\nUNION ALL\n".join(_pair(i, j) for i in range(_N) for j in range(_N))
 )
