@@ -25,7 +25,7 @@ UNLIMITED_DEPTH = 30
 
 # Tree growth settings: more nodes split per pass over the data, and each
 # row's current node cached between passes instead of re-walking the trees.
-TREE_SETTINGS = {"maxMemoryInMB": 1024, "cacheNodeIds": True, "checkpointInterval": 10}
+TREE_SETTINGS = {"maxMemoryInMB": 512, "cacheNodeIds": True, "checkpointInterval": -1}
 
 # The forest's tuning grid: trees x depth (None = unlimited) x minimum rows to split.
 GRID_TREES = [100, 200]
