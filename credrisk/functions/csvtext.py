@@ -8,8 +8,10 @@ commas gives back the line.
 
 from pyspark.sql import Column, functions as F
 
-_FIELD = r'(?<=^|,)("(?:[^"]|"")*"(?=,|$)|[^,]*)'
-_QUOTED = r'^"(?:[^"]|"")*"$'
+# Possessive quantifiers: the matcher walks runs of characters instead of
+# recursing once per character, so very long quoted fields are safe.
+_FIELD = r'(?<=^|,)("(?:[^"]++|"")*+"(?=,|$)|[^,]*+)'
+_QUOTED = r'^"(?:[^"]++|"")*+"$'
 
 
 def raw_fields(line: Column) -> Column:

@@ -12,6 +12,7 @@ from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
+from credrisk.operators.partitioning import sized
 from credrisk.operators.preprocessing import fit_moments
 
 RFM = ["Recency", "Frequency", "Monetary"]
@@ -55,7 +56,8 @@ def rfm_kmeans(rfm: DataFrame, key: str = "CustomerId", k: int = 3, seed: int =
     """
     data = rfm.where(F.col("Recency").isNotNull()).select(key, *RFM)
     sc = fit_moments(data, RFM)
-    scaled = data.select(key, *RFM, *[sc.z_expr(c).alias(z) for c, z in zip(RFM, _Z)]).persist()
+    scaled = data.select(key, *RFM, *[sc.z_expr(c).alias(z) for c, z in zip(RFM, _Z)])
+    scaled = sized(scaled, sc.count).persist()
     distinct_points = scaled.select(*_Z).distinct().limit(k).count()
     if distinct_points < k:
         scaled.unpersist()

@@ -60,6 +60,7 @@ class Scaling:
     fills: dict[str, float] = field(default_factory=dict)
     means: dict[str, float] = field(default_factory=dict)
     scales: dict[str, float] = field(default_factory=dict)
+    count: int = 0
 
     def z_expr(self, c: str, source: Column | None = None) -> Column:
         x = F.col(c).cast("double") if source is None else source
@@ -91,8 +92,8 @@ def fit_moments(df: DataFrame, cols: list[str], fills: dict[str, float] | None =
     for c, v in exprs.items():
         aggs += [F.avg(v).alias(f"m_{c}"), F.stddev_pop(v).alias(f"s_{c}"),
                  F.min(v).alias(f"lo_{c}"), F.max(v).alias(f"hi_{c}")]
-    row = df.agg(*aggs).first()
-    sc = Scaling(fills=dict(fills))
+    row = df.agg(*aggs, F.count(F.lit(1)).alias("_rows")).first()
+    sc = Scaling(fills=dict(fills), count=int(row["_rows"]))
     for c in cols:
         mean = row[f"m_{c}"]
         sd = row[f"s_{c}"]

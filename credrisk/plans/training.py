@@ -13,6 +13,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from credrisk.operators import metrics, models, sampling, schema_ops
+from credrisk.operators.partitioning import sized
 from credrisk.schemas import FEATURES, KEY, LABEL
 from credrisk.session import read_table, run_dir, shared_dir
 
@@ -68,7 +69,11 @@ def stratified_folds(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def weighted_train(split: DataFrame) -> DataFrame:
-    return sampling.with_weights(split.where(~F.col("is_test")), LABEL)
+    """Training rows with their balanced class weight, in partitions sized
+    for the iterative fits, kept in memory across the fit's passes."""
+    train = sampling.with_weights(split.where(~F.col("is_test")), LABEL)
+    rows = train.count()
+    return sized(train, rows).persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def logistic_regression(spark: SparkSession, folder: str) -> DataFrame:
@@ -95,7 +100,7 @@ def random_forest(spark: SparkSession, folder: str) -> DataFrame:
 
 def _grid(split: DataFrame, parallelism: int = 4) -> list[models.GridPoint]:
     folds = sampling.with_weights(sampling.stratified_folds(split), LABEL)
-    folds = folds.persist(StorageLevel.MEMORY_AND_DISK)
+    folds = sized(folds, folds.count()).persist(StorageLevel.MEMORY_AND_DISK)
     return models.grid_search(folds, LABEL, parallelism=parallelism)
 
 
@@ -132,7 +137,7 @@ def train_models(df: DataFrame, store: str, parallelism: int = 4) -> DataFrame:
     the test rows, save both models and the metrics table under ``store``."""
     spark = df.sparkSession
     split = split_rows(df)
-    train = weighted_train(split).persist(StorageLevel.MEMORY_AND_DISK)
+    train = weighted_train(split)
     test = split.where(F.col("is_test"))
     train_rows = train.count()
 

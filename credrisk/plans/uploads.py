@@ -26,6 +26,7 @@ def ingest_to(lines: DataFrame, out: str) -> DataFrame:
     accepted, quarantine = csv_lines.ingest(lines)
     accepted.write.mode("overwrite").parquet(os.path.join(out, "transactions"))
     quarantine.write.mode("overwrite").parquet(os.path.join(out, "quarantine"))
+    csv_lines.release(lines)
     return lines.sparkSession.read.parquet(os.path.join(out, "transactions"))
 
 

@@ -9,6 +9,7 @@ also covers exports concatenated into one file.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, functions as F
 from pyspark.sql import types as T
 
@@ -76,14 +77,24 @@ def csv_scan(lines: DataFrame) -> DataFrame:
 def ingest(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(accepted typed rows, quarantine) of the record lines.  A line is
     accepted with exactly 15 fields and every non-null numeric field
-    parsable; rejected lines keep file_name, line_no, the line and a reason."""
-    parsed = parse_lines(lines)
+    parsable; rejected lines keep file_name, line_no, the line and a reason.
+
+    Both outputs come from one parse: the parsed lines are kept (memory, then
+    disk) so that writing the two outputs does not split the lines twice.
+    Call ``release`` on the accepted rows when both are written.
+    """
+    parsed = parse_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
     accepted = parsed.where(F.col("_reason").isNull()).drop("_fields", "_reason", "line")
     quarantine = parsed.where(F.col("_reason").isNotNull()).select(
         "file_name", "line_no", "line", F.col("_reason").alias("reason"))
     return accepted, quarantine
 
 
+def release(lines: DataFrame) -> None:
+    """Drop the kept parse of ``lines`` (see ``ingest``)."""
+    parse_lines(lines).unpersist()
+
+
 def line_accounting(lines: DataFrame) -> DataFrame:
     """Counts of blank, header, accepted and rejected lines."""
     parsed = lines.withColumn("_kind", line_kind(F.col("line")))

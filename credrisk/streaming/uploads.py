@@ -8,7 +8,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from credrisk.schemas import UPLOAD_LINES
-from credrisk.sources.csv_lines import ingest
+from credrisk.sources.csv_lines import ingest, release
 from credrisk.streaming.runner import run_available
 from credrisk.streaming.sinks import write_batch
 
@@ -27,6 +27,7 @@ def ingest_stream(spark: SparkSession, landing: str, out: str, checkpoint: str)
         accepted, quarantine = ingest(lines)
         write_batch(accepted, os.path.join(out, "transactions"), batch_id)
         write_batch(quarantine, os.path.join(out, "quarantine"), batch_id)
+        release(lines)
         lines.unpersist()
 
     run_available(upload_stream(spark, landing), write, checkpoint, "stream_ingest_uploads")
