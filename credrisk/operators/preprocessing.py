@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 from pyspark.sql import types as T
 
 from credrisk.functions.numbers import present
+from credrisk.operators.quantiles import exact_quantiles
 
 # Upper bound on the category levels one-hot encoding accepts; the levels are
 # fetched to the driver and become literals of the projection.
@@ -47,10 +48,10 @@ def fit_medians(df: DataFrame, cols: list[str], approximate: bool = False) -> di
     """
     if approximate:
         aggs = [F.percentile_approx(value_of(df, c), 0.5, 10000).cast("double").alias(c) for c in cols]
-    else:
-        aggs = [F.median(value_of(df, c)).alias(c) for c in cols]
-    row = df.agg(*aggs).first()
-    return {c: (0.0 if row[c] is None else float(row[c])) for c in cols}
+        row = df.agg(*aggs).first()
+        return {c: (0.0 if row[c] is None else float(row[c])) for c in cols}
+    got = exact_quantiles(df, {c: value_of(df, c) for c in cols}, [0.5])
+    return {c: (0.0 if got[c][0] is None else got[c][0]) for c in cols}
 
 
 @dataclass

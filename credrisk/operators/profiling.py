@@ -12,6 +12,7 @@ from pyspark.sql import types as T
 
 from credrisk.functions.numbers import present
 from credrisk.functions.timestamps import parse_event_time
+from credrisk.operators.quantiles import exact_quantiles
 
 _INTEGRAL = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
 _FLOATING = (T.FloatType, T.DoubleType)
@@ -63,23 +64,31 @@ def describe(df: DataFrame, cols: list[str] | None = None, approximate: bool = F
     """Per numeric column over values neither NULL nor NaN: count, mean,
     sample deviation, min, linearly interpolated quartiles and max.
 
-    ``approximate`` takes the quartiles from a bounded quantile sketch; the
-    exact quartiles merge per-value counts, one map per column.
+    Moments and extremes come from one aggregate.  Exact quartiles use the
+    bracketing selection of ``exact_quantiles`` (no task holds a whole
+    column); ``approximate`` takes them from a bounded quantile sketch.
     """
     cols = cols or numeric_columns(df)
     aggs = []
     for c in cols:
         v = _value(df, c)
+        fields = [F.lit(c).alias("column_name"), F.count(v).alias("count"), F.avg(v).alias("mean"),
+                  F.stddev_samp(v).alias("std"), F.min(v).alias("min")]
         if approximate:
             q = F.percentile_approx(v, [0.25, 0.5, 0.75], accuracy).cast("array<double>")
+            fields += [q[0].alias("p25"), q[1].alias("p50"), q[2].alias("p75")]
         else:
-            q = F.percentile(v, [0.25, 0.5, 0.75])
-        aggs.append(F.struct(
-            F.lit(c).alias("column_name"), F.count(v).alias("count"), F.avg(v).alias("mean"),
-            F.stddev_samp(v).alias("std"), F.min(v).alias("min"),
-            q[0].alias("p25"), q[1].alias("p50"), q[2].alias("p75"), F.max(v).alias("max"),
-        ).alias(c))
-    return df.agg(*aggs).select(F.explode(F.array(*cols)).alias("s")).select("s.*")
+            fields += [F.lit(None).cast("double").alias(p) for p in ("p25", "p50", "p75")]
+        aggs.append(F.struct(*fields, F.max(v).alias("max")).alias(c))
+    stats = df.agg(*aggs).select(F.explode(F.array(*cols)).alias("s")).select("s.*")
+    if approximate:
+        return stats
+    quartiles = exact_quantiles(df, {c: _value(df, c) for c in cols}, [0.25, 0.5, 0.75])
+    table = df.sparkSession.createDataFrame(
+        [(c, *quartiles[c]) for c in cols], "column_name string, q25 double, q50 double, q75 double")
+    return stats.join(F.broadcast(table), "column_name").select(
+        "column_name", "count", "mean", "std", "min",
+        F.col("q25").alias("p25"), F.col("q50").alias("p50"), F.col("q75").alias("p75"), "max")
 
 
 def value_counts(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
