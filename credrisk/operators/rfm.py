@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, functions as F
 
 from credrisk.functions.timestamps import parse_event_time
@@ -48,7 +49,9 @@ def rfm(
     grouped = _per_customer(txns, key, txn_id, amount, time)
     if snapshot is None:
         # The global latest time comes from the grouped table (one row per
-        # customer plus the null-key group), not from a second scan.
+        # customer plus the null-key group), kept so that the transactions
+        # are scanned and shuffled once.
+        grouped = grouped.persist(StorageLevel.MEMORY_AND_DISK)
         snap = grouped.agg((F.max("_latest") + F.expr("INTERVAL 24 HOURS")).alias("_snapshot"))
         grouped = grouped.crossJoin(F.broadcast(snap))
         snap_col = F.col("_snapshot")
