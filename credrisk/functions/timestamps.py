@@ -9,47 +9,32 @@ session time zone.  Anything else becomes NULL and the row stays.
 
 from pyspark.sql import Column, functions as F
 
-# Groups: 1 = date and optional time without zone, 2 = zone (Z or +HH:MM).
+# The whole accepted grammar; a zone is only allowed after a time of day.
 VALID_TIME_PATTERN = (
-    r"^(\d{4}-\d{2}-\d{2}(?:[T ]\d{2}:\d{2}:\d{2}(?:\.\d{1,6})?)?)"
-    r"(Z|[+-]\d{2}:\d{2})?$"
+    r"^\d{4}-\d{2}-\d{2}(?:[T ]\d{2}:\d{2}:\d{2}(?:\.\d{1,6})?(?:Z|[+-]\d{2}:\d{2})?)?$"
 )
-# A zone is only allowed after a time of day.
-_DATE_ONLY_WITH_ZONE = r"^\d{4}-\d{2}-\d{2}(Z|[+-]\d{2}:\d{2})$"
-
-
-def _trimmed(text: Column) -> Column:
-    return F.trim(text)
+ZONE_PATTERN = r"(Z|[+-]\d{2}:\d{2})$"
 
 
 def is_well_formed(text: Column) -> Column:
-    t = _trimmed(text)
-    return t.rlike(VALID_TIME_PATTERN) & ~t.rlike(_DATE_ONLY_WITH_ZONE)
-
-
-def wall_clock_text(text: Column) -> Column:
-    """The date-and-time part of a well-formed text, zone removed."""
-    return F.regexp_extract(_trimmed(text), VALID_TIME_PATTERN, 1)
-
-
-def zone_text(text: Column) -> Column:
-    return F.regexp_extract(_trimmed(text), VALID_TIME_PATTERN, 2)
+    return F.trim(text).rlike(VALID_TIME_PATTERN)
 
 
 def parse_event_time(text: Column) -> Column:
     """Wall-clock TIMESTAMP_NTZ of a valid time text, else NULL.
 
-    The cast returns NULL for dates or times that do not exist on the
-    calendar (month 13, February 30, hour 24), never an error.
+    One pattern match decides validity; the cast to TIMESTAMP_NTZ then reads
+    the date and time, ignores a zone suffix (keeping the written wall clock)
+    and returns NULL for dates or times that do not exist on the calendar
+    (month 13, February 30, hour 24), never an error.
     """
-    return F.when(
-        is_well_formed(text), wall_clock_text(text).try_cast("timestamp_ntz")
-    )
+    t = F.trim(text)
+    return F.when(t.rlike(VALID_TIME_PATTERN), t.try_cast("timestamp_ntz"))
 
 
 def offset_minutes(text: Column) -> Column:
     """Signed zone offset in minutes (Z is 0); NULL when the text has no zone."""
-    z = zone_text(text)
+    z = F.regexp_extract(F.trim(text), ZONE_PATTERN, 1)
     sign = F.when(F.substring(z, 1, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
     hours = F.substring(z, 2, 2).cast("int")
     minutes = F.substring(z, 5, 2).cast("int")
@@ -58,13 +43,3 @@ def offset_minutes(text: Column) -> Column:
         .when(z != "", sign * (hours * 60 + minutes))
         .cast("int")
     )
-
-
-def datetime_parts(ts: Column) -> dict:
-    """Hour, day of month, month and year of a wall-clock timestamp."""
-    return {
-        "hour": F.hour(ts),
-        "day": F.dayofmonth(ts),
-        "month": F.month(ts),
-        "year": F.year(ts),
-    }
