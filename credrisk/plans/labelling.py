@@ -45,7 +45,8 @@ def risk_labels_auto(spark: SparkSession, folder: str) -> DataFrame:
 
 def label_and_join(txns: DataFrame, rule: str = "argmin") -> DataFrame:
     """Processed features left-joined with k-means risk labels; customers
-    without a valid time are not clustered and keep a NULL label."""
+    without a valid time are not clustered and keep a NULL label (their
+    number is logged; ``unclustered`` counts them)."""
     r = rfm(txns, DEFAULT_SNAPSHOT).persist(StorageLevel.MEMORY_AND_DISK)
     unclustered = r.where(F.col("Recency").isNull()).count()
     log.info("customers without a valid time, not clustered: %d", unclustered)
@@ -54,12 +55,20 @@ def label_and_join(txns: DataFrame, rule: str = "argmin") -> DataFrame:
     return clustering.join_labels(features, labels)
 
 
+def unclustered(txns: DataFrame) -> int:
+    """Customers with no valid time, left out of the clustering."""
+    return rfm(txns, DEFAULT_SNAPSHOT).where(F.col("Recency").isNull()).count()
+
+
 def risk_label_job(spark: SparkSession, folder: str) -> DataFrame:
     """Label customers by clustering (the training script's rule), attach
     the labels to the processed features and write the training table."""
     shared_dir(spark)
     txns = spark.read.schema(TRANSACTIONS).parquet(os.path.join(folder, "transactions.parquet"))
     table = label_and_join(txns, rule="argmin")
-    out = os.path.join(run_dir(spark, "risk_labels"), "processed_with_risk")
+    base = run_dir(spark, "risk_labels")
+    out = os.path.join(base, "processed_with_risk")
     write_csv(table, out)
+    spark.createDataFrame([(unclustered(txns),)], "unclustered_customers bigint").write.mode(
+        "overwrite").parquet(os.path.join(base, "unclustered"))
     return read_csv(spark, out, table.schema)

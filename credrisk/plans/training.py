@@ -36,12 +36,21 @@ def select_training_columns(spark: SparkSession, folder: str) -> DataFrame:
     return schema_ops.select_training_columns(resolve_label_suffix(spark, folder))
 
 
+def repaired(df: DataFrame) -> DataFrame:
+    """The handoff with repeated columns and the doubled label repaired, and
+    the key, features and label required."""
+    return schema_ops.select_training_columns(
+        schema_ops.resolve_label_suffix(schema_ops.drop_duplicate_columns(df)))
+
+
+def set_aside(df: DataFrame) -> int:
+    """Rows without a label or with a missing (NULL or NaN) feature."""
+    return schema_ops.complete_rows(repaired(df))[1].count()
+
+
 def training_rows(df: DataFrame) -> DataFrame:
-    """Usable rows of the repaired handoff; logs how many are set aside."""
-    table = schema_ops.select_training_columns(schema_ops.resolve_label_suffix(df))
-    usable, aside = schema_ops.complete_rows(table)
-    log.info("rows set aside for a missing label or feature: %d", aside.count())
-    return usable
+    """Usable rows of the repaired handoff (see ``set_aside`` for the rest)."""
+    return schema_ops.complete_rows(repaired(df))[0]
 
 
 def split_rows(df: DataFrame, seed: int = 42) -> DataFrame:
@@ -156,6 +165,10 @@ def train_models(df: DataFrame, store: str, parallelism: int = 4) -> DataFrame:
                      train_rows, m["test_rows"], *params))
     table = spark.createDataFrame(rows, METRICS_SCHEMA)
     table.write.mode("overwrite").parquet(os.path.join(store, "metrics"))
+    aside = set_aside(df)
+    log.info("rows set aside for a missing label or feature: %d", aside)
+    spark.createDataFrame([(aside,)], "rows_set_aside bigint").write.mode("overwrite").parquet(
+        os.path.join(store, "set_aside"))
     spark.createDataFrame(
         [(p.n_estimators, p.max_depth, p.min_samples_split, p.mean_auc, p.is_best) for p in points],
         "n_estimators int, max_depth int, min_samples_split int, mean_auc double, is_best boolean",
