@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from credrisk.schemas import TABLE_SCHEMAS
 
 _CHECKPOINT_CONF = "spark.checkpoint.dir"
+# Folders created for local sessions that had no shared folder, per application.
+_LOCAL_DIRS: dict[str, str] = {}
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -19,11 +21,18 @@ def shared_dir(spark: SparkSession) -> str:
     It is read from the session's ``spark.checkpoint.dir``.  Only when that is
     unset (a local session) a private temporary folder is created and set.
     """
-    path = spark.conf.get(_CHECKPOINT_CONF, None)
+    path = spark.conf.get(_CHECKPOINT_CONF, None) or _LOCAL_DIRS.get(spark.sparkContext.applicationId)
     if not path:
         path = tempfile.mkdtemp(prefix="credrisk-")
-        spark.conf.set(_CHECKPOINT_CONF, path)
-    spark.sparkContext.setCheckpointDir(path)
+        _LOCAL_DIRS[spark.sparkContext.applicationId] = path
+        try:
+            spark.conf.set(_CHECKPOINT_CONF, path)
+        except Exception:
+            # Some deployments refuse runtime changes of core settings; the
+            # folder is still used for this context's checkpoints below.
+            pass
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(path)
     return path
 
 
