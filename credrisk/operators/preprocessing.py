@@ -180,9 +180,12 @@ def indicators(value: Column, levels: list[str]) -> Column:
 
 
 def one_hot_encode(df: DataFrame, c: str, fit_on: DataFrame | None = None) -> DataFrame:
-    """One row per distinct value of ``c`` (NULL included) and its indicators."""
+    """One row per distinct non-null value of ``c`` plus one row for NULL,
+    each with its indicators."""
     levels = fit_levels(fit_on if fit_on is not None else df, c)
-    return df.select(c).distinct().select(c, indicators(F.col(c), levels).alias("indicators"))
+    values = df.where(F.col(c).isNotNull()).select(c).distinct()
+    null_row = df.sparkSession.range(1).select(F.lit(None).cast(df.schema[c].dataType).alias(c))
+    return values.unionByName(null_row).select(c, indicators(F.col(c), levels).alias("indicators"))
 
 
 @dataclass

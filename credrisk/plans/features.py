@@ -251,5 +251,6 @@ ONE_HOT_ENCODE_SQL = """
 WITH cats AS (SELECT list(DISTINCT ChannelId ORDER BY ChannelId) AS l FROM transactions WHERE ChannelId IS NOT NULL)
 SELECT ChannelId,
        list_transform(l, lambda c: CASE WHEN c = ChannelId THEN 1 ELSE 0 END)::INTEGER[] AS indicators
-FROM (SELECT DISTINCT ChannelId FROM transactions), cats
+FROM (SELECT DISTINCT ChannelId FROM transactions WHERE ChannelId IS NOT NULL
+      UNION ALL SELECT NULL), cats
 """
