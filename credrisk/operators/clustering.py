@@ -108,17 +108,18 @@ def risk_cluster_argmin(profile: DataFrame) -> DataFrame:
 
 
 def risk_rule_agreement(profile: DataFrame) -> DataFrame:
-    low = risk_cluster_lowest(profile).select(F.col("cluster").alias("lowest_rule"))
-    arg = risk_cluster_argmin(profile).select(F.col("cluster").alias("argmin_rule"))
-    return low.crossJoin(arg).withColumn("agree", F.col("lowest_rule") == F.col("argmin_rule"))
+    low = risk_cluster_lowest(profile).first()["cluster"]
+    arg = risk_cluster_argmin(profile).first()["cluster"]
+    return profile.sparkSession.createDataFrame(
+        [(low, arg, low == arg)], "lowest_rule int, argmin_rule int, agree boolean")
 
 
 def risk_flag(clustered: DataFrame, risk: DataFrame, key: str = "CustomerId") -> DataFrame:
     """CustomerId, cluster and is_high_risk (1 in the chosen cluster).  The
-    choice is a one-row table, broadcast to every partition."""
-    chosen = F.broadcast(risk.select(F.col("cluster").alias("_risk")))
-    return clustered.crossJoin(chosen).select(
-        key, "cluster", (F.col("cluster") == F.col("_risk")).cast("int").alias("is_high_risk"))
+    choice (one row) is fetched and applied as a literal, a narrow map."""
+    chosen = risk.first()["cluster"]
+    return clustered.select(
+        key, "cluster", (F.col("cluster") == F.lit(chosen)).cast("int").alias("is_high_risk"))
 
 
 def cluster_report(clustered: DataFrame) -> DataFrame:

@@ -35,12 +35,12 @@ def _value(df: DataFrame, c: str):
 def table_shape(df: DataFrame) -> DataFrame:
     """One row per column: name, position, Spark SQL type name, and the
     table's row and column counts."""
-    n = df.agg(F.count(F.lit(1)).alias("rows"))
+    n = df.agg(F.count(F.lit(1)).alias("rows")).first()["rows"]
     spark = df.sparkSession
-    cols = spark.createDataFrame(
-        [(f.name, i, f.dataType.simpleString()) for i, f in enumerate(df.schema.fields, start=1)],
-        "column_name string, position int, data_type string")
-    return cols.crossJoin(F.broadcast(n)).withColumn("columns", F.lit(len(df.columns)).cast("int"))
+    return spark.createDataFrame(
+        [(f.name, i, f.dataType.simpleString(), n, len(df.columns))
+         for i, f in enumerate(df.schema.fields, start=1)],
+        "column_name string, position int, data_type string, rows bigint, columns int")
 
 
 def null_counts(df: DataFrame) -> DataFrame:

@@ -20,6 +20,12 @@ def whole_days_between(earlier: Column, later: Column) -> Column:
     return F.floor(diff / F.lit(float(_MICROS_PER_DAY))).cast("bigint")
 
 
+def wall_clock_literal(value: dt.datetime) -> Column:
+    """A TIMESTAMP_NTZ literal of a naive datetime, read from its text so
+    that no time zone of the driver or the session takes part."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def _per_customer(txns: DataFrame, key: str, txn_id: str, amount: str, time: str) -> DataFrame:
     ts = parse_event_time(F.col(time))
     return txns.groupBy(key).agg(
@@ -52,11 +58,11 @@ def rfm(
         # customer plus the null-key group), kept so that the transactions
         # are scanned and shuffled once.
         grouped = grouped.persist(StorageLevel.MEMORY_AND_DISK)
-        snap = grouped.agg((F.max("_latest") + F.expr("INTERVAL 24 HOURS")).alias("_snapshot"))
-        grouped = grouped.crossJoin(F.broadcast(snap))
-        snap_col = F.col("_snapshot")
+        latest = grouped.agg(F.max("_latest").alias("m")).first()["m"]
+        snap_col = (wall_clock_literal(latest) + F.expr("INTERVAL 24 HOURS")
+                    if latest is not None else F.lit(None).cast("timestamp_ntz"))
     else:
-        snap_col = F.lit(snapshot).cast("timestamp_ntz")
+        snap_col = wall_clock_literal(snapshot)
     return grouped.where(F.col(key).isNotNull()).select(
         key,
         whole_days_between(F.col("_latest"), snap_col).alias("Recency"),

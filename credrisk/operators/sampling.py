@@ -104,10 +104,10 @@ def stratified_folds(split: DataFrame, folds: int = 3) -> DataFrame:
 
 def balanced_weights(train: DataFrame, label: str) -> DataFrame:
     """One row per class: rows and weight = n / (classes * rows)."""
-    counts = train.groupBy(label).agg(F.count(F.lit(1)).alias("rows"))
-    totals = counts.agg(F.sum("rows").alias("_n"), F.count(F.lit(1)).alias("_k"))
-    return (counts.crossJoin(F.broadcast(totals))
-            .select(label, "rows", (F.col("_n") / (F.col("_k") * F.col("rows"))).alias("weight")))
+    counts = train.groupBy(label).agg(F.count(F.lit(1)).alias("rows")).persist()
+    totals = counts.agg(F.sum("rows").alias("n"), F.count(F.lit(1)).alias("k")).first()
+    n, k = int(totals["n"] or 0), int(totals["k"] or 0)
+    return counts.select(label, "rows", (F.lit(float(n)) / (F.lit(k) * F.col("rows"))).alias("weight"))
 
 
 def with_weights(train: DataFrame, label: str, weight_col: str = "weight") -> DataFrame:

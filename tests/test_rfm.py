@@ -40,3 +40,15 @@ def test_rfm_match_reference_statements(spark, data_root, folder):
     compare(auto, d, RFM_AUTO_SNAPSHOT_SQL)
     rec = [r["Recency"] for r in auto.collect() if r["Recency"] is not None]
     assert min(rec) >= 1
+
+
+def test_recency_ignores_session_time_zone(spark):
+    df = spark.createDataFrame(FIXTURE_A, TXN)
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+        fixed = {r["CustomerId"]: r["Recency"] for r in rfm(df).collect()}
+        auto = {r["CustomerId"]: r["Recency"] for r in rfm(df, None).collect()}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert fixed == {1: 910, 2: 908} and auto == {1: 3, 2: 1}
