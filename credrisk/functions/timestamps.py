@@ -43,3 +43,25 @@ def offset_minutes(text: Column) -> Column:
         .when(z != "", sign * (hours * 60 + minutes))
         .cast("int")
     )
+
+
+_MICROS_PER_DAY = 86_400_000_000
+
+
+def wall_clock_micros(ts: Column) -> Column:
+    """Microseconds of a TIMESTAMP_NTZ since 1970-01-01 00:00, from its
+    calendar fields alone: no time zone (and no daylight-saving gap) applies."""
+    days = F.datediff(ts.cast("date"), F.lit("1970-01-01").cast("date")).cast("bigint")
+    seconds = F.extract(F.lit("SECOND"), ts)
+    return (days * F.lit(_MICROS_PER_DAY)
+            + F.hour(ts).cast("bigint") * F.lit(3_600_000_000)
+            + F.minute(ts).cast("bigint") * F.lit(60_000_000)
+            + (seconds * F.lit(1_000_000)).cast("bigint"))
+
+
+def whole_days_between(earlier: Column, later: Column) -> Column:
+    """floor((later - earlier) / 24 hours) as BIGINT, in exact integer
+    arithmetic on wall clocks; 23:00 to 01:00 the next day is 0."""
+    diff = wall_clock_micros(later) - wall_clock_micros(earlier)
+    day = F.lit(_MICROS_PER_DAY)
+    return ((diff - F.pmod(diff, day)) / day).cast("bigint")

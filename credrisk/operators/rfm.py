@@ -7,17 +7,10 @@ import datetime as dt
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, functions as F
 
-from credrisk.functions.timestamps import parse_event_time
+from credrisk.functions.timestamps import parse_event_time, whole_days_between
 from credrisk.operators.features import VALID_TIME_SQL, amount_value
 
 DEFAULT_SNAPSHOT = dt.datetime(2025, 7, 1)
-_MICROS_PER_DAY = 86_400_000_000
-
-
-def whole_days_between(earlier: Column, later: Column) -> Column:
-    """floor((later - earlier) / 24 hours) as BIGINT; 23:00 to 01:00 is 0."""
-    diff = F.timestamp_diff("MICROSECOND", earlier, later)
-    return F.floor(diff / F.lit(float(_MICROS_PER_DAY))).cast("bigint")
 
 
 def wall_clock_literal(value: dt.datetime) -> Column:

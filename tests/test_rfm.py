@@ -52,3 +52,16 @@ def test_recency_ignores_session_time_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert fixed == {1: 910, 2: 908} and auto == {1: 3, 2: 1}
+
+
+def test_recency_across_daylight_saving_change(spark):
+    # 2024-03-10 is a 23-hour day in New York; wall-clock days must not shrink.
+    rows = [(1, 1, 1.0, "2024-03-09 12:00:00")]
+    df = spark.createDataFrame(rows, TXN)
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        got = rfm(df, dt.datetime(2024, 3, 11, 12, 0)).first()["Recency"]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert got == 2
