@@ -12,14 +12,14 @@ from credrisk.plans.features import transactions
 from credrisk.plans.labelling import label_and_join
 from credrisk.plans.training import train_models
 from credrisk.schemas import FEATURES, KEY, LABEL
-from credrisk.session import run_dir, shared_dir
+from credrisk.session import checkpointed, run_dir, shared_dir
 
 
 def score_customers(spark: SparkSession, txns: DataFrame, base: str) -> DataFrame:
     """Features, k-means labels, split, both models (tuned forest), metrics
     written to ``base/models/metrics``, and every customer scored by both
     models.  Customers without a label are scored too."""
-    table = label_and_join(txns, rule="argmin").checkpoint()
+    table = checkpointed(label_and_join(txns, rule="argmin"))
     store = os.path.join(base, "models")
     train_models(table, store)
     logistic = PipelineModel.load(os.path.join(store, "logistic_regression"))

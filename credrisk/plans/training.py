@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from credrisk.operators import metrics, models, sampling, schema_ops
 from credrisk.operators.partitioning import sized
 from credrisk.schemas import FEATURES, KEY, LABEL
-from credrisk.session import read_table, run_dir, shared_dir
+from credrisk.session import checkpointed, read_table, run_dir, shared_dir
 
 log = logging.getLogger(__name__)
 
@@ -56,9 +56,8 @@ def training_rows(df: DataFrame) -> DataFrame:
 def split_rows(df: DataFrame, seed: int = 42) -> DataFrame:
     """Usable rows with ``is_test`` and ``_train_rank``, checkpointed so that
     every consumer sees the same split and the ranking is not recomputed."""
-    shared_dir(df.sparkSession)
     split = sampling.stratified_split(training_rows(df), KEY, LABEL, 0.2, seed)
-    return split.checkpoint()
+    return checkpointed(split)
 
 
 def stratified_split(spark: SparkSession, folder: str) -> DataFrame:
@@ -107,7 +106,20 @@ def random_forest(spark: SparkSession, folder: str) -> DataFrame:
     return models.score(model, split.where(F.col("is_test")), [KEY])
 
 
-def _grid(split: DataFrame, parallelism: int = 4) -> list[models.GridPoint]:
+def fit_parallelism(spark: SparkSession) -> int:
+    """Concurrent forest fits: each may hold up to the trees' statistics
+    budget (512 MB) on the driver, so the count follows the driver heap."""
+    text = spark.conf.get("spark.driver.memory", "1g").strip().lower()
+    scale = {"k": 1 / 1024 / 1024, "m": 1 / 1024, "g": 1.0, "t": 1024.0}
+    try:
+        gb = float(text[:-1]) * scale[text[-1]] if text[-1] in scale else float(text) / 1024 ** 3
+    except ValueError:
+        gb = 1.0
+    return 8 if gb >= 6 else 4
+
+
+def _grid(split: DataFrame, parallelism: int | None = None) -> list[models.GridPoint]:
+    parallelism = parallelism or fit_parallelism(split.sparkSession)
     folds = sampling.with_weights(sampling.stratified_folds(split), LABEL)
     folds = sized(folds, folds.count()).persist(StorageLevel.MEMORY_AND_DISK)
     return models.grid_search(folds, LABEL, parallelism=parallelism)
@@ -141,7 +153,7 @@ def model_store(spark: SparkSession, folder: str) -> str:
     return os.path.join(shared_dir(spark), "models", tag)
 
 
-def train_models(df: DataFrame, store: str, parallelism: int = 4) -> DataFrame:
+def train_models(df: DataFrame, store: str, parallelism: int | None = None) -> DataFrame:
     """Split, fit the logistic model and the tuned forest, evaluate both on
     the test rows, save both models and the metrics table under ``store``."""
     spark = df.sparkSession

@@ -13,11 +13,13 @@ import os
 
 from pyspark.sql import DataFrame, functions as F
 
+from credrisk.session import checkpointed
+
 
 def chunk_ranges(df: DataFrame, order: str, chunks: int) -> DataFrame:
     """``df`` plus ``_chunk`` in 0..chunks-1 by ranges of ``order``."""
-    return (df.repartitionByRange(chunks, F.col(order))
-            .withColumn("_chunk", F.spark_partition_id()).checkpoint())
+    return checkpointed(df.repartitionByRange(chunks, F.col(order))
+                        .withColumn("_chunk", F.spark_partition_id()))
 
 
 def land(staged: DataFrame, order: str, landing: str, first: int, last: int) -> None:
