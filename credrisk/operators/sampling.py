@@ -88,6 +88,7 @@ def stratified_split(df: DataFrame, key: str, label: str, test_fraction: float =
                      seed: int = 42) -> DataFrame:
     """``df`` plus ``is_test`` and ``_train_rank`` (place among the class's
     training rows, NULL for test rows)."""
+    df = df.persist()
     quotas = test_quotas(class_counts(df, label), test_fraction)
     quota = _quota_col(label, quotas)
     ranked = ranked_rows(df, key, label, seed)
