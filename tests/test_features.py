@@ -17,7 +17,7 @@ def by_key(df):
     return {r["CustomerId"]: r for r in df.collect()}
 
 
-def test_reference_aggregation_fixture(spark):
+def test_two_customer_aggregation(spark):
     rows = [(1, 101, 100.0, "2023-01-01 10:00:00"), (1, 102, 200.0, "2023-01-02 11:00:00"),
             (2, 201, 50.0, "2023-01-01 09:00:00"), (2, 202, 60.0, "2023-01-03 12:00:00"),
             (2, 203, 70.0, "2023-01-04 13:00:00")]
@@ -83,7 +83,7 @@ def test_offsets(spark):
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_customer_features_match_reference_statement(spark, data_root, folder):
+def test_customer_features_match_duckdb_statement(spark, data_root, folder):
     d = os.path.join(data_root, folder)
     compare(jobs.customer_features(spark, d), d, CUSTOMER_FEATURES_SQL)
 

@@ -40,7 +40,7 @@ def test_one_hot_unseen_is_all_zero(spark):
     assert got == {"a": [1, 0], "b": [0, 1], "z": [0, 0], None: [0, 0]}
 
 
-def test_reference_preprocessing_fixture(spark):
+def test_preprocessing_of_two_customers(spark):
     rows = [(1, 101, 100.0, "2023-01-01 10:00:00"), (1, 102, 200.0, "2023-01-02 11:00:00"),
             (2, 103, 300.0, "2023-01-03 12:00:00")]
     txns = spark.createDataFrame(rows, "CustomerId BIGINT, TransactionId BIGINT, Amount DOUBLE, "
@@ -55,7 +55,7 @@ def test_reference_preprocessing_fixture(spark):
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_fitted_steps_match_reference_statements(spark, data_root, folder):
+def test_fitted_steps_match_duckdb_statements(spark, data_root, folder):
     d = os.path.join(data_root, folder)
     compare(jobs.impute_median(spark, d), d, jobs.IMPUTE_MEDIAN_SQL)
     compare(jobs.standard_scale(spark, d), d, jobs.STANDARD_SCALE_SQL)

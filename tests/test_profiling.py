@@ -7,7 +7,7 @@ from tests.oracle import compare
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_profiles_match_reference_statements(spark, data_root, folder):
+def test_profiles_match_duckdb_statements(spark, data_root, folder):
     d = os.path.join(data_root, folder)
     compare(jobs.null_counts(spark, d), d, jobs.NULL_COUNTS_SQL)
     compare(jobs.describe(spark, d), d, jobs.DESCRIBE_SQL)

@@ -24,7 +24,7 @@ def test_recency_is_floored_elapsed_days(spark):
     assert out[3]["Monetary"] == 0.0 and out[3]["Frequency"] == 2
 
 
-def test_reference_fixture_recency(spark):
+def test_recency_of_two_customers(spark):
     df = spark.createDataFrame(FIXTURE_A, TXN)
     auto = {r["CustomerId"]: r["Recency"] for r in rfm(df, None).collect()}
     fixed = {r["CustomerId"]: r["Recency"] for r in rfm(df).collect()}
@@ -33,7 +33,7 @@ def test_reference_fixture_recency(spark):
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_rfm_match_reference_statements(spark, data_root, folder):
+def test_rfm_match_duckdb_statements(spark, data_root, folder):
     d = os.path.join(data_root, folder)
     compare(jobs.rfm_fixed_snapshot(spark, d), d, RFM_FIXED_SNAPSHOT_SQL)
     auto = jobs.rfm_auto_snapshot(spark, d)

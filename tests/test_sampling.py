@@ -52,7 +52,7 @@ def test_hot_key_is_split_exactly(spark):
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_split_matches_reference_statements(spark, data_root, folder):
+def test_split_matches_duckdb_statements(spark, data_root, folder):
     d = os.path.join(data_root, folder)
     compare(jobs.stratified_split(spark, d), d, jobs.STRATIFIED_SPLIT_SQL)
     compare(jobs.stratified_folds(spark, d), d, jobs.STRATIFIED_FOLDS_SQL)

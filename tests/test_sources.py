@@ -134,7 +134,7 @@ def test_request_validation(spark, text, accepted):
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_validation_matches_reference_statement(spark, data_root, folder):
+def test_validation_matches_duckdb_statement(spark, data_root, folder):
     import os
     d = os.path.join(data_root, folder)
     compare(scoring.validate_requests(spark, d), d, scoring.VALIDATE_REQUESTS_SQL)
