@@ -112,3 +112,15 @@ def test_column_preprocessing_has_one_indicator_per_category(spark, sf_dir):
                       F.slice("features", 3 + n_ch, n_pc).alias("pc")).collect()
     assert len(rows) == t.count()
     assert all(sum(r["ch"]) == 1 and sum(r["pc"]) == 1 for r in rows)
+
+
+def test_approximate_fill_values_within_band(spark, sf_dir):
+    import numpy as np
+    report = {r["column_name"]: r for r in jobs.approx_impute_median(spark, sf_dir).collect()}
+    cf = customer_features(jobs.transactions(spark, sf_dir)).toPandas()
+    assert set(report) == set(FEATURES)
+    for c in FEATURES:
+        values = cf[c].dropna().to_numpy(dtype=float)
+        lo, hi = np.quantile(values, [0.49, 0.51])
+        assert lo - 1e-9 <= report[c]["fill_value"] <= hi + 1e-9, c
+        assert report[c]["filled"] == int(cf[c].isna().sum())
