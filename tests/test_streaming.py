@@ -30,3 +30,36 @@ def test_quarantine_and_scores_equal_batch(spark, sf_dir):
     joined = s.alias("s").join(b.alias("b"), ["request_id", "received_at"])
     worst = joined.agg(F.max(F.abs(F.col("s.risk_probability") - F.col("b.risk_probability")))).first()[0]
     assert worst < 1e-12
+
+
+def test_failed_batch_is_replayed_without_duplicates(spark, sf_dir, tmp_path):
+    from credrisk.session import read_table
+    from credrisk.sources.requests import validate_requests
+    from credrisk.streaming import landing, requests as request_streams
+    from credrisk.streaming.runner import run_available
+    from credrisk.streaming.sinks import read_appended, write_batch
+
+    table = read_table(spark, sf_dir, "score_requests")
+    spot, out, ckpt = str(tmp_path / "landing"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    staged = landing.chunk_ranges(table, "received_at", 4)
+    landing.land(staged, "received_at", spot, 0, 4)
+    state = {"failed": False}
+
+    def write(batch, batch_id):
+        write_batch(validate_requests(batch, keep=["request_id", "received_at", "body"]), out, batch_id)
+        if batch_id == 1 and not state["failed"]:
+            state["failed"] = True
+            raise RuntimeError("simulated loss after the sink wrote its rows")
+
+    stream = request_streams.request_stream(spark, spot, files_per_batch=1)
+    try:
+        run_available(stream, write, ckpt, "replay_test")
+    except Exception:
+        pass
+    assert state["failed"]
+    run_available(request_streams.request_stream(spark, spot, files_per_batch=1), write, ckpt, "replay_test")
+    got = read_appended(spark, out, "request_id bigint")
+    assert got.count() == table.count()
+    key = ["request_id", "received_at"]
+    assert got.select(key).exceptAll(table.select(key)).count() == 0
+    assert table.select(key).exceptAll(got.select(key)).count() == 0
