@@ -87,8 +87,8 @@ def _quota_col(label: str, quotas: dict[int, int]):
 def stratified_split(df: DataFrame, key: str, label: str, test_fraction: float = 0.2,
                      seed: int = 42) -> DataFrame:
     """``df`` plus ``is_test`` and ``_train_rank`` (place among the class's
-    training rows, NULL for test rows)."""
-    df = df.persist()
+    training rows, NULL for test rows).  ``df`` is read three times (class
+    counts, per-key counts, row ranks); persist it first when it is costly."""
     quotas = test_quotas(class_counts(df, label), test_fraction)
     quota = _quota_col(label, quotas)
     ranked = ranked_rows(df, key, label, seed)

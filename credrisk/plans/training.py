@@ -56,8 +56,10 @@ def training_rows(df: DataFrame) -> DataFrame:
 def split_rows(df: DataFrame, seed: int = 42) -> DataFrame:
     """Usable rows with ``is_test`` and ``_train_rank``, checkpointed so that
     every consumer sees the same split and the ranking is not recomputed."""
-    split = sampling.stratified_split(training_rows(df), KEY, LABEL, 0.2, seed)
-    return checkpointed(split)
+    rows = training_rows(df).persist(StorageLevel.MEMORY_AND_DISK)
+    split = checkpointed(sampling.stratified_split(rows, KEY, LABEL, 0.2, seed))
+    rows.unpersist()
+    return split
 
 
 def stratified_split(spark: SparkSession, folder: str) -> DataFrame:
