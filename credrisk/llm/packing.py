@@ -16,10 +16,13 @@ import os
 import re
 import zlib
 from collections.abc import Iterator
-from itertools import islice
+from functools import lru_cache
+from itertools import islice, pairwise
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from credrisk.llm.tables import documents, stored
@@ -33,9 +36,14 @@ FILLER_SHARE = 16
 #: Words whose ids a worker remembers.
 KNOWN_WORDS = 500_000
 
-SEPARATORS = re.compile("[\x1c-\x1f]")
+#: Bytes of text that are tokenized together.
+PART_BYTES = 16 << 20
+LATIN = "abcdefghijklmnopqrstuvwxyzßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"
+LETTERS = re.compile("[a-zÀ-ÖØ-öø-ÿ]+")
+ENDING = re.compile("[0-9a-zÀ-ÖØ-öø-ÿ][.,]$")
 
 PIECE = ["doc_id", "start", "length", "ids_crc32", "doc_tokens"]
+PIECE_TYPES = [pa.int64()] * 5 + [pa.binary()]
 PIECE_SCHEMA = ", ".join(f"{name} long" for name in PIECE)
 
 
@@ -44,33 +52,63 @@ def tokenizer_path() -> str:
 
 
 class WordIds:
-    """Ids of whole texts as little-endian 32-bit bytes.
+    """Token ids of whole texts.
 
-    The tokenizer never joins characters across white space, so the ids of
-    every white-space-free run are looked up once and reused.
+    The tokenizer ignores the case of A to Z and never joins characters across
+    white space, so every distinct word of a batch is looked up once.  A last
+    full stop or comma is a token of its own.
     """
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import ByteLevel
 
         self.tokenizer = Tokenizer.from_file(path)
+        self.model = self.tokenizer.model
         self.known: dict[str, bytes] = {}
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        # Python also splits at these separators, the tokenizer does not.
-        plain = [text for text in texts if not SEPARATORS.search(text)]
-        split = [text.split() for text in plain]
+        self.marks = {mark: self._ids([mark])[0] for mark in ".,"}
+        # The model reads bytes as characters; these are the letters' ones.
+        spelled = {c: ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str(c)[0][0] for c in LATIN}
+        self.spelling = str.maketrans(spelled)
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in a row, and where each text's begin and the last's end."""
+        words = pc.ascii_split_whitespace(pc.ascii_lower(texts.fill_null("")))
+        coded = words.flatten().dictionary_encode()
+        distinct = coded.dictionary.to_pylist()
+        self._learn(distinct)
+        ids = [self.known[word] for word in distinct]
+        sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+        flat, begins, word = np.frombuffer(b"".join(ids), "<u4"), np.cumsum(sizes) - sizes, coded.indices.to_numpy()
+        sizes = sizes[word]
+        ends = np.concatenate(([0], np.cumsum(sizes)))
+        taken = flat[np.repeat(begins[word] - ends[:-1], sizes) + np.arange(ends[-1])]
+        offsets = words.offsets.to_numpy()
+        return taken, ends[offsets - offsets[0]]
+
+    def _learn(self, words: list[str]) -> None:
         if len(self.known) > KNOWN_WORDS:  # the first words met are the frequent ones
             self.known = dict(islice(self.known.items(), KNOWN_WORDS // 2))
-        new = list(set().union(*[set(words).difference(self.known) for words in split]))
-        self.known.update(zip(new, self._ids(new)))
-        done = iter([b"".join(map(self.known.__getitem__, words)) for words in split])
-        rest = iter(self._ids([text for text in texts if SEPARATORS.search(text)]))
-        return [next(rest if SEPARATORS.search(text) else done) for text in texts]
-
-    def _ids(self, texts: list[str]) -> list[bytes]:
+        new = [word for word in words if word not in self.known]
+        marked = [word for word in new if ENDING.search(word)]
+        stems = list(set(new).difference(marked).union(word[:-1] for word in marked).difference(self.known))
+        odd = [word for word in stems if not LETTERS.fullmatch(word)]
+        self.known.update(zip(odd, self._ids(odd)))
+        for word in set(stems).difference(odd):
+            spelled = word.lower().translate(self.spelling)
+            self.known[word] = np.array([t.id for t in self.model.tokenize(spelled)], "<u4").tobytes()
+        self.known.update((word, self.known[word[:-1]] + self.marks[word[-1]]) for word in marked)
+
+    def _ids(self, words: list[str]) -> list[bytes]:
         return [np.array(got.ids, "<u4").tobytes()
-                for got in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+                for got in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+
+
+@lru_cache(1)
+def word_ids(path: str) -> WordIds:
+    """Kept from task to task while a Python worker lives."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    return WordIds(path)
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, end_id: int = END_ID) -> DataFrame:
@@ -78,22 +116,24 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, end_
     to fill gaps carry their ids."""
     end = np.array([end_id], "<u4").tobytes()
 
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        words = WordIds(tokenizer)
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words = word_ids(tokenizer)
         for batch in batches:
-            for at in range(0, len(batch), 1024):
-                part, rows = batch.iloc[at:at + 1024], []
-                for doc_id, ids in zip(part["doc_id"], words.encode([t or "" for t in part["text"]])):
-                    ids += end
+            part = np.cumsum(pc.binary_length(batch["text"]).fill_null(0).to_numpy(zero_copy_only=False)) // PART_BYTES
+            for lo, hi in pairwise([0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(batch)]):
+                ids, ends = words.encode(batch["text"][lo:hi])
+                rows = []
+                for doc_id, a, b in zip(batch["doc_id"][lo:hi].to_pylist(), ends.tolist(), ends[1:].tolist()):
                     filler = zlib.crc32(str(doc_id).encode()) % FILLER_SHARE == 0
-                    for lo in range(0, len(ids), 4 * capacity):
-                        own = ids[lo:lo + 4 * capacity]
-                        rows.append((doc_id, lo // 4, len(own) // 4, zlib.crc32(own), len(ids) // 4,
-                                     own if filler else None))
-                yield pd.DataFrame(rows, columns=[*PIECE, "ids"])
-
-    return docs.select("doc_id", "text").mapInPandas(cut, PIECE_SCHEMA + ", ids binary")
+                    own = ids[a:b].tobytes() + end
+                    for at in range(0, len(own), 4 * capacity):
+                        piece = own[at:at + 4 * capacity]
+                        rows.append((doc_id, at // 4, len(piece) // 4, zlib.crc32(piece), len(own) // 4,
+                                     piece if filler else None))
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), PIECE_TYPES)],
+                                                 names=[*PIECE, "ids"])
+
+    return docs.select("doc_id", "text").mapInArrow(cut, PIECE_SCHEMA + ", ids binary")
 
 
 def difference(lengths: np.ndarray, windows: int) -> np.ndarray:
