@@ -27,6 +27,8 @@ SAMPLE = 2000
 SHARE = 0.005
 #: Binary logarithm of the number of filter positions.
 BITS = 19
+#: Documents whose n-grams are counted together.
+CHUNK = 500
 PROBES = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
 UNKNOWN = "und"
 
@@ -101,14 +103,15 @@ def fit(labelled: DataFrame, sample: int = SAMPLE, share: float = SHARE) -> Lang
     languages = sorted(sizes, key=lambda language: (-sizes[language], language))
     if not languages:
         return LanguageFilters.build([], {})
-    rates = labelled.sparkSession.createDataFrame(
-        [(language, min(1.0, sample / sizes[language])) for language in languages], "lang string, rate double")
+    rates = labelled.sparkSession.range(1).select(F.inline(F.array(*[
+        F.struct(F.lit(language).alias("lang"), F.lit(min(1.0, sample / sizes[language])).alias("rate"))
+        for language in languages])))
     draw = F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(1 << 30)) / float(1 << 30)
     chosen = labelled.join(rates, "lang").where(draw < F.col("rate")).select("lang", "text")
 
     def distinct(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for language, texts in batch.groupby("lang")["text"]:
+            for (language, _), texts in batch.groupby(["lang", np.arange(len(batch)) // CHUNK])["text"]:
                 codes, counts = np.unique(np.concatenate([np.unique(grams(t)) for t in texts]), return_counts=True)
                 yield pd.DataFrame({"lang": language, "code": codes.view(np.int64), "docs": counts})
 

@@ -20,7 +20,7 @@ WORD = r"[^\x20\x09-\x0D]+"
 WEIGHTS = (1, 2, 3)
 MAX_COPIES = 3
 #: Documents of one source that are put in order by one task.
-BLOCK_ROWS = 50_000
+BLOCK_ROWS = 5_000
 #: Random offsets that are tried for each source.
 TRIES = 64
 #: Primes: steps that lead through a source's documents in different orders.
@@ -78,7 +78,8 @@ def mix(docs: DataFrame, weights: Sequence[float] = WEIGHTS, max_copies: int = M
     counts = (joined(docs.select("doc_id", "source")).select("source", block)
               .groupBy("source", "_block").agg(F.count("*").alias("_rows")))
     before = Window.partitionBy("source").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    starts = counts.select("source", "_block", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_start"))
+    starts = stored(counts.select("source", "_block", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_start")),
+                    "blocks")
 
     inside = Window.partitionBy("source", "_block").orderBy(F.xxhash64("doc_id", F.lit(seed)), "doc_id", "_tie")
     placed = (joined(sized.withColumn("_tie", F.xxhash64("text"))).select("*", block)

@@ -34,10 +34,10 @@ GROUP_WINDOWS = 192
 #: One document in so many is set aside to fill gaps.
 FILLER_SHARE = 16
 #: Words whose ids a worker remembers.
-KNOWN_WORDS = 500_000
+KNOWN_WORDS = 400_000
 
 #: Bytes of text that are tokenized together.
-PART_BYTES = 16 << 20
+PART_BYTES = 4 << 20
 LATIN = "abcdefghijklmnopqrstuvwxyzßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"
 LETTERS = re.compile("[a-zÀ-ÖØ-öø-ÿ]+")
 ENDING = re.compile("[0-9a-zÀ-ÖØ-öø-ÿ][.,]$")
