@@ -27,8 +27,8 @@ GRAM = 24
 #: Strings that start in one stretch, at most.
 STRETCH = 100
 #: Text bytes whose stretches meet in one group, and bytes in one suffix array.
-GROUP_BYTES = 48 << 20
-SHARD_BYTES = 4 << 20
+GROUP_BYTES = 16 << 20
+SHARD_BYTES = 1 << 20
 
 STRETCHES = np.dtype([("key", "<u4"), ("digest", "<u8"), ("doc", "<i8"), ("tie", "<u2"), ("at", "<u4"),
                       ("n", "u1"), ("loop", "?")])
@@ -184,7 +184,7 @@ def file_stretches(docs: DataFrame, length: int, groups: int) -> DataFrame:
                 found.append(own)
                 keys.append(key)
                 held += len(own)
-                if held > 1 << 20 or i == len(batch) - 1:
+                if held > 1 << 18 or i == len(batch) - 1:
                     own, group = np.concatenate(found), (np.concatenate(keys) >> np.uint64(32)) % np.uint64(groups)
                     order = np.argsort(group, kind="stable")
                     parts = np.bincount(group.astype(np.int64), minlength=groups)
