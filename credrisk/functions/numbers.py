@@ -8,22 +8,6 @@ DECIMAL_PATTERN = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"
 INTEGER_PATTERN = r"^[+-]?\d+$"
 
 
-def parse_decimal(text: Column) -> Column:
-    """DOUBLE of a decimal text (spaces trimmed), else NULL."""
-    t = F.trim(text)
-    return F.when(t.rlike(DECIMAL_PATTERN), t.try_cast("double"))
-
-
-def parse_integer(text: Column, spark_type: str = "bigint") -> Column:
-    """Integer of a whole-number text (spaces trimmed), else NULL (also on overflow)."""
-    t = F.trim(text)
-    return F.when(t.rlike(INTEGER_PATTERN), t.try_cast(spark_type))
-
-
 def present(value: Column) -> Column:
     """NULL for NaN, so that floating NaN counts as missing like NULL does."""
     return F.nanvl(value, F.lit(None).cast("double"))
-
-
-def is_missing(value: Column, floating: bool) -> Column:
-    return (value.isNull() | F.isnan(value)) if floating else value.isNull()

@@ -9,27 +9,21 @@ session time zone.  Anything else becomes NULL and the row stays.
 
 from pyspark.sql import Column, functions as F
 
-# The whole accepted grammar; a zone is only allowed after a time of day.
+# The date and time of a valid text; a zone is only allowed after a time of day.
 VALID_TIME_PATTERN = (
-    r"^\d{4}-\d{2}-\d{2}(?:[T ]\d{2}:\d{2}:\d{2}(?:\.\d{1,6})?(?:Z|[+-]\d{2}:\d{2})?)?$"
+    r"^(\d{4}-\d{2}-\d{2}(?:\z|[T ]\d{2}:\d{2}:\d{2}(?:\.\d{1,6})?(?=(?:Z|[+-]\d{2}:\d{2})?\z)))"
 )
 ZONE_PATTERN = r"(Z|[+-]\d{2}:\d{2})$"
 
 
-def is_well_formed(text: Column) -> Column:
-    return F.trim(text).rlike(VALID_TIME_PATTERN)
-
-
 def parse_event_time(text: Column) -> Column:
     """Wall-clock TIMESTAMP_NTZ of a valid time text, else NULL.
 
-    One pattern match decides validity; the cast to TIMESTAMP_NTZ then reads
-    the date and time, ignores a zone suffix (keeping the written wall clock)
-    and returns NULL for dates or times that do not exist on the calendar
-    (month 13, February 30, hour 24), never an error.
+    One pattern match decides validity and leaves out the zone; the cast to
+    TIMESTAMP_NTZ then returns NULL for dates or times that do not exist on
+    the calendar (month 13, February 30, hour 24), never an error.
     """
-    t = F.trim(text)
-    return F.when(t.rlike(VALID_TIME_PATTERN), t.try_cast("timestamp_ntz"))
+    return F.regexp_extract(F.trim(text), VALID_TIME_PATTERN, 1).try_cast("timestamp_ntz")
 
 
 def offset_minutes(text: Column) -> Column:

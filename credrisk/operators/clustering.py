@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from credrisk.operators.partitioning import sized
 from credrisk.operators.preprocessing import fit_moments
+from credrisk.session import checkpointed
 
 RFM = ["Recency", "Frequency", "Monetary"]
 _Z = [f"_z_{c}" for c in RFM]
@@ -46,24 +47,27 @@ def _cluster_means(assigned: DataFrame, k: int) -> list[list[float]] | None:
 
 
 def rfm_kmeans(rfm: DataFrame, key: str = "CustomerId", k: int = 3, seed: int = 42,
-               max_iter: int = 300, repair_passes: int = 50) -> DataFrame:
+               max_iter: int = 300, repair_passes: int = 1000) -> DataFrame:
     """CustomerId, Recency, Frequency, Monetary and ``cluster`` in 0..k-1 for
     customers with a non-null Recency.
 
     The three columns are standardized with the population deviation (divisor
-    1 when constant).  Fewer than k customers, or fewer than k distinct
-    points, is an error rather than a smaller clustering.
+    1 when constant).  Every customer ends in the cluster with the nearest
+    mean; not getting there within ``repair_passes`` is an error, and so are
+    fewer than k customers.  With fewer than k distinct points, single
+    customers of shared points form the clusters that are left.
     """
     data = rfm.where(F.col("Recency").isNotNull()).select(key, *RFM)
     sc = fit_moments(data, RFM)
     scaled = data.select(key, *RFM, *[sc.z_expr(c).alias(z) for c, z in zip(RFM, _Z)])
-    scaled = sized(scaled, sc.count).persist()
-    distinct_points = scaled.select(*_Z).distinct().limit(k).count()
-    if distinct_points < k:
-        scaled.unpersist()
-        raise ValueError(f"k-means needs at least {k} distinct customers, found {distinct_points}")
+    scaled = checkpointed(sized(scaled))
+    if sc.count < k:
+        raise ValueError(f"k-means needs at least {k} customers, found {sc.count}")
+    points = [list(r) for r in scaled.select(*_Z).distinct().limit(k).collect()]
+    if len(points) < k:
+        return _few_points(scaled, points, key, k)
     vectors = VectorAssembler(inputCols=_Z, outputCol="_v").transform(scaled)
-    model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=0.0, featuresCol="_v",
+    model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=1e-6, featuresCol="_v",
                    predictionCol="cluster", initMode="k-means||").fit(vectors)
     centers = [list(map(float, c)) for c in model.clusterCenters()]
     assigned = scaled.withColumn("cluster", _nearest(centers))
@@ -74,11 +78,25 @@ def rfm_kmeans(rfm: DataFrame, key: str = "CustomerId", k: int = 3, seed: int =
         moved = _nearest(means, F.col("cluster"))
         if assigned.where(moved != F.col("cluster")).limit(1).count() == 0:
             break
-        # Recompute from the persisted input so the lineage stays one step long.
+        # Recompute from the stored input so the lineage stays one step long.
         assigned = scaled.withColumn("cluster", _nearest(means))
+    else:
+        raise RuntimeError(f"k-means did not settle within {repair_passes} passes")
     return assigned.select(key, *RFM, F.col("cluster").cast("int").alias("cluster"))
 
 
+def _few_points(scaled: DataFrame, points: list[list[float]], key: str, k: int) -> DataFrame:
+    """k clusters over fewer than k distinct points, by point; the first
+    customers that are not the last of their point get clusters of their own."""
+    assigned = scaled.withColumn("cluster", _nearest(points))
+    last = {r[0] for r in assigned.groupBy("cluster").agg(F.max(key)).select(f"max({key})").collect()}
+    alone = [r[0] for r in assigned.where(~F.col(key).isin(*last)).orderBy(key).limit(k - len(points)).select(key).collect()]
+    cluster = F.col("cluster")
+    for number, customer in enumerate(alone, len(points)):
+        cluster = F.when(F.col(key) == customer, number).otherwise(cluster)
+    return assigned.select(key, *RFM, cluster.cast("int").alias("cluster"))
+
+
 def cluster_profile(clustered: DataFrame) -> DataFrame:
     """One row per cluster: customers and mean unscaled R, F and M."""
     return clustered.groupBy(F.col("cluster").cast("int").alias("cluster")).agg(
@@ -139,7 +157,7 @@ def risk_labels(rfm: DataFrame, rule: str = "lowest", key: str = "CustomerId",
     """CustomerId and is_high_risk per clustered customer.  ``rule`` picks the
     risk cluster: "lowest" (frequency, then monetary) or "argmin" (smaller of
     the lowest-frequency and lowest-monetary clusters)."""
-    clustered = rfm_kmeans(rfm, key, k, seed).persist()
+    clustered = checkpointed(rfm_kmeans(rfm, key, k, seed))
     profile = cluster_profile(clustered)
     pick = risk_cluster_lowest(profile) if rule == "lowest" else risk_cluster_argmin(profile)
     return risk_flag(clustered, pick, key).select(key, "is_high_risk")

@@ -15,12 +15,6 @@ from pyspark.sql import types as T
 from credrisk.functions.numbers import present
 from credrisk.functions.timestamps import parse_event_time
 
-FEATURE_TYPES = {
-    "total_amount": "double", "avg_amount": "double", "transaction_count": "bigint",
-    "std_amount": "double", "hour_median": "double", "day_median": "double",
-    "month_median": "double", "year_median": "double",
-}
-
 # Sketch accuracy of the approximate medians (relative rank error 1e-4).
 APPROX_ACCURACY = 10000
 
@@ -42,16 +36,17 @@ def _approx_median(x: Column) -> Column:
 
 def customer_features(
     txns: DataFrame,
-    key: str = "CustomerId",
+    key: str | tuple[str, ...] = "CustomerId",
     txn_id: str = "TransactionId",
     amount: str = "Amount",
     time: str = "TransactionStartTime",
     approximate_medians: bool = False,
 ) -> DataFrame:
     """Amount sum, mean and sample deviation, transaction count, and median
-    hour, day, month and year per customer.
+    hour, day, month and year per ``key``: the customer, or several columns
+    that start with it.
 
-    Rows with a null key are ignored; repeated rows count each time.  Missing
+    Rows with a null customer are ignored; repeated rows count each time.  Missing
     amounts (NULL or NaN) are skipped, a customer without amounts has total 0.
     Invalid time texts count everywhere except in the medians.
     """
@@ -59,21 +54,22 @@ def customer_features(
     # the four parts instead of re-running the pattern match per function.
     median = _approx_median if approximate_medians else F.median
     parts = ["hour", "day", "month", "year"]
+    keys = [key] if isinstance(key, str) else list(key)
     rows = (
-        txns.where(F.col(key).isNotNull())
+        txns.where(F.col(keys[0]).isNotNull())
         .select(
-            F.col(key), F.col(txn_id).alias("_id"),
+            *keys, F.col(txn_id).alias("_id"),
             amount_value(txns, amount).alias("_amt"),
             parse_event_time(F.col(time)).alias("_ts"),
         )
         .select(
-            key, "_id", "_amt",
+            *keys, "_id", "_amt",
             F.hour("_ts").alias("hour"), F.dayofmonth("_ts").alias("day"),
             F.month("_ts").alias("month"), F.year("_ts").alias("year"),
         )
     )
     amt = F.col("_amt")
-    return rows.groupBy(key).agg(
+    return rows.groupBy(*keys).agg(
         F.coalesce(F.sum(amt).cast("double"), F.lit(0.0)).alias("total_amount"),
         F.try_divide(F.sum(amt).cast("double"), F.count(amt)).alias("avg_amount"),
         F.count("_id").alias("transaction_count"),

@@ -42,28 +42,37 @@ def classification_metrics(scored: DataFrame, label: str = "label",
                                  F.col("precision") + F.col("recall"))))
 
 
-def _score_buckets(per_score: DataFrame, score: str, buckets: int) -> DataFrame:
-    """``per_score`` plus ``_b``: the score range of each distinct score."""
-    cuts = per_score.agg(F.percentile_approx(
-        score, [i / buckets for i in range(1, buckets)], 10 * buckets).alias("q")).first()["q"]
-    splits = sorted({float(c) for c in (cuts or [])})
-    splits = [float("-inf")] + splits + [float("inf")]
-    return Bucketizer(splits=splits, inputCol=score, outputCol="_b",
-                      handleInvalid="keep").transform(per_score)
+def _score_ranges(scored: DataFrame, score: str, label: str, buckets: int) -> list[float]:
+    """Scores that cut the positives and the negatives each into ``buckets``
+    nearly equal parts; scores with many rows are among them."""
+    shares = [i / buckets for i in range(1, buckets)]
+    cuts = scored.agg(*[F.percentile_approx(F.when(F.col(label) == side, F.col(score)), shares, 10 * buckets).alias(str(side))
+                        for side in (0, 1)]).first()
+    return sorted({float(cut) for side in cuts for cut in side or ()} | {0.0})
+
+
+def _range_of(per_score: DataFrame, score: str, cuts: list[float]) -> DataFrame:
+    """``per_score`` plus ``_b``: even for a score that is a cut, odd for the
+    scores between two cuts."""
+    splits = [float("-inf"), *cuts, float("inf")]
+    found = Bucketizer(splits=splits, inputCol=score, outputCol="_b", handleInvalid="keep").transform(per_score)
+    is_cut = F.array_contains(F.array(*map(F.lit, cuts)), F.col(score))
+    return found.withColumn("_b", 2 * F.col("_b") + F.when(is_cut, 0).otherwise(1))
 
 
 def roc_auc(scored: DataFrame, label: str = "label", score: str = "score",
             buckets: int = BUCKETS, exact: bool = True) -> DataFrame:
     """One row: positives, negatives and the ROC AUC of ``score`` against
     ``label`` (1 positive, 0 negative), tied scores earning half credit; NULL
-    without both classes.  ``exact=False`` treats each score range as one tie
-    group (error at most half the share of positive-negative pairs within a
-    range)."""
-    per_score = (scored.where(F.col(label).isNotNull() & F.col(score).isNotNull())
-                 .groupBy(F.col(score).cast("double").alias("_s"))
+    without both classes.  ``exact=False`` treats the scores between two cuts as
+    one tie; each such range holds about 1 / ``buckets`` of the rows of either
+    class, and the error is at most half that share."""
+    rows = scored.where(F.col(label).isNotNull() & F.col(score).isNotNull()).select(
+        F.col(label), F.col(score).cast("double").alias("_s"))
+    per_score = (rows.groupBy("_s")
                  .agg(F.count_if(F.col(label) == 1).alias("_pos"),
                       F.count_if(F.col(label) == 0).alias("_neg")))
-    per_score = _score_buckets(per_score, "_s", buckets)
+    per_score = _range_of(per_score, "_s", _score_ranges(rows, "_s", label, buckets))
     ranges = per_score.groupBy("_b").agg(F.sum("_pos").alias("_bp"), F.sum("_neg").alias("_bn"))
     # At most ``buckets`` rows: a bounded table, safe to broadcast.
     before = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
@@ -86,10 +95,6 @@ def roc_auc(scored: DataFrame, label: str = "label", score: str = "score",
                F.col("_c") / (F.col("positives").cast("double") * F.col("negatives"))).alias("roc_auc"))
 
 
-def auc_value(scored: DataFrame, label: str, score: str) -> float | None:
-    return roc_auc(scored, label, score).first()["roc_auc"]
-
-
 # DuckDB oracle of the exact AUC over a view ``scored(label, score)``.
 EXACT_AUC_SQL = """
 WITH g AS (SELECT score, count(*) FILTER (WHERE label = 1) AS pos,

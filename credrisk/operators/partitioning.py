@@ -2,8 +2,9 @@
 
 Iterative MLlib fits run one task per partition per iteration, so a small
 table spread over many partitions pays task overhead on every pass, and a
-large table in few partitions loses parallelism.  The count is derived from
-the row count: one partition per ``rows_per_partition`` rows.
+large table in few partitions loses parallelism.  MLlib draws a forest's
+bootstrap samples per partition: a table that grows past a multiple of
+``ROWS_PER_PARTITION`` therefore gives another, equally good forest.
 """
 
 from __future__ import annotations
@@ -15,14 +16,6 @@ from pyspark.sql import DataFrame
 ROWS_PER_PARTITION = 250_000
 
 
-def sized(df: DataFrame, rows: int, rows_per_partition: int = ROWS_PER_PARTITION) -> DataFrame:
-    """``df`` with about ``rows / rows_per_partition`` partitions: merged
-    without a shuffle when shrinking, spread by a round-robin shuffle when
-    growing."""
-    want = max(1, math.ceil(rows / rows_per_partition))
-    have = df.rdd.getNumPartitions()
-    if want < have:
-        return df.coalesce(want)
-    if want > have:
-        return df.repartition(want)
-    return df
+def sized(df: DataFrame, rows_per_partition: int = ROWS_PER_PARTITION) -> DataFrame:
+    """``df`` in one partition for every ``rows_per_partition`` rows."""
+    return df.repartition(max(1, math.ceil(df.count() / rows_per_partition)))

@@ -1,28 +1,24 @@
 """Fitted column steps: median and mode filling, standard scaling, one-hot
 encoding, and their composition into feature vectors.
 
-Fitting is a handful of global aggregates whose results are scalars (a fill
-value, a mean, a deviation, a bounded list of category levels).  Applying the
-fitted steps is a narrow projection with those scalars as literals, so it runs
-inside whole-stage codegen without a shuffle, and it can be saved as a stock
-MLlib ``SQLTransformer`` for batch or streaming scoring.
+Fitting numbers is a handful of global aggregates whose results are scalars (a
+fill value, a mean, a deviation).  Applying them is a narrow projection with
+those scalars as literals, which can be saved as a stock MLlib
+``SQLTransformer`` for batch or streaming scoring.  Categories are looked up in
+a table of their places.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.ml import PipelineModel
 from pyspark.ml.feature import SQLTransformer
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 from pyspark.sql import types as T
 
 from credrisk.functions.numbers import present
-from credrisk.operators.quantiles import exact_quantiles
-
-# Upper bound on the category levels one-hot encoding accepts; the levels are
-# fetched to the driver and become literals of the projection.
-MAX_LEVELS = 10_000
+from credrisk.operators.quantiles import approximate_quantiles, exact_quantiles
+from credrisk.session import checkpointed
 
 
 def _is_floating(df: DataFrame, c: str) -> bool:
@@ -46,11 +42,8 @@ def fit_medians(df: DataFrame, cols: list[str], approximate: bool = False) -> di
     Exact medians interpolate between the two middle values of an even count.
     ``approximate`` uses a quantile sketch of bounded size instead.
     """
-    if approximate:
-        aggs = [F.percentile_approx(value_of(df, c), 0.5, 10000).cast("double").alias(c) for c in cols]
-        row = df.agg(*aggs).first()
-        return {c: (0.0 if row[c] is None else float(row[c])) for c in cols}
-    got = exact_quantiles(df, {c: value_of(df, c) for c in cols}, [0.5])
+    quantiles = approximate_quantiles if approximate else exact_quantiles
+    got = quantiles(df, {c: value_of(df, c) for c in cols}, [0.5])
     return {c: (0.0 if got[c][0] is None else got[c][0]) for c in cols}
 
 
@@ -158,34 +151,40 @@ def fit_modes(df: DataFrame, cols: list[str]) -> dict[str, str | None]:
     return {r["column_name"]: r["fill_value"] for r in mode_report(df, cols).collect()}
 
 
-def fit_levels(df: DataFrame, c: str, max_levels: int = MAX_LEVELS) -> list[str]:
-    """Distinct non-null values of a column in code-point order.
+@dataclass
+class Levels:
+    """The distinct non-null values of a category column, each with its place
+    in code-point order."""
+
+    places: DataFrame
+    count: int
 
-    Deduplication is distributed; the bounded level list is checked before it
-    reaches the driver.
-    """
-    levels = (df.where(F.col(c).isNotNull()).select(F.col(c).cast("string").alias("v"))
-              .distinct().orderBy("v").limit(max_levels + 1).collect())
-    if len(levels) > max_levels:
-        raise ValueError(f"column {c} has more than {max_levels} categories to encode")
-    return [r["v"] for r in levels]
+    def add_place(self, df: DataFrame, value: Column, name: str) -> DataFrame:
+        """``df`` with the place of ``value`` as ``name``; NULL for unseen values."""
+        places = self.places.toDF("_level", name)
+        return df.join(places, value == places["_level"], "left").drop("_level")
 
+    def indicators(self, place: Column) -> Column:
+        """ARRAY<INT> with 1 at ``place``; all zeros where it is NULL."""
+        zeros = lambda count: F.array_repeat(F.lit(0), count)
+        return F.when(place.isNull(), zeros(F.lit(self.count))).otherwise(
+            F.concat(zeros(place), F.array(F.lit(1)), zeros(F.lit(self.count - 1) - place)))
 
-def indicators(value: Column, levels: list[str]) -> Column:
-    """ARRAY<INT> with 1 where ``value`` equals a level; NULL or unseen values
-    encode as all zeros."""
-    if not levels:
-        return F.array().cast("array<int>")
-    return F.array(*[F.coalesce((value == F.lit(lv)).cast("int"), F.lit(0)) for lv in levels])
+
+def fit_levels(df: DataFrame, c: str) -> Levels:
+    """The levels of a column.  Every encoded row has an entry for each of
+    them, so there are never more than one task can put in order."""
+    values = df.where(F.col(c).isNotNull()).select(F.col(c).cast("string").alias("value")).distinct()
+    places = checkpointed(values.select("value", (F.row_number().over(Window.orderBy("value")) - 1).alias("place")))
+    return Levels(places, places.count())
 
 
 def one_hot_encode(df: DataFrame, c: str, fit_on: DataFrame | None = None) -> DataFrame:
-    """One row per distinct non-null value of ``c`` plus one row for NULL,
-    each with its indicators."""
+    """One row per distinct value of ``c``, NULL included, with its indicators."""
     levels = fit_levels(fit_on if fit_on is not None else df, c)
-    values = df.where(F.col(c).isNotNull()).select(c).distinct()
     null_row = df.sparkSession.range(1).select(F.lit(None).cast(df.schema[c].dataType).alias(c))
-    return values.unionByName(null_row).select(c, indicators(F.col(c), levels).alias("indicators"))
+    values = df.where(F.col(c).isNotNull()).select(c).distinct().unionByName(null_row)
+    return levels.add_place(values, F.col(c), "_place").select(c, levels.indicators(F.col("_place")).alias("indicators"))
 
 
 @dataclass
@@ -197,14 +196,15 @@ class ColumnSteps:
     categorical: list[str]
     scaling: Scaling
     modes: dict[str, str | None]
-    levels: dict[str, list[str]]
+    levels: dict[str, Levels]
 
-    def vector(self) -> Column:
-        parts = [F.array(*[self.scaling.z_expr(c) for c in self.numeric])] if self.numeric else []
-        for c in self.categorical:
-            filled = F.coalesce(F.col(c), F.lit(self.modes[c])) if self.modes[c] is not None else F.col(c)
-            parts.append(indicators(filled, self.levels[c]).cast("array<double>"))
-        return F.concat(*parts) if parts else F.array().cast("array<double>")
+    def apply(self, df: DataFrame, keep: list[str]) -> DataFrame:
+        """``keep`` columns and the vector of all steps as ``features``."""
+        parts = [F.array(*[self.scaling.z_expr(c) for c in self.numeric]).cast("array<double>")]
+        for i, c in enumerate(self.categorical):
+            df = self.levels[c].add_place(df, F.coalesce(F.col(c), F.lit(self.modes[c])), f"_place_{i}")
+            parts.append(self.levels[c].indicators(F.col(f"_place_{i}")).cast("array<double>"))
+        return df.select(*keep, F.concat(*parts).alias("features"))
 
 
 def fit_column_steps(df: DataFrame, numeric: list[str], categorical: list[str]) -> ColumnSteps:
@@ -218,9 +218,4 @@ def column_preprocessing(df: DataFrame, numeric: list[str], categorical: list[st
                          keep: list[str]) -> DataFrame:
     """Numbers median-filled and standardized, categories mode-filled and
     one-hot encoded, concatenated in that order into ``features``."""
-    steps = fit_column_steps(df, numeric, categorical)
-    return df.select(*keep, steps.vector().alias("features"))
-
-
-def scaling_model(sc: Scaling, cols: list[str], keep: list[str]) -> PipelineModel:
-    return PipelineModel(stages=[sc.transformer(cols, keep)])
+    return fit_column_steps(df, numeric, categorical).apply(df, keep)

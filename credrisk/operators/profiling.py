@@ -12,7 +12,8 @@ from pyspark.sql import types as T
 
 from credrisk.functions.numbers import present
 from credrisk.functions.timestamps import parse_event_time
-from credrisk.operators.quantiles import exact_quantiles
+from credrisk.operators.quantiles import approximate_quantiles, exact_quantiles
+from credrisk.session import checkpointed
 
 _INTEGRAL = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
 _FLOATING = (T.FloatType, T.DoubleType)
@@ -59,36 +60,22 @@ def head(df: DataFrame, order: list, n: int = 5) -> DataFrame:
     return df.orderBy(*order).limit(n)
 
 
-def describe(df: DataFrame, cols: list[str] | None = None, approximate: bool = False,
-             accuracy: int = 10000) -> DataFrame:
+def describe(df: DataFrame, cols: list[str] | None = None, approximate: bool = False) -> DataFrame:
     """Per numeric column over values neither NULL nor NaN: count, mean,
     sample deviation, min, linearly interpolated quartiles and max.
 
-    Moments and extremes come from one aggregate.  Exact quartiles use the
-    bracketing selection of ``exact_quantiles`` (no task holds a whole
-    column); ``approximate`` takes them from a bounded quantile sketch.
+    Moments and extremes come from one aggregate, the quartiles of all columns
+    from one search or, if ``approximate``, from sketches.
     """
     cols = cols or numeric_columns(df)
-    aggs = []
-    for c in cols:
-        v = _value(df, c)
-        fields = [F.lit(c).alias("column_name"), F.count(v).alias("count"), F.avg(v).alias("mean"),
-                  F.stddev_samp(v).alias("std"), F.min(v).alias("min")]
-        if approximate:
-            q = F.percentile_approx(v, [0.25, 0.5, 0.75], accuracy).cast("array<double>")
-            fields += [q[0].alias("p25"), q[1].alias("p50"), q[2].alias("p75")]
-        else:
-            fields += [F.lit(None).cast("double").alias(p) for p in ("p25", "p50", "p75")]
-        aggs.append(F.struct(*fields, F.max(v).alias("max")).alias(c))
-    stats = df.agg(*aggs).select(F.explode(F.array(*cols)).alias("s")).select("s.*")
-    if approximate:
-        return stats
-    quartiles = exact_quantiles(df, {c: _value(df, c) for c in cols}, [0.25, 0.5, 0.75])
-    table = df.sparkSession.createDataFrame(
-        [(c, *quartiles[c]) for c in cols], "column_name string, q25 double, q50 double, q75 double")
-    return stats.join(F.broadcast(table), "column_name").select(
-        "column_name", "count", "mean", "std", "min",
-        F.col("q25").alias("p25"), F.col("q50").alias("p50"), F.col("q75").alias("p75"), "max")
+    values = {c: _value(df, c) for c in cols}
+    quantiles = approximate_quantiles if approximate else exact_quantiles
+    quartiles = quantiles(df, values, [0.25, 0.5, 0.75])
+    stats = [F.struct(F.lit(c).alias("column_name"), F.count(v).alias("count"), F.avg(v).alias("mean"),
+                      F.stddev_samp(v).alias("std"), F.min(v).alias("min"),
+                      *[F.lit(q).cast("double").alias(p) for q, p in zip(quartiles[c], ("p25", "p50", "p75"))],
+                      F.max(v).alias("max")).alias(c) for c, v in values.items()]
+    return df.agg(*stats).select(F.explode(F.array(*cols)).alias("s")).select("s.*")
 
 
 def value_counts(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
@@ -149,8 +136,8 @@ def correlation_matrix(df: DataFrame, cols: list[str]) -> DataFrame:
                             "sxx": sxx.ravel(), "sxy": sxy.ravel()})
 
     schema = "i int, j int, n double, sx double, sxx double, sxy double"
-    sums = (shifted.mapInPandas(pair_sums, schema)
-            .groupBy("i", "j").agg(*[F.sum(c).alias(c) for c in ["n", "sx", "sxx", "sxy"]]))
+    sums = checkpointed(shifted.mapInPandas(pair_sums, schema)
+                        .groupBy("i", "j").agg(*[F.sum(c).alias(c) for c in ["n", "sx", "sxx", "sxy"]]))
     # Pair (i, j) needs x_i's and x_j's sums over the same rows: (i, j) and (j, i).
     other = sums.select(F.col("j").alias("i"), F.col("i").alias("j"),
                         F.col("sx").alias("sy"), F.col("sxx").alias("syy"))

@@ -1,121 +1,120 @@
-"""Exact quantiles of columns without one task holding every value.
-
-Spark's exact ``percentile`` merges a value -> count map of the whole column
-in a single task, which is fine for a bounded number of values and not for
-billions.  Above ``small_limit`` values, each needed order statistic is found
-by bracketing:
-
-1. a quantile sketch (``percentile_approx``, rank error at most m / accuracy)
-   gives a lower and an upper value around the wanted rank, with a safety
-   margin of twice the sketch's error;
-2. one aggregate counts the values below the bracket and inside it;
-3. the search continues inside the bracket, which holds about
-   4 / accuracy of the previous values, until at most ``collect_limit``
-   distinct values remain; their (value, count) pairs are sorted and walked.
-
-Every step is a distributed aggregate; only sketches, counts and the final
-bounded value list reach the driver.  Quantiles interpolate linearly between
-the order statistics at floor and ceil of (n - 1) q.
+"""Quantiles of many columns at once, without one task holding a column.
+
+A quantile lies between the values at two ranks.  All ranks of all columns are
+searched together: a quantile sketch gives two values close around each rank,
+counts tell on which side of them or between them the rank lies, and the
+search goes on there.  Each round leaves about a thousandth of the values; when
+few are left, they are sorted.  Only sketches, counts and those few values
+reach the driver.
 """
 
 from __future__ import annotations
 
 import math
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-SMALL_LIMIT = 1_000_000
-COLLECT_LIMIT = 100_000
+#: Values that are left to sort for one rank.
+FEW = 1000
 ACCURACY = 10_000
-MAX_ACCURACY = 10_000_000
-
-
-def _in_range(x: Column, lo: float | None, hi: float | None) -> Column:
-    cond = x.isNotNull()
-    if lo is not None:
-        cond = cond & (x >= F.lit(lo))
-    if hi is not None:
-        cond = cond & (x <= F.lit(hi))
-    return cond
-
-
-def _few_distinct(inside: DataFrame, x: Column, limit: int) -> bool:
-    return inside.select(x).distinct().limit(limit + 1).count() <= limit
-
-
-def order_statistic(values: DataFrame, c: str, rank: int, n: int,
-                    collect_limit: int = COLLECT_LIMIT, accuracy: int = ACCURACY) -> float:
-    """The value at 0-based ``rank`` of the non-null values of column ``c``
-    (``n`` of them)."""
-    x = F.col(c)
-    lo, hi, offset, m = None, None, 0, n
-    while m > collect_limit:
-        if lo is not None and lo == hi:
-            return lo
-        local = rank - offset
-        margin = 2.0 * m / accuracy + 1.0
-        q_lo = max(0.0, (local - margin) / m)
-        q_hi = min(1.0, (local + margin + 1.0) / m)
-        inside = values.where(_in_range(x, lo, hi))
-        bounds = inside.agg(F.percentile_approx(x, [q_lo, q_hi], accuracy).alias("b")).first()["b"]
-        new_lo = lo if q_lo <= 0.0 else float(bounds[0])
-        new_hi = hi if q_hi >= 1.0 else float(bounds[1])
-        counts = inside.agg(
-            (F.count_if(x < F.lit(new_lo)) if new_lo is not None else F.lit(0)).alias("below"),
-            F.count_if(_in_range(x, new_lo, new_hi)).alias("m"),
-        ).first()
-        below, m_new = int(counts["below"]), int(counts["m"])
-        found = 0 <= local - below < m_new
-        if found:
-            lo, hi, offset = new_lo, new_hi, offset + below
-        if found and m_new <= m // 2:
-            m = m_new
-            continue
-        # No progress: many equal values (then few distinct ones remain) or
-        # a bracket missed by the sketch (then a finer sketch is needed).
-        if found:
-            m = m_new
-        if _few_distinct(values.where(_in_range(x, lo, hi)), x, collect_limit):
-            break
-        if accuracy >= MAX_ACCURACY:
-            raise RuntimeError(f"cannot narrow the rank {rank} of column {c}")
-        accuracy = min(accuracy * 10, MAX_ACCURACY)
-    pairs = (values.where(_in_range(x, lo, hi)).groupBy(x.alias("v")).count()
-             .orderBy("v").collect())
-    seen = offset
-    for p in pairs:
-        seen += p["count"]
-        if seen > rank:
-            return float(p["v"])
-    raise RuntimeError(f"rank {rank} not found in column {c}")
-
-
-def exact_quantiles(df: DataFrame, exprs: dict[str, Column], qs: list[float],
-                    small_limit: int = SMALL_LIMIT, collect_limit: int = COLLECT_LIMIT,
+
+
+@dataclass
+class Search:
+    """A rank of a column, known to lie among ``left`` values between ``low``
+    and ``high`` (both excluded), the first of which has the rank ``begin``."""
+
+    name: str
+    rank: int
+    left: int
+    begin: int = 0
+    low: float | None = None
+    high: float | None = None
+    value: float | None = None
+
+    def inside(self) -> Column:
+        x = F.col(self.name)
+        kept = x.isNotNull()
+        if self.low is not None:
+            kept &= x > F.lit(self.low)
+        return kept if self.high is None else kept & (x < F.lit(self.high))
+
+    def bounds(self, accuracy: int) -> Column:
+        place, margin = self.rank - self.begin, 2 * self.left / accuracy + 1
+        ends = [max(0.0, (place - margin) / self.left), min(1.0, (place + margin + 1) / self.left)]
+        return F.percentile_approx(F.when(self.inside(), F.col(self.name)), ends, accuracy)
+
+    def counts(self, a: float, b: float) -> Column:
+        x = F.col(self.name)
+        return F.array(*[F.count_if(self.inside() & side) for side in (
+            x < F.lit(a), x == F.lit(a), (x > F.lit(a)) & (x < F.lit(b)), (x == F.lit(b)) & F.lit(a != b))])
+
+    def narrow(self, a: float, b: float, counts: list[int]) -> None:
+        end = self.begin
+        for count, value, low, high in zip([*counts, self.left - sum(counts)], (None, a, None, b, None),
+                                           (self.low, a, a, b, b), (a, a, b, b, self.high)):
+            if self.rank < end + count:
+                self.value, self.low, self.high, self.begin, self.left = value, low, high, end, count
+                return
+            end += count
+
+
+def _quantiles(counts: dict[str, int], qs: list[float], values: dict[tuple[str, int], float]) -> dict[str, list[float | None]]:
+    """Linear interpolation between the values at the ranks around (n - 1) q."""
+    def at(name: str, q: float) -> float:
+        place = (counts[name] - 1) * q
+        a, b = values[name, math.floor(place)], values[name, math.ceil(place)]
+        return a + (place - math.floor(place)) * (b - a)
+
+    return {name: [at(name, q) if n else None for q in qs] for name, n in counts.items()}
+
+
+def _ranks(counts: dict[str, int], qs: list[float]) -> list[tuple[str, int]]:
+    return sorted({(name, side((n - 1) * q)) for name, n in counts.items() if n for q in qs
+                   for side in (math.floor, math.ceil)})
+
+
+def counted(df: DataFrame, exprs: dict[str, Column]) -> tuple[DataFrame, dict[str, int]]:
+    """The named values as DOUBLE, and how many of each are not null."""
+    values = df.select(*[e.cast("double").alias(name) for name, e in exprs.items()])
+    return values, values.agg(*[F.count(name).alias(name) for name in exprs]).first().asDict()
+
+
+def exact_quantiles(df: DataFrame, exprs: dict[str, Column], qs: list[float], few: int = FEW,
                     accuracy: int = ACCURACY) -> dict[str, list[float | None]]:
     """Per named expression, the linearly interpolated quantiles ``qs`` of its
     non-null values (None when it has none)."""
-    values = df.select(*[e.cast("double").alias(name) for name, e in exprs.items()])
-    counts = values.agg(*[F.count(name).alias(name) for name in exprs]).first()
-    small = [name for name in exprs if counts[name] <= small_limit]
-    out: dict[str, list[float | None]] = {}
-    if small:
-        row = values.agg(*[F.percentile(name, qs).alias(name) for name in small]).first()
-        for name in small:
-            got = row[name]
-            out[name] = [None] * len(qs) if got is None else [float(v) for v in got]
-    big = [name for name in exprs if name not in small]
-    if big:
-        values = values.persist()
-        for name in big:
-            n = counts[name]
-            res = []
-            for q in qs:
-                pos = (n - 1) * q
-                lo_rank, hi_rank = math.floor(pos), math.ceil(pos)
-                a = order_statistic(values, name, lo_rank, n, collect_limit, accuracy)
-                b = a if hi_rank == lo_rank else order_statistic(values, name, hi_rank, n, collect_limit, accuracy)
-                res.append(a + (pos - lo_rank) * (b - a))
-            out[name] = res
-        values.unpersist()
-    return out
+    values, counts = counted(df, exprs)
+    return _quantiles(counts, qs, values_at(values, counts, _ranks(counts, qs), few, accuracy))
+
+
+def values_at(values: DataFrame, counts: dict[str, int], ranks: list[tuple[str, int]], few: int = FEW,
+              accuracy: int = ACCURACY) -> dict[tuple[str, int], float]:
+    """The values at ``ranks``, pairs of a column and a rank from 0 among its
+    ``counts`` non-null values."""
+    searches = [Search(name, rank, counts[name]) for name, rank in ranks]
+    while wide := [s for s in searches if s.value is None and s.left > few]:
+        bounds = values.agg(*[s.bounds(accuracy).alias(str(i)) for i, s in enumerate(wide)]).first()
+        found = values.agg(*[s.counts(*ends).alias(str(i)) for i, (s, ends) in enumerate(zip(wide, bounds))]).first()
+        for s, ends, count in zip(wide, bounds, found):
+            s.narrow(*ends, count)
+    if rest := [s for s in searches if s.value is None]:
+        held = values.agg(*[F.sort_array(F.collect_list(F.when(s.inside(), F.col(s.name))))[s.rank - s.begin].alias(str(i))
+                            for i, s in enumerate(rest)]).first()
+        for s, value in zip(rest, held):
+            s.value = value
+    return {(s.name, s.rank): float(s.value) for s in searches}
+
+
+def approximate_quantiles(df: DataFrame, exprs: dict[str, Column], qs: list[float],
+                          accuracy: int = ACCURACY) -> dict[str, list[float | None]]:
+    """As ``exact_quantiles``, with the values at each rank from one sketch per
+    column; a rank may be off by its column's values divided by ``accuracy``."""
+    values, counts = counted(df, exprs)
+    ranks = _ranks(counts, qs)
+    if not ranks:
+        return {name: [None] * len(qs) for name in exprs}
+    held = values.agg(*[F.percentile_approx(name, (rank + 0.5) / counts[name], accuracy).alias(str(i))
+                        for i, (name, rank) in enumerate(ranks)]).first()
+    return _quantiles(counts, qs, dict(zip(ranks, held)))

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, functions as F
 
 from credrisk.functions.timestamps import parse_event_time, whole_days_between
 from credrisk.operators.features import VALID_TIME_SQL, amount_value
+from credrisk.session import checkpointed
 
 DEFAULT_SNAPSHOT = dt.datetime(2025, 7, 1)
 
@@ -50,7 +50,7 @@ def rfm(
         # The global latest time comes from the grouped table (one row per
         # customer plus the null-key group), kept so that the transactions
         # are scanned and shuffled once.
-        grouped = grouped.persist(StorageLevel.MEMORY_AND_DISK)
+        grouped = checkpointed(grouped)
         latest = grouped.agg(F.max("_latest").alias("m")).first()["m"]
         snap_col = (wall_clock_literal(latest) + F.expr("INTERVAL 24 HOURS")
                     if latest is not None else F.lit(None).cast("timestamp_ntz"))

@@ -44,30 +44,23 @@ def drop_duplicate_columns(df: DataFrame) -> DataFrame:
 
 
 def resolve_label_suffix(df: DataFrame, label: str = LABEL) -> DataFrame:
-    """Keep ``<label>_x`` under the plain name and drop ``<label>_y``; a lone
-    suffixed column is renamed.  The _x value wins even where it is NULL."""
-    x, y = f"{label}_x", f"{label}_y"
-    cols = df.columns
-    if x in cols and y in cols:
-        return df.withColumnRenamed(x, label).drop(y)
-    if x in cols:
-        return df.withColumnRenamed(x, label)
-    if y in cols:
-        return df.withColumnRenamed(y, label)
-    return df
+    """``df`` with one column ``label``, in the place of the first of the
+    columns a repeated merge left: ``<label>_x``, else ``<label>_y``.  The
+    earlier label wins even where it is NULL."""
+    doubled = [f"{label}_x", f"{label}_y"]
+    source = next((name for name in doubled if name in df.columns), label)
+    return df.select(*[F.col(f"`{name}`").alias(label if name == source else name)
+                       for name in df.columns if name == source or name not in doubled])
 
 
 def select_training_columns(df: DataFrame, key: str = KEY, label: str = LABEL,
                             features: list[str] = FEATURES) -> DataFrame:
-    """Key, the eight features and the label; raises ``ValueError`` naming
-    the missing key or label column."""
-    missing = sorted({key, label} - set(df.columns))
-    if missing:
-        raise ValueError(f"Missing required columns in dataset: {missing}")
-    absent = [f for f in features if f not in df.columns]
-    if absent:
-        raise ValueError(f"Missing feature columns in dataset: {absent}")
-    return df.select(key, *features, label)
+    """Key, the eight features and the label; a ``ValueError`` names those
+    that ``df`` lacks."""
+    wanted = [key, *features, label]
+    if lacking := [name for name in wanted if name not in df.columns]:
+        raise ValueError(f"the training table has no column {', '.join(lacking)}")
+    return df.select(*wanted)
 
 
 def complete_rows(df: DataFrame, label: str = LABEL, features: list[str] = FEATURES):

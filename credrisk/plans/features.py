@@ -6,7 +6,6 @@ from __future__ import annotations
 import logging
 import os
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from credrisk.functions.timestamps import offset_minutes, parse_event_time
@@ -15,7 +14,7 @@ from credrisk.operators import preprocessing as prep
 from credrisk.operators import profiling
 from credrisk.operators.rfm import DEFAULT_SNAPSHOT, RFM_AUTO_SNAPSHOT_SQL, RFM_FIXED_SNAPSHOT_SQL, rfm
 from credrisk.schemas import FEATURES, KEY, TRANSACTIONS
-from credrisk.session import read_table, run_dir
+from credrisk.session import checkpointed, job_dir, read_table
 from credrisk.sources.csv_files import read_csv, write_csv
 
 log = logging.getLogger(__name__)
@@ -35,6 +34,11 @@ def approx_customer_features(spark: SparkSession, folder: str) -> DataFrame:
     return feat.customer_features(transactions(spark, folder), approximate_medians=True)
 
 
+def customer_features_by_account(spark: SparkSession, folder: str) -> DataFrame:
+    """As customer_features, for each account that a customer pays from."""
+    return feat.customer_features(transactions(spark, folder), key=("CustomerId", "AccountId"))
+
+
 def distinct_customer_count(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct customers, all rows and rows without a customer."""
     return profiling.distinct_keys(transactions(spark, folder), KEY)
@@ -84,26 +88,26 @@ def datetime_parts(spark: SparkSession, folder: str) -> DataFrame:
         F.month("_ts").alias("month"), F.year("_ts").alias("year"))
 
 
-def _features_persisted(spark: SparkSession, folder: str) -> DataFrame:
-    # Read three times (medians, moments, projection): keep it materialized.
-    return feat.customer_features(transactions(spark, folder)).persist(StorageLevel.MEMORY_AND_DISK)
+def _features_written(spark: SparkSession, folder: str) -> DataFrame:
+    # Read several times (medians, moments, projection): worked out once.
+    return checkpointed(feat.customer_features(transactions(spark, folder)))
 
 
 def impute_median(spark: SparkSession, folder: str) -> DataFrame:
     """Customer features with missing values filled by column medians."""
-    cf = _features_persisted(spark, folder)
+    cf = _features_written(spark, folder)
     return prep.impute_median(cf, FEATURES, keep=[KEY])
 
 
 def approx_impute_median(spark: SparkSession, folder: str) -> DataFrame:
     """Sketch-based fill value and the number of filled customers per feature."""
-    cf = _features_persisted(spark, folder)
+    cf = _features_written(spark, folder)
     return prep.median_fill_report(cf, FEATURES, approximate=True)
 
 
 def standard_scale(spark: SparkSession, folder: str) -> DataFrame:
     """Recency, frequency and monetary value as population z-scores."""
-    r = rfm(transactions(spark, folder), DEFAULT_SNAPSHOT).persist(StorageLevel.MEMORY_AND_DISK)
+    r = checkpointed(rfm(transactions(spark, folder), DEFAULT_SNAPSHOT))
     return prep.standard_scale(r, ["Recency", "Frequency", "Monetary"], keep=[KEY]).toDF(
         KEY, "recency_z", "frequency_z", "monetary_z")
 
@@ -129,7 +133,7 @@ def column_preprocessing(spark: SparkSession, folder: str) -> DataFrame:
 def processed_table(txns: DataFrame) -> tuple[DataFrame, prep.Scaling]:
     """The eight features median-filled and standardized, then the key;
     returns the fitted statistics too."""
-    cf = feat.customer_features(txns).persist(StorageLevel.MEMORY_AND_DISK)
+    cf = checkpointed(feat.customer_features(txns))
     sc = prep.fit_fill_and_scale(cf, FEATURES)
     return cf.select(*[sc.z_expr(c).alias(c) for c in FEATURES], KEY), sc
 
@@ -139,9 +143,6 @@ def processed_features(spark: SparkSession, folder: str) -> DataFrame:
     return processed_table(transactions(spark, folder))[0]
 
 
-PROCESSED_SCHEMA = ", ".join(f"{c} double" for c in FEATURES) + f", {KEY} bigint"
-
-
 def write_processed_features(txns: DataFrame, path: str) -> DataFrame:
     table, _ = processed_table(txns)
     write_csv(table, path)
@@ -152,14 +153,14 @@ def processed_features_job(spark: SparkSession, folder: str) -> DataFrame:
     """Read transactions under the declared schema, build the processed
     feature table and write it as a headed CSV folder; returns the written rows."""
     txns = spark.read.schema(TRANSACTIONS).parquet(os.path.join(folder, "transactions.parquet"))
-    out = os.path.join(run_dir(spark, "processed_features"), "processed")
+    out = job_dir(spark, "processed_features", folder)
     return write_processed_features(txns, out)
 
 
 def csv_sink(spark: SparkSession, folder: str) -> DataFrame:
     """Write customer features as a headed CSV folder and read them back."""
     cf = customer_features(spark, folder)
-    out = os.path.join(run_dir(spark, "customer_features_csv"), "customer_features")
+    out = job_dir(spark, "customer_features_csv", folder)
     write_csv(cf, out)
     return read_csv(spark, out, cf.schema)
 

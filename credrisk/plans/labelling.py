@@ -5,22 +5,20 @@ from __future__ import annotations
 import logging
 import os
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from credrisk.operators import clustering
 from credrisk.operators.rfm import DEFAULT_SNAPSHOT, rfm
 from credrisk.plans.features import processed_table, transactions
 from credrisk.schemas import KEY, TRANSACTIONS
-from credrisk.session import run_dir, shared_dir
+from credrisk.session import checkpointed, job_dir
 from credrisk.sources.csv_files import read_csv, write_csv
 
 log = logging.getLogger(__name__)
 
 
 def _rfm(spark: SparkSession, folder: str, snapshot=DEFAULT_SNAPSHOT) -> DataFrame:
-    shared_dir(spark)
-    return rfm(transactions(spark, folder), snapshot).persist(StorageLevel.MEMORY_AND_DISK)
+    return checkpointed(rfm(transactions(spark, folder), snapshot))
 
 
 def rfm_kmeans(spark: SparkSession, folder: str) -> DataFrame:
@@ -47,7 +45,7 @@ def label_and_join(txns: DataFrame, rule: str = "argmin") -> DataFrame:
     """Processed features left-joined with k-means risk labels; customers
     without a valid time are not clustered and keep a NULL label (their
     number is logged; ``unclustered`` counts them)."""
-    r = rfm(txns, DEFAULT_SNAPSHOT).persist(StorageLevel.MEMORY_AND_DISK)
+    r = checkpointed(rfm(txns, DEFAULT_SNAPSHOT))
     unclustered = r.where(F.col("Recency").isNull()).count()
     log.info("customers without a valid time, not clustered: %d", unclustered)
     labels = clustering.risk_labels(r, rule=rule)
@@ -63,10 +61,9 @@ def unclustered(txns: DataFrame) -> int:
 def risk_label_job(spark: SparkSession, folder: str) -> DataFrame:
     """Label customers by clustering (the training script's rule), attach
     the labels to the processed features and write the training table."""
-    shared_dir(spark)
     txns = spark.read.schema(TRANSACTIONS).parquet(os.path.join(folder, "transactions.parquet"))
     table = label_and_join(txns, rule="argmin")
-    base = run_dir(spark, "risk_labels")
+    base = job_dir(spark, "risk_labels", folder)
     out = os.path.join(base, "processed_with_risk")
     write_csv(table, out)
     spark.createDataFrame([(unclustered(txns),)], "unclustered_customers bigint").write.mode(

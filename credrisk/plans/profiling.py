@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from credrisk.operators import profiling, schema_ops
@@ -12,14 +14,19 @@ CORRELATED = ["TransactionId", "BatchId", "AccountId", "SubscriptionId", "Custom
               "Amount", "PricingStrategy", "FraudResult", "Hour", "Day", "Month"]
 
 
+def stored_transactions(spark: SparkSession, folder: str) -> DataFrame:
+    """The table with all columns and types that its files have."""
+    return spark.read.parquet(os.path.join(folder, "transactions.parquet"))
+
+
 def table_shape(spark: SparkSession, folder: str) -> DataFrame:
     """Rows, columns and the type of every column."""
-    return profiling.table_shape(transactions(spark, folder))
+    return profiling.table_shape(stored_transactions(spark, folder))
 
 
 def null_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Missing values (NULL, or NaN in floating columns) per column."""
-    return profiling.null_counts(transactions(spark, folder))
+    return profiling.null_counts(stored_transactions(spark, folder))
 
 
 def head(spark: SparkSession, folder: str) -> DataFrame:
@@ -51,18 +58,19 @@ def correlation_matrix(spark: SparkSession, folder: str) -> DataFrame:
 
 def select_by_type(spark: SparkSession, folder: str) -> DataFrame:
     """Text and numeric columns of the transaction table with their places."""
-    return schema_ops.columns_by_type(transactions(spark, folder))
+    return schema_ops.columns_by_type(stored_transactions(spark, folder))
 
 
 def profile_report(spark: SparkSession, folder: str) -> DataFrame:
     """All profiles of the notebook as one long table:
     (section, column_name, item, value), values as text."""
-    t = transactions(spark, folder)
+    t = stored_transactions(spark, folder)
     s = F.col
+    shape = profiling.table_shape(t)
     parts = [
-        profiling.table_shape(t).select(F.lit("shape").alias("section"), "column_name",
+        shape.select(F.lit("shape").alias("section"), "column_name",
                                         F.lit("data_type").alias("item"), s("data_type").alias("value")),
-        profiling.table_shape(t).limit(1).select(F.lit("shape"), F.lit(None).cast("string"), F.lit("rows"),
+        shape.limit(1).select(F.lit("shape"), F.lit(None).cast("string"), F.lit("rows"),
                                                  s("rows").cast("string")),
         profiling.null_counts(t).select(F.lit("missing"), "column_name", F.lit("missing"),
                                         s("missing").cast("string")),
@@ -70,9 +78,9 @@ def profile_report(spark: SparkSession, folder: str) -> DataFrame:
         .select(F.lit("head"), F.lit(None).cast("string"), s("ingested_at").cast("string"),
                 F.to_json(F.struct(*t.columns))),
     ]
-    desc = profiling.describe(t)
-    for stat in ["count", "mean", "std", "min", "p25", "p50", "p75", "max"]:
-        parts.append(desc.select(F.lit("describe"), "column_name", F.lit(stat), s(stat).cast("string")))
+    stats = F.array(*[F.struct(F.lit(stat).alias("item"), s(stat).cast("string").alias("value"))
+                      for stat in ["count", "mean", "std", "min", "p25", "p50", "p75", "max"]])
+    parts.append(profiling.describe(t).select(F.lit("describe"), "column_name", F.inline(stats)))
     parts.append(profiling.value_counts(t).select(
         F.lit("value_counts"), "column_name", "value", s("count").cast("string")))
     corr = profiling.correlation_matrix(profiling.with_time_parts(t), CORRELATED)

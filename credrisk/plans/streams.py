@@ -30,9 +30,9 @@ def _replay(table: DataFrame, order: str, base: str, run) -> None:
     spot = os.path.join(base, "landing")
     staged = landing.chunk_ranges(table, order, CHUNKS)
     half = CHUNKS // 2
-    landing.land(staged, order, spot, 0, half)
+    landing.land(staged, spot, 0, half)
     run(spot)
-    landing.land(staged, order, spot, half, CHUNKS)
+    landing.land(staged, spot, half, CHUNKS)
     run(spot)
 
 

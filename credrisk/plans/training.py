@@ -7,7 +7,6 @@ import hashlib
 import logging
 import os
 
-from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F
@@ -56,10 +55,7 @@ def training_rows(df: DataFrame) -> DataFrame:
 def split_rows(df: DataFrame, seed: int = 42) -> DataFrame:
     """Usable rows with ``is_test`` and ``_train_rank``, checkpointed so that
     every consumer sees the same split and the ranking is not recomputed."""
-    rows = training_rows(df).persist(StorageLevel.MEMORY_AND_DISK)
-    split = checkpointed(sampling.stratified_split(rows, KEY, LABEL, 0.2, seed))
-    rows.unpersist()
-    return split
+    return checkpointed(sampling.stratified_split(checkpointed(training_rows(df)), KEY, LABEL, 0.2, seed))
 
 
 def stratified_split(spark: SparkSession, folder: str) -> DataFrame:
@@ -80,10 +76,8 @@ def stratified_folds(spark: SparkSession, folder: str) -> DataFrame:
 
 def weighted_train(split: DataFrame) -> DataFrame:
     """Training rows with their balanced class weight, in partitions sized
-    for the iterative fits, kept in memory across the fit's passes."""
-    train = sampling.with_weights(split.where(~F.col("is_test")), LABEL)
-    rows = train.count()
-    return sized(train, rows).persist(StorageLevel.MEMORY_AND_DISK)
+    for the iterative fits and worked out once."""
+    return checkpointed(sized(sampling.with_weights(split.where(~F.col("is_test")), LABEL)))
 
 
 def logistic_regression(spark: SparkSession, folder: str) -> DataFrame:
@@ -123,7 +117,7 @@ def fit_parallelism(spark: SparkSession) -> int:
 def _grid(split: DataFrame, parallelism: int | None = None) -> list[models.GridPoint]:
     parallelism = parallelism or fit_parallelism(split.sparkSession)
     folds = sampling.with_weights(sampling.stratified_folds(split), LABEL)
-    folds = sized(folds, folds.count()).persist(StorageLevel.MEMORY_AND_DISK)
+    folds = checkpointed(sized(folds))
     return models.grid_search(folds, LABEL, parallelism=parallelism)
 
 
@@ -151,7 +145,7 @@ METRICS_SCHEMA = ("model string, accuracy double, precision double, recall doubl
 
 def model_store(spark: SparkSession, folder: str) -> str:
     """Where the models trained on ``folder`` are kept, inside the shared folder."""
-    tag = hashlib.sha1(os.path.abspath(folder).encode()).hexdigest()[:16]
+    tag = hashlib.sha1(folder.encode()).hexdigest()[:16]
     return os.path.join(shared_dir(spark), "models", tag)
 
 

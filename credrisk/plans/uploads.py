@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from credrisk.operators import features as feat
-from credrisk.session import read_table, run_dir
+from credrisk.session import job_dir, read_table
 from credrisk.sources import csv_lines
 
 
@@ -32,7 +32,7 @@ def ingest_to(lines: DataFrame, out: str) -> DataFrame:
 
 def ingest_uploads(spark: SparkSession, folder: str) -> DataFrame:
     """Typed table of the accepted lines; rejected lines go to a quarantine."""
-    return ingest_to(upload_lines(spark, folder), run_dir(spark, "ingest_uploads"))
+    return ingest_to(upload_lines(spark, folder), job_dir(spark, "ingest_uploads", folder))
 
 
 def features_from_uploads(spark: SparkSession, folder: str) -> DataFrame:

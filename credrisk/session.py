@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
+import re
 import tempfile
 import uuid
 
@@ -19,11 +21,14 @@ _LOCAL_DIRS: dict[str, str] = {}
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and job outputs.
 
-    It is read from the session's ``spark.checkpoint.dir``.  Only when that is
-    unset (a local session) a private temporary folder is created and set.
+    It is read from the session's ``spark.checkpoint.dir``.  A local session
+    without that setting gets a private temporary folder; on a cluster, whose
+    machines do not share such a folder, the missing setting is an error.
     """
     path = spark.conf.get(_CHECKPOINT_CONF, None) or _LOCAL_DIRS.get(spark.sparkContext.applicationId)
     if not path:
+        if not re.fullmatch(r"local(\[[^]]*\])?", spark.sparkContext.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that the whole cluster shares")
         path = tempfile.mkdtemp(prefix="credrisk-")
         _LOCAL_DIRS[spark.sparkContext.applicationId] = path
         try:
@@ -42,6 +47,12 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return os.path.join(shared_dir(spark), "runs", job, uuid.uuid4().hex)
 
 
+def job_dir(spark: SparkSession, job: str, folder: str) -> str:
+    """The folder that holds the latest output of ``job`` over the tables in
+    ``folder``; a later run replaces it."""
+    return os.path.join(shared_dir(spark), "jobs", job, hashlib.sha1(folder.encode()).hexdigest()[:16])
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read ``folder/name.parquet`` under its declared schema."""
     path = os.path.join(folder, f"{name}.parquet")

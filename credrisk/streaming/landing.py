@@ -1,30 +1,33 @@
 """Replaying a table as files arriving in a landing folder.
 
-A historical table is cut into ``chunks`` contiguous ranges of its arrival
-column (range partitioning, so no task holds more than one range); the cut
-is checkpointed so it is decided once, and each range is written as its own
-folder, in arrival order.  A file stream over the landing folder then sees
-the rows arrive in that order, chunk by chunk.
+A historical table is cut into ``chunks`` contiguous parts of its arrival
+column.  Each part consists of as many ranges as its size needs, every range
+sorted and written by a task of its own.  A file stream over the landing folder
+then sees the rows arrive chunk by chunk.
 """
 
 from __future__ import annotations
 
+import math
 import os
 
 from pyspark.sql import DataFrame, functions as F
 
 from credrisk.session import checkpointed
 
+ROWS_PER_FILE = 250_000
 
-def chunk_ranges(df: DataFrame, order: str, chunks: int) -> DataFrame:
+
+def chunk_ranges(df: DataFrame, order: str, chunks: int, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
     """``df`` plus ``_chunk`` in 0..chunks-1 by ranges of ``order``."""
-    return checkpointed(df.repartitionByRange(chunks, F.col(order))
-                        .withColumn("_chunk", F.spark_partition_id()))
+    files = max(1, math.ceil(df.count() / (chunks * rows_per_file)))
+    ranges = df.repartitionByRange(chunks * files, F.col(order)).sortWithinPartitions(order)
+    return checkpointed(ranges.withColumn("_chunk", F.floor(F.spark_partition_id() / files).cast("int")))
 
 
-def land(staged: DataFrame, order: str, landing: str, first: int, last: int) -> None:
+def land(staged: DataFrame, landing: str, first: int, last: int) -> None:
     """Write chunks ``first``..``last - 1`` of a chunked table into ``landing``,
     one folder per chunk, in order."""
     for i in range(first, last):
-        (staged.where(F.col("_chunk") == i).drop("_chunk").coalesce(1).sortWithinPartitions(order)
+        (staged.where(F.col("_chunk") == i).drop("_chunk")
          .write.mode("overwrite").parquet(os.path.join(landing, f"chunk-{i:05d}")))

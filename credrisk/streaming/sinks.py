@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 BATCH = "batch_id"
@@ -20,7 +21,9 @@ def read_appended(spark: SparkSession, table: str, schema: str) -> DataFrame:
     DataFrame of ``schema`` when nothing was written."""
     try:
         return spark.read.parquet(table).drop(BATCH)
-    except Exception:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from credrisk.operators.features import customer_features
 from credrisk.operators.rfm import DEFAULT_SNAPSHOT, rfm
-from credrisk.schemas import KEY, TRANSACTIONS
+from credrisk.schemas import TRANSACTIONS
 from credrisk.streaming.runner import run_update
 from credrisk.streaming.sinks import write_batch
 
@@ -41,6 +41,3 @@ def maintain_rfm(spark: SparkSession, landing: str, table: str, checkpoint: str,
     """Upsert the changed customers' RFM at a fixed snapshot into ``table``."""
     values = rfm(transaction_stream(spark, landing), snapshot)
     run_update(values, _upsert_into(table), checkpoint, "stream_rfm")
-
-
-UPSERT_KEY = KEY

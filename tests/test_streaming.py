@@ -42,7 +42,7 @@ def test_failed_batch_is_replayed_without_duplicates(spark, sf_dir, tmp_path):
     table = read_table(spark, sf_dir, "score_requests")
     spot, out, ckpt = str(tmp_path / "landing"), str(tmp_path / "out"), str(tmp_path / "ckpt")
     staged = landing.chunk_ranges(table, "received_at", 4)
-    landing.land(staged, "received_at", spot, 0, 4)
+    landing.land(staged, spot, 0, 4)
     state = {"failed": False}
 
     def write(batch, batch_id):
