@@ -91,9 +91,10 @@ def train_network(docs: DataFrame, network: Network, numbers: dict[int, int]) ->
 
     schema = "seen long, weights binary"
     trained = docs.select("text").mapInArrow(learn, schema).withColumn("group", F.spark_partition_id() % 64)
-    sums = add(trained.groupBy("group").applyInPandas(lambda copies: add(copies), schema).toPandas())
-    if not sums["seen"][0]:
+    sums = trained.groupBy("group").applyInPandas(lambda copies: add(copies), schema).toPandas()
+    if not len(sums):
         return network
+    sums = add(sums)
     mean, at, weights = np.frombuffer(sums["weights"][0]) / sums["seen"][0], 0, {}
     for name, shape in shapes.items():
         size = int(np.prod(shape))

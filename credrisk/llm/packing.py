@@ -195,7 +195,7 @@ def fill_group(group: pd.DataFrame, capacity: int) -> pd.DataFrame:
             room[window] -= take
             at += take
     packed = pd.concat([fixed[PIECE].assign(sequence_id=place),
-                        pd.DataFrame(rows, columns=[*PIECE, "sequence_id"])]).astype({"sequence_id": "int64"})
+                        pd.DataFrame(rows, columns=[*PIECE, "sequence_id"])]).astype({name: "int64" for name in [*PIECE[1:], "sequence_id"]})
     packed = packed.sort_values(["sequence_id", "doc_id", "start"], ignore_index=True)
     packed["offset"] = packed.groupby("sequence_id")["length"].cumsum() - packed["length"]
     return packed

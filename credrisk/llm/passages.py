@@ -207,6 +207,9 @@ def match_stretches(packed: pd.DataFrame) -> pd.DataFrame:
     single = new & np.append(new[1:], True)
     all_ = all_[~single | all_["loop"]]
     all_ = all_[np.lexsort([all_[c] for c in ("at", "tie", "doc", "digest", "key")])]
+    # Equal rows of the input give equal stretches, which count once.
+    once = [all_[c][1:] != all_[c][:-1] for c in ("key", "doc", "tie", "at")]
+    all_ = all_[np.append(True, np.any(once, axis=0))[:len(all_)]]
     if not len(all_):
         return pd.DataFrame(columns=["doc", "tie", "at", "n", "key", "whole"])
     new_key = np.append(True, all_["key"][1:] != all_["key"][:-1])
@@ -222,7 +225,7 @@ def match_stretches(packed: pd.DataFrame) -> pd.DataFrame:
 
 def compare_stretches(found: pd.DataFrame, length: int) -> pd.DataFrame:
     """Ranges of bytes to remove from the stretches of a group, by their text."""
-    found = found.sort_values(["doc", "tie", "at"], ignore_index=True)
+    found = found.drop_duplicates(["doc", "tie", "at"]).sort_values(["doc", "tie", "at"], ignore_index=True)
     rows = []
     for doc, tie, at, marks in zip(found["doc"], found["tie"], found["at"],
                                    repeated_strings(list(found["bytes"]), length)):

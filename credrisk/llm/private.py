@@ -187,9 +187,7 @@ def mask(docs: DataFrame) -> DataFrame:
     ``[EMAIL]``; ``n_chars``, where there is one, follows.  Null texts stay null."""
     text = F.col("text")
     for kind, check in sorted(checks(docs).items(), key=lambda item: item[0] != "card"):
-        text = masked(text, kind, check)
-        docs = docs.withColumn("text", text)
-        text = F.col("text")
+        docs = docs.withColumn("text", F.when(text.isNotNull(), masked(text, kind, check)))
     return docs.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else docs
 
 
