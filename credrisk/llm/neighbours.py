@@ -34,8 +34,8 @@ BLOCK = 8192
 
 def nearest(queries: np.ndarray, vectors: np.ndarray, count: int) -> np.ndarray:
     """Rows of the ``count`` vectors with the largest inner product, for each query."""
-    found = [np.argpartition(-(queries[a:a + 1024] @ vectors.T), min(count, len(vectors)) - 1, axis=1)[:, :count]
-             for a in range(0, len(queries), 1024)]
+    found = [np.argpartition(-(queries[a:a + 128] @ vectors.T), min(count, len(vectors)) - 1, axis=1)[:, :count].copy()
+             for a in range(0, len(queries), 128)]
     return np.concatenate(found)
 
 
