@@ -14,7 +14,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
-from credrisk.llm.tables import documents, ranked, stored
+from credrisk.llm.tables import documents, stored
+from credrisk.operators.ranking import ranked
 
 WORD = r"[^\x20\x09-\x0D]+"
 WEIGHTS = (1, 2, 3)
@@ -40,7 +41,7 @@ def source_targets(sizes: DataFrame, weights: Sequence[float] = WEIGHTS,
     by_source = sizes.groupBy("source").agg(F.count("*").alias("source_rows"), F.sum("size").alias("source_size"))
     turn = F.element_at(F.array(*[F.lit(float(w)) for w in weights]),
                         (F.col("place") % len(weights)).cast("int") + 1)
-    sources = stored(ranked(by_source, "source", "place").withColumn("weight", turn).drop("place"), "sources")
+    sources = stored(ranked(by_source, F.col("source").asc_nulls_last(), "place").withColumn("weight", turn).drop("place"), "sources")
 
     limit = F.col("source_size") * float(max_copies)
     total = sources.agg(F.sum("source_size")).first()[0] or 0

@@ -1,10 +1,10 @@
-"""Working tables shared by the operators: input tables, stored steps, ranks."""
+"""Tables that the operators share: the documents, and steps that are stored."""
 
 from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from credrisk.session import read_table, run_dir
 
@@ -19,20 +19,3 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = os.path.join(run_dir(df.sparkSession, "llm"), name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
-def ranked(df: DataFrame, order: str, rank: str) -> DataFrame:
-    """``df`` with each row's position (from 0) by ``order``, nulls last.
-
-    Ranges are sorted side by side and shifted by the sizes of the ranges
-    before them, so no task sees the whole table.
-    """
-    inside = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
-    ranges = stored(df.repartitionByRange(F.col(order).asc_nulls_last())
-                    .sortWithinPartitions(F.col(order).asc_nulls_last())
-                    .select("*", F.spark_partition_id().alias("_range"), inside.alias("_inside")), "ranges")
-    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    sizes = (ranges.groupBy("_range").agg(F.count("*").alias("_rows"))
-             .select("_range", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_before")))
-    return (ranges.join(sizes, "_range")
-            .withColumn(rank, F.col("_before") + F.col("_inside")).drop("_range", "_inside", "_before"))
