@@ -1,0 +1,71 @@
+"""Scores of smaller forests out of a grown one.
+
+A random forest's first trees are a forest of fewer trees, and a tree cut at a
+depth is one grown to that depth, since a node's split does not depend on what
+lies below it.  One saved forest thus gives the scores of every smaller one.
+"""
+
+from __future__ import annotations
+
+import os
+from collections.abc import Iterator
+from dataclasses import dataclass
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession, functions as F
+
+
+@dataclass
+class Forest:
+    """All nodes of all trees in a row; leaves are their own children."""
+
+    feature: np.ndarray
+    threshold: np.ndarray
+    left: np.ndarray
+    right: np.ndarray
+    share: np.ndarray  # of class 1 among the node's training rows
+    roots: np.ndarray
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Forest:
+        """The trees of a classification forest that MLlib saved at ``path``."""
+        node, stats = F.col("nodeData"), F.col("nodeData.impurityStats")
+        nodes = (spark.read.parquet(os.path.join(path, "data")).select(
+            "treeID", node["id"].alias("id"), node["leftChild"].alias("left"), node["rightChild"].alias("right"),
+            node["split"]["featureIndex"].alias("feature"), F.get(node["split"]["leftCategoriesOrThreshold"], 0).alias("threshold"),
+            (stats[1] / (stats[0] + stats[1])).alias("share")).toPandas().sort_values(["treeID", "id"], ignore_index=True))
+        sizes = nodes.groupby("treeID").size().to_numpy()
+        roots = np.cumsum(sizes) - sizes
+        begin, own = np.repeat(roots, sizes), np.arange(len(nodes))
+        child = lambda side: np.where(nodes[side] < 0, own, nodes[side] + begin)
+        return cls(nodes["feature"].clip(lower=0).to_numpy(), nodes["threshold"].fillna(0).to_numpy(),
+                   child("left"), child("right"), nodes["share"].to_numpy(), roots)
+
+    def probabilities(self, rows: np.ndarray, sizes: list[tuple[int, int]]) -> np.ndarray:
+        """Probability of class 1 for each row under the first trees, cut at a
+        depth, for each pair of a number of trees and a depth."""
+        place = np.tile(self.roots, (len(rows), 1))
+        found, row = np.zeros((len(rows), len(sizes))), np.arange(len(rows))[:, None]
+        for depth in range(max(d for _, d in sizes) + 1):
+            for i, (trees, cut) in enumerate(sizes):
+                if cut == depth:
+                    found[:, i] = self.share[place[:, :trees]].mean(1)
+            below = rows[row, self.feature[place]] <= self.threshold[place]
+            place = np.where(below, self.left[place], self.right[place])
+        return found
+
+    def score(self, df: DataFrame, features: list[str], label: str, sizes: list[tuple[int, int]]) -> DataFrame:
+        """``label`` and one score column, named ``0``, ``1`` ..., per pair in ``sizes``."""
+        shared = df.sparkSession.sparkContext.broadcast(self)
+        names = [str(i) for i in range(len(sizes))]
+
+        def apply(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for batch in batches:
+                for at in range(0, len(batch), 1000):
+                    part = batch.iloc[at:at + 1000]
+                    scores = shared.value.probabilities(part[features].to_numpy(float), sizes)
+                    yield pd.DataFrame(scores, columns=names).assign(label=part[label].to_numpy(float))[["label", *names]]
+
+        schema = ", ".join(["label double", *[f"`{name}` double" for name in names]])
+        return df.select(label, *features).mapInPandas(apply, schema)

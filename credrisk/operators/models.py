@@ -8,6 +8,8 @@ trees reach the driver.
 
 from __future__ import annotations
 
+import os
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -15,10 +17,12 @@ from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.tuning import CrossValidator
 from pyspark.sql import DataFrame, functions as F
+from pyspark.util import inheritable_thread_target
 
+from credrisk.operators.forests import Forest
 from credrisk.schemas import FEATURES
+from credrisk.session import checkpointed, run_dir
 
 # MLlib's deepest tree; stands for "unlimited depth".
 UNLIMITED_DEPTH = 30
@@ -108,28 +112,29 @@ def grid_search(train_folds: DataFrame, label: str, folds: int = 3, seed: int =
                 parallelism: int = 4, features: list[str] = FEATURES) -> list[GridPoint]:
     """Mean held-out ROC AUC per grid point over the given ``fold`` column.
 
-    Fits run through MLlib's ``CrossValidator`` with several fits in flight.
+    Per fold and minimum split, one forest with the most trees and the
+    greatest depth is grown; it also gives the scores of the smaller ones.
     The best point has the highest mean AUC, ties going to the earliest point
     in order of depth (unlimited, 10, 20), then minimum split, then trees.
     """
-    rf = RandomForestClassifier(featuresCol="features", labelCol=label, weightCol="weight",
-                                featureSubsetStrategy="2", impurity="gini", seed=seed, **TREE_SETTINGS)
-    points = []
-    grid = []
-    for d in depths:
-        for s in min_splits:
-            for t in trees:
-                grid.append({rf.numTrees: t,
-                             rf.maxDepth: UNLIMITED_DEPTH if d is None else d,
-                             rf.minInstancesPerNode: min_rows_per_child(s)})
-                points.append((t, d, s))
-    evaluator = BinaryClassificationEvaluator(rawPredictionCol="probability", labelCol=label,
-                                              metricName="areaUnderROC", numBins=0)
-    data = assembler(features).transform(train_folds).select("features", label, "weight", "fold")
-    cv = CrossValidator(estimator=rf, estimatorParamMaps=grid, evaluator=evaluator,
-                        numFolds=folds, foldCol="fold", parallelism=parallelism, seed=seed)
-    cv_model = cv.fit(data)
-    result = [GridPoint(t, d, s, float(m)) for (t, d, s), m in zip(points, cv_model.avgMetrics)]
-    best = max(range(len(result)), key=lambda i: (result[i].mean_auc, -i))
-    result[best].is_best = True
+    spark = train_folds.sparkSession
+    store = run_dir(spark, "grid_search")
+    sizes = [(t, UNLIMITED_DEPTH if d is None else d) for d in depths for t in trees]
+    deepest = max(depth for _, depth in sizes)
+
+    def tune(task: tuple[int, int]) -> list[float]:
+        fold, min_split = task
+        forest = forest_estimator(label, max(trees), deepest, min_split, seed)
+        path = os.path.join(store, f"fold-{fold}-split-{min_split}")
+        forest.fit(assembler(features).transform(train_folds.where(F.col("fold") != fold))).save(path)
+        scored = checkpointed(Forest.load(spark, path).score(train_folds.where(F.col("fold") == fold), features, label, sizes))
+        return [BinaryClassificationEvaluator(rawPredictionCol=str(i), labelCol="label", numBins=0).evaluate(scored)
+                for i in range(len(sizes))]
+
+    tasks = [(fold, split) for split in min_splits for fold in range(folds)]
+    with ThreadPoolExecutor(parallelism) as pool:
+        aucs = dict(zip(tasks, pool.map(inheritable_thread_target(spark)(tune), tasks)))
+    result = [GridPoint(t, d, s, sum(aucs[fold, s][i * len(trees) + j] for fold in range(folds)) / folds)
+              for i, d in enumerate(depths) for s in min_splits for j, t in enumerate(trees)]
+    max(result, key=lambda point: point.mean_auc).is_best = True
     return result

@@ -1,0 +1,36 @@
+import numpy as np
+import pytest
+from pyspark.ml.functions import vector_to_array
+
+from credrisk.operators import models
+from credrisk.operators.forests import Forest
+
+
+@pytest.fixture(scope="module")
+def rows(spark):
+    rng = np.random.default_rng(0)
+    x = rng.normal(size=(600, 3))
+    y = (x[:, 0] + x[:, 1] * x[:, 2] + rng.normal(0, 0.5, 600) > 0).astype(int)
+    data = [(*map(float, a), int(b), 1.0, i % 3) for i, (a, b) in enumerate(zip(x, y))]
+    return spark.createDataFrame(data, "a double, b double, c double, y int, weight double, fold int").repartition(1).cache()
+
+
+def test_whole_forest_scores_as_mllib_does(spark, rows, tmp_path):
+    features = ["a", "b", "c"]
+    data = models.assembler(features).transform(rows)
+    model = models.forest_estimator("y", 12, 8).fit(data)
+    model.save(str(tmp_path / "forest"))
+    forest = Forest.load(spark, str(tmp_path / "forest"))
+    x = np.array(rows.select(*features).collect())
+    expected = [r[0] for r in model.transform(data).select(vector_to_array("probability")[1]).collect()]
+    assert forest.probabilities(x, [(12, 8)])[:, 0] == pytest.approx(expected)
+    roots = forest.probabilities(x, [(1, 0)])
+    assert len(np.unique(roots)) == 1
+
+
+def test_grid_covers_all_points_and_marks_the_best(rows):
+    points = models.grid_search(rows, "y", trees=[5, 15], depths=[None, 2], min_splits=[2, 5], features=["a", "b", "c"])
+    assert [(p.n_estimators, p.max_depth, p.min_samples_split) for p in points] == [
+        (t, d, s) for d in (None, 2) for s in (2, 5) for t in (5, 15)]
+    assert all(0.6 < p.mean_auc < 1 for p in points)
+    assert [p.mean_auc for p in points if p.is_best] == [max(p.mean_auc for p in points)]
