@@ -46,3 +46,18 @@ def test_exact_auc_against_all_pairs(spark, seed):
     assert got == pytest.approx(brute_force_auc(rows), abs=1e-12)
     binned = metrics.roc_auc(scored(spark, rows), exact=False).first()["roc_auc"]
     assert abs(binned - got) <= 0.01 * got
+
+
+def test_binned_auc_keeps_heavy_ties_apart(spark):
+    rng = random.Random(0)
+    rows = [(rng.choice([0.1, 0.2, 0.3, 0.6, 0.9]), rng.random()) for _ in range(16_000)] + [
+        (rng.random(), rng.random()) for _ in range(4_000)]
+    table = spark.createDataFrame([(s, int(u < 0.2 + 0.5 * s)) for s, u in rows], "score double, label int")
+    exact, binned = (metrics.roc_auc(table, exact=way).first().roc_auc for way in (True, False))
+    assert binned == pytest.approx(exact, rel=0.01)
+
+
+@pytest.mark.parametrize("exact", [True, False])
+def test_auc_without_labelled_rows_is_null(spark, exact):
+    nothing = spark.createDataFrame([(0.5, None)], "score double, label int")
+    assert tuple(metrics.roc_auc(nothing, exact=exact).first()) == (0, 0, None)

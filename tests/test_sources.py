@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from credrisk.plans import scoring, uploads
-from credrisk.schemas import EXPORT_COLUMNS, FEATURES
+from credrisk.schemas import EXPORT_COLUMNS, FEATURES, TRANSACTIONS
 from credrisk.sources import csv_lines
 from credrisk.sources.requests import validate_requests
 from tests.oracle import compare
@@ -121,6 +121,8 @@ def body(**kw):
     (body().replace("1.5", "Infinity", 1), False),
     (body()[:20], False), ("", False), ("{}", False), ("[]", False), ("null", False),
     ("not json", False), (None, False),
+    (body() + " garbage", False), (body() + body(), False), (body() + "}", False), (body() + "]", False),
+    (body() + "," + body(), False), (body() + '],"x":[1', False), (body().replace('"', "'"), False), (f" {body()}\n", True),
 ])
 def test_request_validation(spark, text, accepted):
     import datetime as dt
@@ -140,10 +142,17 @@ def test_validation_matches_duckdb_statement(spark, data_root, folder):
     compare(scoring.validate_requests(spark, d), d, scoring.VALIDATE_REQUESTS_SQL)
 
 
-def test_features_from_uploads_are_customer_features(spark, data_root):
-    import os
-    from credrisk.operators.features import customer_features
-    d = os.path.join(data_root, "sf0.01")
-    a = uploads.features_from_uploads(spark, d)
-    b = customer_features(uploads.csv_scan(spark, d))
-    assert a.exceptAll(b).count() == 0
+def test_features_from_uploads_follow_from_the_lines(spark, tmp_path):
+    names = [f.name for f in TRANSACTIONS if f.name != "ingested_at"]
+    record = lambda **values: ",".join(str(values.get(name, "")) for name in names)
+    time = "TransactionStartTime"
+    lines = [",".join(names), record(TransactionId=1, CustomerId=7, Amount=10, **{time: "2024-05-03T14:00:00Z"}),
+             record(TransactionId=2, CustomerId=7, Amount=-4, **{time: "2024-05-06 16:00:00"}),
+             record(CustomerId=7, Amount="NA"), record(TransactionId=3, CustomerId=8, Amount="2.5"),
+             record(TransactionId=4, Amount=99)]
+    rows = [("a.csv", i, line) for i, line in enumerate(lines, 1)]
+    spark.createDataFrame(rows, "file_name string, line_no long, line string").write.parquet(str(tmp_path / "upload_lines.parquet"))
+    found = uploads.features_from_uploads(spark, str(tmp_path)).orderBy("CustomerId").collect()
+    assert [tuple(r) for r in found] == [
+        (7, 6.0, 3.0, 2, pytest.approx(98 ** 0.5), 15.0, 4.5, 5.0, 2024.0), (8, 2.5, 2.5, 1, None, None, None, None, None)]
+
