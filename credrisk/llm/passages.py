@@ -28,7 +28,7 @@ GRAM = 24
 STRETCH = 100
 #: Text bytes whose stretches meet in one group, and bytes in one suffix array.
 GROUP_BYTES = 16 << 20
-SHARD_BYTES = 1 << 20
+SHARD_BYTES = 2 << 20
 
 STRETCHES = np.dtype([("key", "<u4"), ("digest", "<u8"), ("doc", "<i8"), ("tie", "<u2"), ("at", "<u4"),
                       ("n", "u1"), ("loop", "?")])
@@ -103,10 +103,10 @@ def suffix_array(data: np.ndarray, room: np.ndarray) -> np.ndarray:
         if not len(open_):
             return order
         rows = order[open_]
-        behind, own = rank[rows + done], rank[rows]
-        turn = np.lexsort((behind, own))
-        order[open_], behind, own = rows[turn], behind[turn], own[turn]
-        new[open_[1:]] |= (behind[1:] != behind[:-1]) | (own[1:] != own[:-1])
+        both = rank[rows] * len(data) + rank[rows + done]
+        turn = np.argsort(both, kind="stable")
+        order[open_], both = rows[turn], both[turn]
+        new[open_[1:]] |= both[1:] != both[:-1]
         done *= 2
 
 

@@ -27,6 +27,12 @@ def log_softmax(x: np.ndarray) -> np.ndarray:
     return x - np.log(np.exp(x).sum(1, keepdims=True))
 
 
+def log_share(x: np.ndarray, place: np.ndarray) -> np.ndarray:
+    """The entry at ``place`` of each row's ``log_softmax``; scores stay small
+    enough for their exponentials, since biases are logarithms of shares."""
+    return x[np.arange(len(x)), place] - np.log(np.exp(x).sum(1))
+
+
 def lanes(sizes: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Deals texts of ``sizes`` words to ``count`` lanes, long ones first.
 
@@ -64,12 +70,12 @@ class Network:
         classes = -(-words // CLASS_WORDS)
         own = np.full(classes * CLASS_WORDS, 1e-9)
         own[:words] = counts[:-1]
-        own = own.reshape(classes, CLASS_WORDS)
+        own = own.reshape(classes, CLASS_WORDS) / max(1, counts.sum())
         small = lambda *shape: draw.normal(0, 0.1, shape).astype(np.float32)
         return cls(words, {
             "input": small(words + 1, 3 * HIDDEN), "state": small(HIDDEN, 3 * HIDDEN),
             "class": small(HIDDEN, classes + 1),
-            "class_bias": np.log(np.append(own.sum(1), max(1, counts[-1]))).astype(np.float32)[None],
+            "class_bias": np.log(np.append(own.sum(1), max(1, counts[-1]) / max(1, counts.sum()))).astype(np.float32)[None],
             "word": small(classes, HIDDEN, CLASS_WORDS), "word_bias": np.log(own).astype(np.float32)[:, None]})
 
     def windows(self, words: np.ndarray, sizes: np.ndarray, count: int) -> Iterator[tuple]:
@@ -102,10 +108,10 @@ class Network:
         w, rows = self.weights, np.arange(len(words))
         group = words // CLASS_WORDS if self.words % CLASS_WORDS == 0 else np.where(
             words == self.words, w["word"].shape[0], words // CLASS_WORDS)
-        classes = log_softmax(states @ w["class"] + w["class_bias"])
-        logp, back = classes[rows, group], None
+        classes, back = states @ w["class"] + w["class_bias"], None
+        logp = log_share(classes, group)
         if learn is not None:
-            off = np.exp(classes)
+            off = np.exp(log_softmax(classes))
             off[rows, group] -= 1
             learn["class"] += states.T @ off
             learn["class_bias"] += off.sum(0, keepdims=True)
@@ -115,11 +121,11 @@ class Network:
         for g, (a, b) in enumerate(zip(edges[:-1], edges[1:])):
             own = order[a:b]
             if len(own):
-                inside = log_softmax(states[own] @ w["word"][g] + w["word_bias"][g])
+                inside = states[own] @ w["word"][g] + w["word_bias"][g]
                 place = words[own] - g * CLASS_WORDS
-                logp[own] += inside[np.arange(len(own)), place]
+                logp[own] += log_share(inside, place)
                 if learn is not None:
-                    off = np.exp(inside)
+                    off = np.exp(log_softmax(inside))
                     off[np.arange(len(own)), place] -= 1
                     learn["word"][g] += states[own].T @ off
                     learn["word_bias"][g] += off.sum(0, keepdims=True)
