@@ -101,3 +101,28 @@ def request_drift(spark: SparkSession, folder: str) -> DataFrame:
     before, now = histogram(expected), histogram(actual)
     return spark.createDataFrame([(c, held[c], sent[c], stability_index(before[c], now[c])) for c in FEATURES],
                                  "feature string, expected_rows bigint, actual_rows bigint, psi double")
+
+
+# ---------------------------------------------------------------------------
+# DuckDB statements of the same results, used as independent checks.
+
+FRAUD_RATE_BY_SEGMENT_SQL = r"""
+SELECT lower(regexp_replace(ProductCategory, '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g')) AS ProductCategory,
+       lower(regexp_replace(ChannelId, '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g')) AS ChannelId,
+       count(*)::BIGINT AS transactions, (count(*) FILTER (WHERE FraudResult = 1))::BIGINT AS fraud_transactions,
+       (count(*) FILTER (WHERE FraudResult = 1)) / count(*)::DOUBLE AS fraud_rate
+FROM transactions GROUP BY ALL
+"""
+
+LABEL_DRIFT_SQL = """
+WITH c AS (
+  SELECT CustomerId, coalesce(bool_or(is_high_risk_x IS NOT NULL AND is_high_risk_y IS NOT NULL), false) AS compared,
+         coalesce(bool_or(is_high_risk_x < is_high_risk_y), false) AS up,
+         coalesce(bool_or(is_high_risk_x > is_high_risk_y), false) AS down
+  FROM labelled_customers GROUP BY CustomerId)
+SELECT (count(*) FILTER (WHERE compared))::BIGINT AS compared, (count(*) FILTER (WHERE up OR down))::BIGINT AS changed,
+       (count(*) FILTER (WHERE up))::BIGINT AS became_high_risk, (count(*) FILTER (WHERE down))::BIGINT AS became_low_risk,
+       (count(*) FILTER (WHERE NOT compared))::BIGINT AS not_compared,
+       (count(*) FILTER (WHERE up OR down)) / nullif(count(*) FILTER (WHERE compared), 0)::DOUBLE AS changed_share
+FROM c
+"""

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from credrisk.operators.cleaning import clean
 from credrisk.plans import features, insights, scoring, training
 from credrisk.schemas import TRANSACTIONS
+from tests.oracle import compare
 
 
 def test_customers_are_the_sum_of_their_accounts(spark, sf_dir):
@@ -16,21 +17,9 @@ def test_customers_are_the_sum_of_their_accounts(spark, sf_dir):
     assert both.where(F.coalesce(wrong, F.lit(True))).count() == 0
 
 
-FRAUD_RATE_SQL = r"""
-SELECT lower(regexp_replace(ProductCategory, '^\s+|\s+$', '', 'g')) AS c,
-       lower(regexp_replace(ChannelId, '^\s+|\s+$', '', 'g')) AS h,
-       count(*) AS n, count(*) FILTER (WHERE FraudResult = 1) AS f
-FROM transactions GROUP BY ALL
-"""
-
-
-def test_fraud_rate_equals_sql(spark, sf_dir):
-    import duckdb
-
-    con = duckdb.connect()
-    con.execute(f"CREATE VIEW transactions AS SELECT * FROM read_parquet('{sf_dir}/transactions.parquet')")
-    expected = {(c, h): (n, f, f / n) for c, h, n, f in con.execute(FRAUD_RATE_SQL).fetchall()}
-    assert {(r[0], r[1]): tuple(r[2:]) for r in insights.fraud_rate_by_segment(spark, sf_dir).collect()} == expected
+def test_results_equal_their_statements(spark, sf_dir):
+    compare(insights.fraud_rate_by_segment(spark, sf_dir), sf_dir, insights.FRAUD_RATE_BY_SEGMENT_SQL)
+    compare(insights.label_drift(spark, sf_dir), sf_dir, insights.LABEL_DRIFT_SQL)
 
 
 def test_label_drift_counts_customers(spark, tmp_path):
