@@ -15,6 +15,7 @@ import heapq
 import os
 import re
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import islice, pairwise
@@ -96,11 +97,11 @@ class WordIds:
         self.known.update(zip(odd, self._ids(odd)))
         for word in set(stems).difference(odd):
             spelled = word.lower().translate(self.spelling)
-            self.known[word] = np.array([t.id for t in self.model.tokenize(spelled)], "<u4").tobytes()
+            self.known[word] = array("I", [t.id for t in self.model.tokenize(spelled)]).tobytes()
         self.known.update((word, self.known[word[:-1]] + self.marks[word[-1]]) for word in marked)
 
     def _ids(self, words: list[str]) -> list[bytes]:
-        return [np.array(got.ids, "<u4").tobytes()
+        return [array("I", got.ids).tobytes()
                 for got in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
 
 
