@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from credrisk.operators import clustering
 from credrisk.operators.rfm import DEFAULT_SNAPSHOT, rfm
 from credrisk.plans.features import processed_table, transactions
-from credrisk.schemas import KEY, TRANSACTIONS
+from credrisk.schemas import KEY, LABEL, TRANSACTIONS
 from credrisk.session import checkpointed, job_dir
 from credrisk.sources.csv_files import read_csv, write_csv
 
@@ -44,7 +44,7 @@ def risk_labels_auto(spark: SparkSession, folder: str) -> DataFrame:
 def label_and_join(txns: DataFrame, rule: str = "argmin") -> DataFrame:
     """Processed features left-joined with k-means risk labels; customers
     without a valid time are not clustered and keep a NULL label (their
-    number is logged; ``unclustered`` counts them)."""
+    number is logged)."""
     r = checkpointed(rfm(txns, DEFAULT_SNAPSHOT))
     unclustered = r.where(F.col("Recency").isNull()).count()
     log.info("customers without a valid time, not clustered: %d", unclustered)
@@ -53,11 +53,6 @@ def label_and_join(txns: DataFrame, rule: str = "argmin") -> DataFrame:
     return clustering.join_labels(features, labels)
 
 
-def unclustered(txns: DataFrame) -> int:
-    """Customers with no valid time, left out of the clustering."""
-    return rfm(txns, DEFAULT_SNAPSHOT).where(F.col("Recency").isNull()).count()
-
-
 def risk_label_job(spark: SparkSession, folder: str) -> DataFrame:
     """Label customers by clustering (the training script's rule), attach
     the labels to the processed features and write the training table."""
@@ -66,6 +61,7 @@ def risk_label_job(spark: SparkSession, folder: str) -> DataFrame:
     base = job_dir(spark, "risk_labels", folder)
     out = os.path.join(base, "processed_with_risk")
     write_csv(table, out)
-    spark.createDataFrame([(unclustered(txns),)], "unclustered_customers bigint").write.mode(
+    written = read_csv(spark, out, table.schema)
+    written.agg(F.count_if(F.col(LABEL).isNull()).alias("unclustered_customers")).write.mode(
         "overwrite").parquet(os.path.join(base, "unclustered"))
-    return read_csv(spark, out, table.schema)
+    return written

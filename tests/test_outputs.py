@@ -34,10 +34,9 @@ def test_results_follow_a_replaced_input(spark, data_root, tmp_path):
     (insights.clean_transactions, "clean_transactions")])
 def test_a_second_run_leaves_one_copy(spark, small_dir, job, name):
     first = job(spark, small_dir).count()
-    out = os.path.join(session.shared_dir(spark), "jobs", name)
+    out = session.job_dir(spark, name, small_dir)
     files = len([f for _, _, found in os.walk(out) for f in found if f.startswith("part-")])
-    assert job(spark, small_dir).count() == first > 0
-    assert len(os.listdir(out)) == 1
+    assert files > 0 and job(spark, small_dir).count() == first > 0
     assert len([f for _, _, found in os.walk(out) for f in found if f.startswith("part-")]) == files
 
 
