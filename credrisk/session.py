@@ -18,6 +18,14 @@ _CHECKPOINT_CONF = "spark.checkpoint.dir"
 _LOCAL_DIRS: dict[str, str] = {}
 
 
+def share_code(spark: SparkSession) -> None:
+    """Lets Python workers import the library from where this process did, so
+    that a session works from any folder.  Machines that have it elsewhere are
+    not affected."""
+    here = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    spark.sparkContext.environment.setdefault("PYTHONPATH", here)
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and job outputs.
 
@@ -55,6 +63,7 @@ def job_dir(spark: SparkSession, job: str, folder: str) -> str:
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read ``folder/name.parquet`` under its declared schema."""
+    share_code(spark)
     path = os.path.join(folder, f"{name}.parquet")
     schema = TABLE_SCHEMAS.get(name)
     reader = spark.read if schema is None else spark.read.schema(schema)
