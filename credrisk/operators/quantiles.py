@@ -40,10 +40,10 @@ class Search:
             kept &= x > F.lit(self.low)
         return kept if self.high is None else kept & (x < F.lit(self.high))
 
-    def bounds(self, accuracy: int) -> Column:
+    def ends(self, accuracy: int) -> list[float]:
+        """Shares of the values left that lie safely before and after the rank."""
         place, margin = self.rank - self.begin, 2 * self.left / accuracy + 1
-        ends = [max(0.0, (place - margin) / self.left), min(1.0, (place + margin + 1) / self.left)]
-        return F.percentile_approx(F.when(self.inside(), F.col(self.name)), ends, accuracy)
+        return [max(0.0, (place - margin) / self.left), min(1.0, (place + margin + 1) / self.left)]
 
     def counts(self, a: float, b: float) -> Column:
         x = F.col(self.name)
@@ -95,7 +95,15 @@ def values_at(values: DataFrame, counts: dict[str, int], ranks: list[tuple[str,
     ``counts`` non-null values."""
     searches = [Search(name, rank, counts[name]) for name, rank in ranks]
     while wide := [s for s in searches if s.value is None and s.left > few]:
-        bounds = values.agg(*[s.bounds(accuracy).alias(str(i)) for i, s in enumerate(wide)]).first()
+        # Ranks that are still sought among the same values share a sketch.
+        together: dict[tuple, list[Search]] = {}
+        for s in wide:
+            together.setdefault((s.name, s.low, s.high), []).append(s)
+        wide = [s for group in together.values() for s in group]
+        sketches = values.agg(*[F.percentile_approx(
+            F.when(group[0].inside(), F.col(group[0].name)), [end for s in group for end in s.ends(accuracy)], accuracy)
+            .alias(str(i)) for i, group in enumerate(together.values())]).first()
+        bounds = [sketch[2 * i:2 * i + 2] for sketch in sketches for i in range(len(sketch) // 2)]
         found = values.agg(*[s.counts(*ends).alias(str(i)) for i, (s, ends) in enumerate(zip(wide, bounds))]).first()
         for s, ends, count in zip(wide, bounds, found):
             s.narrow(*ends, count)
