@@ -30,7 +30,7 @@ STRETCH = 100
 GROUP_BYTES = 16 << 20
 SHARD_BYTES = 2 << 20
 
-STRETCHES = np.dtype([("key", "<u4"), ("digest", "<u8"), ("doc", "<i8"), ("tie", "<u2"), ("at", "<u4"),
+STRETCHES = np.dtype([("key", "<u4"), ("digest", "<u8"), ("doc", "<i8"), ("tie", "<i8"), ("at", "<u4"),
                       ("n", "u1"), ("loop", "?")])
 BYTE_CODES = np.random.default_rng(1).integers(0, 1 << 64, 256, np.uint64)
 
@@ -218,7 +218,7 @@ def match_stretches(packed: pd.DataFrame) -> pd.DataFrame:
     kept = ~first | (kinds > 1) | all_["loop"]
     own = all_[kept]
     group = int(packed["group"].iloc[0])
-    return pd.DataFrame({"doc": own["doc"], "tie": own["tie"].astype(np.int64), "at": own["at"].astype(np.int64),
+    return pd.DataFrame({"doc": own["doc"], "tie": own["tie"], "at": own["at"].astype(np.int64),
                          "n": own["n"].astype(np.int64), "key": own["key"].astype(np.int64) | group << 32,
                          "whole": ~first[kept]})
 
@@ -275,7 +275,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     their texts; rows that are equal count as one and keep the same bytes.
     """
     keyed = docs.select("doc_id", F.coalesce(F.col("doc_id").cast("long"), F.lit(-1 << 63)).alias("doc"),
-                        F.pmod(F.xxhash64("text"), F.lit(1 << 16)).alias("tie"), F.coalesce("text", F.lit("")).alias("text"))
+                        F.xxhash64("text").alias("tie"), F.coalesce("text", F.lit("")).alias("text"))
     ranges = repeated_ranges(keyed, length)
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

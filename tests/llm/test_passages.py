@@ -1,5 +1,6 @@
 import numpy as np
 import pytest
+import xxhash
 
 from credrisk.llm import passages
 
@@ -56,3 +57,14 @@ def test_no_rows_and_repeated_rows(docs, no_docs):
     assert passages.remove_repeats(no_docs).count() == 0
     one = docs.where("doc_id = 10")
     assert {bytes(r.kept) for r in passages.remove_repeats(one.union(one)).collect()} == {one.first().text.encode()}
+
+
+def test_many_texts_without_doc_id_are_told_apart(spark):
+    rng = np.random.default_rng(5)
+    letters = lambda n: bytes(rng.integers(97, 123, n).astype(np.uint8)).decode()
+    shared = letters(130)
+    texts = [letters(int(n)) + shared + letters(20) for n in rng.integers(1, 200, 2000)]
+    df = spark.createDataFrame([(None, text) for text in texts], "doc_id long, text string")
+    order = {int(np.uint64(xxhash.xxh64_intdigest(text, 42)).astype(np.int64)): text for text in texts}
+    found = [(r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in passages.remove_repeats(df).collect()]
+    assert sorted(found) == sorted(without_repeats(order).values())
