@@ -9,6 +9,11 @@ whole.  Stretches that share only a key, as at the edges of passages and
 edits, are cut out of the texts and compared in suffix arrays, built for each
 shard by Larsson-Sadakane refinement; Kasai's common prefixes show which
 strings are equal, and binary search finds those of earlier shards.
+
+A key that very many stretches share, as at the end of a passage that many
+texts continue in their own way, would fill a group by itself.  The strings of
+such keys are filed one by one under their own digests instead: each task
+passes on only the earliest start of a string, and the others are repeated.
 """
 
 from __future__ import annotations
@@ -29,9 +34,13 @@ STRETCH = 100
 #: Text bytes whose stretches meet in one group, and bytes in one suffix array.
 GROUP_BYTES = 16 << 20
 SHARD_BYTES = 2 << 20
+#: Stretches of one key, about, from which its strings are filed one by one.
+COMMON = 1 << 16
 
 STRETCHES = np.dtype([("key", "<u4"), ("digest", "<u8"), ("doc", "<i8"), ("tie", "<i8"), ("at", "<u4"),
                       ("n", "u1"), ("loop", "?")])
+STRINGS = np.dtype([("digest", "<u8"), ("key", "<u4"), ("doc", "<i8"), ("tie", "<i8"), ("at", "<u4")])
+RUNS = np.dtype([("doc", "<i8"), ("tie", "<i8"), ("at", "<u4"), ("n", "<u4")])
 BYTE_CODES = np.random.default_rng(1).integers(0, 1 << 64, 256, np.uint64)
 
 
@@ -171,37 +180,114 @@ def repeated_strings(strings: list[bytes], length: int) -> list[np.ndarray]:
     return marks
 
 
-def file_stretches(docs: DataFrame, length: int, groups: int) -> DataFrame:
-    """The stretches of all texts of ``docs (doc, tie, text)``, packed by group."""
+def common_keys(docs: DataFrame, length: int) -> np.ndarray:
+    """In order, the keys of about ``COMMON`` stretches or more, counted in a
+    share of the texts that holds about a thousand of each."""
+    step = max(1, COMMON >> 10)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for text in batch["text"].to_pylist():
+                key, n = np.unique(stretches((text or "").encode(), length)[1], return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), pa.array(n)], names=["key", "n"])
+
+    some = docs.where(F.pmod(F.xxhash64("doc", "tie"), F.lit(step)) == 0)
+    counts = some.select("text").mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+    return np.array(sorted(r["key"] for r in counts.where(F.col("n") * step >= COMMON).collect()), np.uint64)
+
+
+def strings_of(text: bytes, found: np.ndarray, length: int) -> np.ndarray:
+    """Every string that starts in the stretches ``found`` of a text."""
+    from xxhash import xxh3_64_intdigest
+
+    n = found["n"].astype(np.int64)
+    own = np.zeros(n.sum(), STRINGS)
+    own["at"] = np.repeat(found["at"] - (np.cumsum(n) - n), n) + np.arange(len(own))
+    for name in ("key", "doc", "tie"):
+        own[name] = np.repeat(found[name], n)
+    own["digest"] = [xxh3_64_intdigest(text[a:a + length]) for a in own["at"].tolist()]
+    return own
+
+
+def split_strings(strings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The earliest start of each string, and the runs of starts of all others."""
+    strings = strings[np.lexsort([strings[c] for c in ("at", "tie", "doc", "key", "digest")])]
+    new = np.append(True, (strings["digest"][1:] != strings["digest"][:-1]) | (strings["key"][1:] != strings["key"][:-1]))
+    new = new[:len(strings)]
+    first = strings[new]
+    own = first[np.cumsum(new) - 1]
+    # Equal rows of the input start a string at the same place, which counts once.
+    rest = strings[np.any([strings[c] != own[c] for c in ("doc", "tie", "at")], axis=0)]
+    rest = rest[np.lexsort([rest[c] for c in ("at", "tie", "doc")])]
+    apart = np.any([rest[c][1:] != rest[c][:-1] for c in ("doc", "tie")], axis=0) | (np.diff(rest["at"].astype(np.int64)) > 1)
+    begins = np.flatnonzero(np.append(True, apart)[:len(rest)])
+    runs = np.zeros(len(begins), RUNS)
+    for name in ("doc", "tie", "at"):
+        runs[name] = rest[name][begins]
+    runs["n"] = rest["at"][np.append(begins[1:], len(rest))[:len(begins)] - 1] - runs["at"] + 1
+    return first, runs
+
+
+def pack(kind: str, rows: np.ndarray, group: np.ndarray) -> pa.RecordBatch:
+    """``rows`` as one value for each ``group``."""
+    order = np.argsort(group, kind="stable")
+    full, begins = np.unique(group[order], return_index=True)
+    parts = np.split(rows[order], begins[1:]) if len(full) else []
+    return pa.RecordBatch.from_arrays(
+        [pa.array([kind] * len(full), pa.string()), pa.array(full.astype(np.int64)),
+         pa.array([part.tobytes() for part in parts], pa.binary())], names=["kind", "group", "packed"])
+
+
+def file_stretches(docs: DataFrame, length: int, groups: int, common: np.ndarray) -> DataFrame:
+    """The stretches of all texts of ``docs (doc, tie, text)``, packed by group.
+
+    Of stretches whose key is among ``common``, the strings are packed by
+    their digests, and those found to be repeated as runs.
+    """
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = zip(*[batch[c].to_pylist() for c in ("doc", "tie", "text")])
-            found, keys, held = [], [], 0
+            found, keys, strings, held = [], [], [np.zeros(0, STRINGS)], 0
             for i, (doc, tie, text) in enumerate(rows):
-                own, key = stretches((text or "").encode(), length)
+                text = (text or "").encode()
+                own, key = stretches(text, length)
                 own["doc"], own["tie"], own["key"] = doc, tie, key.astype(np.uint32)
+                if len(common):
+                    often = common[np.minimum(np.searchsorted(common, key), len(common) - 1)] == key
+                    if often.any():
+                        strings.append(strings_of(text, own[often], length))
+                        own, key, held = own[~often], key[~often], held + len(strings[-1])
                 found.append(own)
                 keys.append(key)
                 held += len(own)
                 if held > 1 << 18 or i == len(batch) - 1:
                     own, group = np.concatenate(found), (np.concatenate(keys) >> np.uint64(32)) % np.uint64(groups)
-                    order = np.argsort(group, kind="stable")
-                    parts = np.bincount(group.astype(np.int64), minlength=groups)
-                    packed, ends = own[order], np.cumsum(parts)
-                    full = np.flatnonzero(parts)
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(full), pa.array([packed[ends[g] - parts[g]:ends[g]].tobytes() for g in full], pa.binary())],
-                        names=["group", "stretches"])
-                    found, keys, held = [], [], 0
+                    yield pack("stretches", own, group)
+                    if len(strings) > 1:
+                        first, runs = split_strings(np.concatenate(strings))
+                        yield pack("strings", first, first["digest"] % np.uint64(groups))
+                        yield pack("runs", runs, runs["tie"] % groups)
+                    found, keys, strings, held = [], [], [np.zeros(0, STRINGS)], 0
+
+    return docs.select("doc", "tie", "text").mapInArrow(scan, "kind string, group long, packed binary")
+
 
-    return docs.select("doc", "tie", "text").mapInArrow(scan, "group long, stretches binary")
+def match_group(packed: pd.DataFrame) -> pd.DataFrame:
+    """What ``match_stretches`` finds, for a group of any kind."""
+    kind = packed["kind"].iloc[0]
+    if kind == "stretches":
+        return match_stretches(packed)
+    rows = np.concatenate([np.frombuffer(b, STRINGS if kind == "strings" else RUNS) for b in packed["packed"]])
+    runs = split_strings(rows)[1] if kind == "strings" else rows
+    return pd.DataFrame({"doc": runs["doc"], "tie": runs["tie"], "at": runs["at"].astype(np.int64),
+                         "n": runs["n"].astype(np.int64), "key": np.zeros(len(runs), np.int64), "whole": True})
 
 
 def match_stretches(packed: pd.DataFrame) -> pd.DataFrame:
     """Of the stretches of a group, those repeated as a whole, and the first of
     each kind where others share its key."""
-    all_ = np.concatenate([np.frombuffer(b, STRETCHES) for b in packed["stretches"]])
+    all_ = np.concatenate([np.frombuffer(b, STRETCHES) for b in packed["packed"]])
     all_ = all_[np.argsort(all_["key"], kind="stable")]
     new = np.append(True, all_["key"][1:] != all_["key"][:-1])
     single = new & np.append(new[1:], True)
@@ -239,9 +325,9 @@ def repeated_ranges(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     text)`` that lie in a string of ``length`` bytes that occurred before."""
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     groups = max(1, size // GROUP_BYTES)
-    filed = file_stretches(docs, length, groups)
-    matches = stored(filed.groupBy("group").applyInPandas(
-        match_stretches, "doc long, tie long, at long, n long, key long, whole boolean"), "stretches")
+    filed = file_stretches(docs, length, groups, common_keys(docs, length))
+    matches = stored(filed.groupBy("kind", "group").applyInPandas(
+        match_group, "doc long, tie long, at long, n long, key long, whole boolean"), "stretches")
 
     unclear = matches.where("not whole").groupBy("doc", "tie").agg(F.collect_list(F.struct("at", "n", "key")).alias("cuts"))
 

@@ -22,7 +22,9 @@ def without_repeats(texts, length=100):
     return found
 
 
-def test_removal_equals_brute_force(spark, rows):
+@pytest.mark.parametrize("common", [1 << 16, 5, 1])
+def test_removal_equals_brute_force(spark, rows, monkeypatch, common):
+    monkeypatch.setattr(passages, "COMMON", common)
     texts = {r[0]: r[1] for r in rows} | dict(enumerate(ODD, 1000))
     df = spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(4)
     found = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in passages.remove_repeats(df).collect()}
@@ -68,3 +70,19 @@ def test_many_texts_without_doc_id_are_told_apart(spark):
     order = {int(np.uint64(xxhash.xxh64_intdigest(text, 42)).astype(np.int64)): text for text in texts}
     found = [(r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in passages.remove_repeats(df).collect()]
     assert sorted(found) == sorted(without_repeats(order).values())
+
+
+def test_no_group_holds_all_stretches_of_a_common_key(spark, monkeypatch):
+    monkeypatch.setattr(passages, "COMMON", 200)
+    rng = np.random.default_rng(6)
+    letters = lambda n: bytes(rng.integers(97, 123, n).astype(np.uint8)).decode()
+    shared = letters(110)
+    docs = spark.createDataFrame([(i, 0, shared + letters(90)) for i in range(400)], "doc long, tie long, text string")
+    common = passages.common_keys(docs, 100)
+    assert len(common)
+    filed = passages.file_stretches(docs, 100, 16, common).toPandas()
+    strings = filed[filed["kind"] == "strings"].groupby("group")["packed"].apply(lambda parts: sum(map(len, parts)))
+    assert len(strings) == 16 and strings.max() < strings.sum() / 8
+    for packed in filed[filed["kind"] == "stretches"]["packed"]:
+        keys = np.frombuffer(packed, passages.STRETCHES)["key"]
+        assert np.unique(keys, return_counts=True)[1].max() < 200
