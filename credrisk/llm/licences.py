@@ -5,10 +5,14 @@ year and holder of the copyright, or in spellings such as licence and license.
 The canonical form drops those differences; its digest is then looked up among
 the digests of known licences.  A document is looked up as a whole and by each
 of its lines, so that a one-line notice under other text is found too.
+The full texts of common licences lie in ``licence_texts``, in a folder named
+after each licence.
 """
 
 from __future__ import annotations
 
+from importlib import resources
+
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from credrisk.llm.tables import documents
@@ -49,6 +53,29 @@ ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CO
 THIS SOFTWARE."""),
 ]
 
+#: Titles that may stand above the text of a licence that has none of its own.
+TITLES = {
+    "MIT": ["MIT License", "The MIT License", "The MIT License (MIT)"],
+    "BSD-2-Clause": ["BSD 2-Clause License", "The 2-Clause BSD License", 'BSD 2-Clause "Simplified" License'],
+    "BSD-3-Clause": ["BSD 3-Clause License", "The 3-Clause BSD License", 'BSD 3-Clause "New" or "Revised" License'],
+    "ISC": ["ISC License", "The ISC License"],
+}
+#: Ends the terms; advice on how to apply them may follow or be left out.
+LAST_LINE = "END OF TERMS AND CONDITIONS"
+
+
+def full_texts() -> list[tuple[str, str]]:
+    """The licence and text of every file in ``licence_texts``."""
+    folders = sorted(resources.files("credrisk.llm").joinpath("licence_texts").iterdir(), key=lambda f: f.name)
+    return [(folder.name, file.read_text("utf-8")) for folder in folders
+            for file in sorted(folder.iterdir(), key=lambda f: f.name)]
+
+
+def variants(licence: str, text: str) -> list[str]:
+    """``text`` as it is, under each usual title, and without what follows its terms."""
+    terms, end, _ = text.partition(LAST_LINE)
+    return [text, *(f"{title}\n\n{text}" for title in TITLES.get(licence, [])), *([terms, terms + end] if end else [])]
+
 
 def canonical(text: Column) -> Column:
     """Lower-case words and numbers with one space between them, in one
@@ -65,7 +92,10 @@ def digest(text: Column) -> Column:
 
 
 def known_licences(spark: SparkSession) -> DataFrame:
-    rows = F.array(*[F.struct(F.lit(licence).alias("licence"), F.lit(text).alias("text")) for licence, text in NOTICES])
+    """``(licence, text)`` of all notices and full texts."""
+    known = [(licence, text) for licence, whole in [*NOTICES, *full_texts()]
+             for text in (variants(licence, whole) if "\n" in whole else [whole])]
+    rows = F.array(*[F.struct(F.lit(licence).alias("licence"), F.lit(text).alias("text")) for licence, text in known])
     return spark.range(1).select(F.inline(rows))
 
 
