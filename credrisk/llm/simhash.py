@@ -15,7 +15,7 @@ from itertools import combinations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from credrisk.llm.components import components
 from credrisk.llm.tables import documents, stored
@@ -162,11 +162,21 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, max_bits: int = MAX
 
 def one_of_each(docs: DataFrame, shingle: int = SHINGLE, max_bits: int = MAX_BITS) -> DataFrame:
     """``docs`` with one row of every group of near duplicates, that with the
-    smallest ``doc_id``."""
-    first = near_duplicates(docs, shingle, max_bits).where("doc_id = component_id").select("doc_id").distinct()
-    kept = docs.join(first, "doc_id", "left_semi")
-    turn = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.xxhash64("text")))
-    return kept.withColumn("_turn", turn).where("_turn = 1").select(docs.columns)
+    smallest ``doc_id``.
+
+    Rows are told apart by ``doc_id`` and text, so different texts that share
+    a ``doc_id`` or have none are grouped each by its own text; rows without a
+    ``doc_id`` come last within their group.
+    """
+    keyed = docs.withColumn("_row", F.xxhash64(F.col("doc_id").isNull(), "doc_id", "text"))
+    prints = stored(fingerprints(keyed.select(F.col("_row").alias("doc_id"), "text"), shingle), "prints")
+    found = components(links(prints.select("print", F.col("print").alias("first")).distinct(), max_bits))
+    groups = prints.distinct().join(found, F.col("print") == F.col("node"), "left").select(
+        F.col("doc_id").alias("_row"), F.coalesce("component", "print").alias("group"))
+    order = F.struct(F.col("doc_id").isNull(), F.col("doc_id").cast("long"), "_row")
+    first = (keyed.select("doc_id", "_row").join(groups, "_row").groupBy("group").agg(F.min(order).alias("first"))
+             .select("first._row"))
+    return keyed.join(first, "_row", "left_semi").dropDuplicates(["_row"]).select(docs.columns)
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -61,3 +61,14 @@ def test_one_of_each_group_stays(docs, no_docs):
     groups = simhash.near_duplicates(docs).select("component_id").distinct().count()
     assert kept.count() == kept.select("doc_id").distinct().count() == groups
     assert simhash.one_of_each(no_docs).count() == 0
+
+
+def test_texts_without_an_own_doc_id_stay(spark):
+    # Texts are made up for the test.
+    texts = [" ".join(f"{word}{i}" for word in "lorem ipsum dolor sit amet consetetur sadipscing".split()) for i in range(8)]
+    rows = [(None, texts[0]), (None, texts[1]), (None, texts[1]), (7, texts[2]), (7, texts[3]), (7, texts[3]),
+            (9, texts[4]), (8, texts[4]), (None, texts[4]), (7, texts[5]), (3, texts[5])]
+    kept = simhash.one_of_each(spark.createDataFrame(rows, "doc_id long, text string").repartition(3), max_bits=0)
+    assert {(r.doc_id, r.text) for r in kept.collect()} == {
+        (None, texts[0]), (None, texts[1]), (7, texts[2]), (7, texts[3]), (8, texts[4]), (3, texts[5])}
+    assert kept.count() == 6
