@@ -25,10 +25,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from credrisk.llm.tables import documents, stored
+from credrisk.llm.tables import documents, slices, stored
 
 #: Bytes of text whose words are aligned together.
-PART_BYTES = 6_000_000
+PART_BYTES = 4_000_000
 #: Words that a tokenizer gets in one call.
 CALL_WORDS = 10_000
 #: Words whose tokens a worker remembers.
@@ -233,7 +233,7 @@ def align(docs: DataFrame, byte_level: str, pieces: str, groups: bool = False) -
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         by = tokenizers(byte_level, pieces)
-        for batch in batches:
+        for batch in slices(batches, PART_BYTES):
             texts = batch["text"].fill_null("").cast(pa.binary()).to_pylist()
             rows = []
             for doc_id, text, row in zip(batch["doc_id"].to_pylist(), texts, align_texts(texts, by, groups)):

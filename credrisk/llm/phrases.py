@@ -18,7 +18,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
-from credrisk.llm.tables import documents, stored
+from credrisk.llm.tables import documents, slices, stored
 
 #: Least number of occurrences of a phrase.
 LEAST = 10
@@ -29,11 +29,11 @@ UNKNOWN = "und"
 
 #: Bytes of text whose stripes are built together; at most 2 million distinct
 #: words fit, so that three word numbers fit into 63 bits.
-PART_BYTES = 8_000_000
+PART_BYTES = 5_000_000
 #: Bytes of all texts for each group of prefixes that is merged by one call.
-GROUP_BYTES = 12_000_000
+GROUP_BYTES = 8_000_000
 #: Counts that a merging call holds before it adds up equal ones.
-PENDING = 2_000_000
+PENDING = 1_000_000
 
 SPACE, BREAK = ord(" "), ord("\n")
 #: Lower-cases A to Z and tells spaces from the marks that part phrases.
@@ -159,7 +159,7 @@ def phrase_counts(docs: DataFrame, least: int = LEAST) -> DataFrame:
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         schema = pa.schema([("bucket", pa.int64()), ("lang", pa.string()), ("prefixes", pa.string()),
                             ("sizes", pa.list_(pa.int32())), ("nexts", pa.string()), ("counts", pa.list_(pa.int32()))])
-        for batch in batches:
+        for batch in slices(batches, PART_BYTES):
             langs = batch["lang"].fill_null(UNKNOWN)
             for lang in langs.unique():
                 texts = batch["text"].filter(pc.equal(langs, lang)).drop_null().cast(pa.binary())

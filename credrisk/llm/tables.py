@@ -3,7 +3,12 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
+from itertools import pairwise
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
 from credrisk.session import read_table, run_dir
@@ -19,3 +24,13 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = os.path.join(run_dir(df.sparkSession, "llm"), name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def slices(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batches`` in parts of about ``size`` bytes of ``text``, or
+    of one longer text; tasks then need the same memory for rows of any length."""
+    for batch in batches:
+        part = np.cumsum(pc.binary_length(batch["text"]).fill_null(0).to_numpy(zero_copy_only=False)) // size
+        for begin, end in pairwise([0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(batch)]):
+            if end > begin:
+                yield batch.slice(begin, end - begin)
