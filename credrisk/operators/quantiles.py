@@ -1,11 +1,11 @@
 """Quantiles of many columns at once, without one task holding a column.
 
 A quantile lies between the values at two ranks.  All ranks of all columns are
-searched together: a quantile sketch gives two values close around each rank,
-counts tell on which side of them or between them the rank lies, and the
-search goes on there.  Each round leaves about a thousandth of the values; when
-few are left, they are sorted.  Only sketches, counts and those few values
-reach the driver.
+searched together: a quantile sketch gives two values close around each rank, every
+value is placed among these bounds, and counts of the places show between which
+bounds the rank lies.  Each round leaves about a thousandth of
+the values; when few are left, they are sorted.  Only sketches, counts and the
+values found reach the driver.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, functions as F
 
 #: Values that are left to sort for one rank.
-FEW = 1000
+FEW = 20_000
 ACCURACY = 10_000
 
 
@@ -45,21 +45,30 @@ class Search:
         place, margin = self.rank - self.begin, 2 * self.left / accuracy + 1
         return [max(0.0, (place - margin) / self.left), min(1.0, (place + margin + 1) / self.left)]
 
-    def counts(self, a: float, b: float) -> Column:
-        x = F.col(self.name)
-        return F.array(*[F.count_if(self.inside() & side) for side in (
-            x < F.lit(a), x == F.lit(a), (x > F.lit(a)) & (x < F.lit(b)), (x == F.lit(b)) & F.lit(a != b))])
-
-    def narrow(self, a: float, b: float, counts: list[int]) -> None:
-        end = self.begin
-        for count, value, low, high in zip([*counts, self.left - sum(counts)], (None, a, None, b, None),
-                                           (self.low, a, a, b, b), (a, a, b, b, self.high)):
+    def narrow(self, bounds: list[float], counts: list[int]) -> None:
+        """Goes on at the bound, or between the two bounds, where the rank
+        lies; ``counts`` are those of all values before, at and after each."""
+        end = 0
+        for place, count in enumerate(counts):
             if self.rank < end + count:
-                self.value, self.low, self.high, self.begin, self.left = value, low, high, end, count
+                at, between = divmod(place, 2)
+                if between:
+                    self.value = bounds[at]
+                self.low = bounds[at - 1] if at else None
+                self.high = bounds[at] if at < len(bounds) else None
+                self.begin, self.left = end, count
                 return
             end += count
 
 
+def place_among(name: str, bounds: list[float]) -> Column:
+    """Twice the number of rising ``bounds`` below the column's value, and one
+    more if it equals the next; NULL for NULL."""
+    sides = [f"WHEN {name} {sign} CAST('{bound!r}' AS DOUBLE) THEN {2 * i + more}"
+             for i, bound in enumerate(bounds) for more, sign in enumerate("<=")]
+    return F.expr(f"CASE WHEN {name} IS NULL THEN NULL {' '.join(sides)} ELSE {2 * len(bounds)} END")
+
+
 def _quantiles(counts: dict[str, int], qs: list[float], values: dict[tuple[str, int], float]) -> dict[str, list[float | None]]:
     """Linear interpolation between the values at the ranks around (n - 1) q."""
     def at(name: str, q: float) -> float:
@@ -94,24 +103,36 @@ def values_at(values: DataFrame, counts: dict[str, int], ranks: list[tuple[str,
     """The values at ``ranks``, pairs of a column and a rank from 0 among its
     ``counts`` non-null values."""
     searches = [Search(name, rank, counts[name]) for name, rank in ranks]
-    while wide := [s for s in searches if s.value is None and s.left > few]:
-        # Ranks that are still sought among the same values share a sketch.
+
+    def groups(those: list[Search]) -> list[list[Search]]:
+        """Ranks that are still sought among the same values."""
         together: dict[tuple, list[Search]] = {}
-        for s in wide:
+        for s in those:
             together.setdefault((s.name, s.low, s.high), []).append(s)
-        wide = [s for group in together.values() for s in group]
-        sketches = values.agg(*[F.percentile_approx(
-            F.when(group[0].inside(), F.col(group[0].name)), [end for s in group for end in s.ends(accuracy)], accuracy)
-            .alias(str(i)) for i, group in enumerate(together.values())]).first()
-        bounds = [sketch[2 * i:2 * i + 2] for sketch in sketches for i in range(len(sketch) // 2)]
-        found = values.agg(*[s.counts(*ends).alias(str(i)) for i, (s, ends) in enumerate(zip(wide, bounds))]).first()
-        for s, ends, count in zip(wide, bounds, found):
-            s.narrow(*ends, count)
-    if rest := [s for s in searches if s.value is None]:
-        held = values.agg(*[F.sort_array(F.collect_list(F.when(s.inside(), F.col(s.name))))[s.rank - s.begin].alias(str(i))
-                            for i, s in enumerate(rest)]).first()
-        for s, value in zip(rest, held):
-            s.value = value
+        return list(together.values())
+
+    def held(group: list[Search]) -> Column:
+        return F.when(group[0].inside(), F.col(group[0].name))
+
+    while wide := groups([s for s in searches if s.value is None and s.left > few]):
+        sketches = values.agg(*[F.percentile_approx(held(group), [end for s in group for end in s.ends(accuracy)], accuracy)
+                                .alias(str(i)) for i, group in enumerate(wide)]).first()
+        found: dict[str, set[float]] = {}
+        for group, sketch in zip(wide, sketches):
+            found.setdefault(group[0].name, set()).update(sketch)
+        bounds = {name: sorted(own) for name, own in found.items()}
+        reached = F.array(*[place_among(f"`{name}`", own) for name, own in bounds.items()])
+        counted_at = {tuple(r[:2]): r[2] for r in values.select(F.posexplode(reached).alias("column", "place"))
+                      .where("place is not null").groupBy("column", "place").count().collect()}
+        for column, (name, own) in enumerate(bounds.items()):
+            for s in (s for group in wide for s in group if s.name == name):
+                s.narrow(own, [counted_at.get((column, place), 0) for place in range(2 * len(own) + 1)])
+    if rest := groups([s for s in searches if s.value is None]):
+        lists = values.agg(*[F.sort_array(F.collect_list(held(group))).alias(str(i)) for i, group in enumerate(rest)])
+        picked = lists.select(*[F.array(*[F.get(str(i), F.lit(s.rank - s.begin)) for s in group]) for i, group in enumerate(rest)]).first()
+        for group, own in zip(rest, picked):
+            for s, value in zip(group, own):
+                s.value = value
     return {(s.name, s.rank): float(s.value) for s in searches}
 
 
