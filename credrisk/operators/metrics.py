@@ -56,7 +56,8 @@ def _range_of(per_score: DataFrame, score: str, cuts: list[float]) -> DataFrame:
     scores between two cuts."""
     splits = [float("-inf"), *cuts, float("inf")]
     found = Bucketizer(splits=splits, inputCol=score, outputCol="_b", handleInvalid="keep").transform(per_score)
-    is_cut = F.array_contains(F.array(*map(F.lit, cuts)), F.col(score))
+    lowest = F.expr(f"array({', '.join(f'CAST({str(split)!r} AS DOUBLE)' for split in splits[:-1])})")
+    is_cut = F.get(lowest, F.col("_b").cast("int")) == F.col(score)
     return found.withColumn("_b", 2 * F.col("_b") + F.when(is_cut, 0).otherwise(1))
 
 

@@ -8,7 +8,6 @@ trees reach the driver.
 
 from __future__ import annotations
 
-import os
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -20,9 +19,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, functions as F
 from pyspark.util import inheritable_thread_target
 
-from credrisk.operators.forests import Forest
 from credrisk.schemas import FEATURES
-from credrisk.session import checkpointed, run_dir
 
 # MLlib's deepest tree; stands for "unlimited depth".
 UNLIMITED_DEPTH = 30
@@ -98,6 +95,11 @@ def logistic_terms(model: PipelineModel, features: list[str] = FEATURES) -> list
         (f, float(c)) for f, c in zip(features, lr.coefficients.toArray())]
 
 
+def exact_auc(scored: DataFrame, label: str, score: str) -> float:
+    """ROC AUC of rows of both classes, tied scores earning half credit."""
+    return BinaryClassificationEvaluator(rawPredictionCol=score, labelCol=label, numBins=0).evaluate(scored)
+
+
 @dataclass
 class GridPoint:
     n_estimators: int
@@ -112,29 +114,24 @@ def grid_search(train_folds: DataFrame, label: str, folds: int = 3, seed: int =
                 parallelism: int = 4, features: list[str] = FEATURES) -> list[GridPoint]:
     """Mean held-out ROC AUC per grid point over the given ``fold`` column.
 
-    Per fold and minimum split, one forest with the most trees and the
-    greatest depth is grown; it also gives the scores of the smaller ones.
-    The best point has the highest mean AUC, ties going to the earliest point
-    in order of depth (unlimited, 10, 20), then minimum split, then trees.
+    Every point is trained on the rows outside each fold and scored on those
+    inside; ``parallelism`` fits run at a time.  The best point has the highest
+    mean AUC, ties going to the earliest point in order of depth (unlimited,
+    10, 20), then minimum split, then trees.
     """
-    spark = train_folds.sparkSession
-    store = run_dir(spark, "grid_search")
-    sizes = [(t, UNLIMITED_DEPTH if d is None else d) for d in depths for t in trees]
-    deepest = max(depth for _, depth in sizes)
-
-    def tune(task: tuple[int, int]) -> list[float]:
-        fold, min_split = task
-        forest = forest_estimator(label, max(trees), deepest, min_split, seed)
-        path = os.path.join(store, f"fold-{fold}-split-{min_split}")
-        forest.fit(assembler(features).transform(train_folds.where(F.col("fold") != fold))).save(path)
-        scored = checkpointed(Forest.load(spark, path).score(train_folds.where(F.col("fold") == fold), features, label, sizes))
-        return [BinaryClassificationEvaluator(rawPredictionCol=str(i), labelCol="label", numBins=0).evaluate(scored)
-                for i in range(len(sizes))]
-
-    tasks = [(fold, split) for split in min_splits for fold in range(folds)]
+    assembled = assembler(features).transform(train_folds).persist()
+    points = [(t, d, s) for d in depths for s in min_splits for t in trees]
+
+    def held_out_auc(task: tuple[int, tuple[int, int | None, int]]) -> float:
+        fold, (n_estimators, max_depth, min_split) = task
+        forest = forest_estimator(label, n_estimators, max_depth, min_split, seed).fit(assembled.where(F.col("fold") != fold))
+        return exact_auc(forest.transform(assembled.where(F.col("fold") == fold)), label, "probability")
+
+    # The largest forests start first, so that none is left for the end.
+    tasks = sorted(((fold, point) for point in points for fold in range(folds)), key=lambda task: -task[1][0])
     with ThreadPoolExecutor(parallelism) as pool:
-        aucs = dict(zip(tasks, pool.map(inheritable_thread_target(spark)(tune), tasks)))
-    result = [GridPoint(t, d, s, sum(aucs[fold, s][i * len(trees) + j] for fold in range(folds)) / folds)
-              for i, d in enumerate(depths) for s in min_splits for j, t in enumerate(trees)]
+        aucs = dict(zip(tasks, pool.map(inheritable_thread_target(train_folds.sparkSession)(held_out_auc), tasks)))
+    assembled.unpersist()
+    result = [GridPoint(*point, sum(aucs[fold, point] for fold in range(folds)) / folds) for point in points]
     max(result, key=lambda point: point.mean_auc).is_best = True
     return result

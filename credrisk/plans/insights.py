@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from math import ceil, log
+from math import log
 
+from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from credrisk.operators import features as feat
@@ -83,15 +84,21 @@ def stability_index(expected: list[int], actual: list[int], least: float = 0.000
     return sum((a - e) * log(a / e) for e, a in zip(*shares))
 
 
+def tenths(values: DataFrame, held: dict[str, int]) -> dict[str, list[float]]:
+    """Per feature, the rising values that each have another tenth of its
+    ``held`` values at or below them."""
+    ranks = {(c, -(-held[c] * k // 10) - 1) for c in FEATURES if held[c] for k in range(1, 10)}
+    found = values_at(values, held, sorted(ranks))
+    return {c: sorted({value for (name, _), value in found.items() if name == c}) for c in FEATURES}
+
+
 def request_drift(spark: SparkSession, folder: str) -> DataFrame:
     """Whether scoring requests still resemble the customers behind the model."""
     customers = checkpointed(feat.customer_features(transactions(spark, folder)))
     asked = scoring.validate_requests(spark, folder).where("accepted")
     expected, held = counted(customers, {c: value_of(customers, c) for c in FEATURES})
     actual, sent = counted(asked, {c: value_of(asked, c) for c in FEATURES})
-    ranks = {(c, k): ceil(held[c] * k / 10) - 1 for c in FEATURES if held[c] for k in range(1, 10)}
-    found = values_at(expected, held, sorted({(c, rank) for (c, _), rank in ranks.items()}))
-    edges = {c: sorted({found[c, ranks[c, k]] for k in range(1, 10)}) if held[c] else [] for c in FEATURES}
+    edges = tenths(expected, held)
 
     def histogram(values: DataFrame) -> dict[str, list[int]]:
         bins = lambda c: F.array(*[F.count_if((F.col(c) > low) & (F.col(c) <= high)) for low, high in zip(
@@ -103,6 +110,41 @@ def request_drift(spark: SparkSession, folder: str) -> DataFrame:
                                  "feature string, expected_rows bigint, actual_rows bigint, psi double")
 
 
+def calibrated_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The test customers' risk as a probability that matches the observed
+    risk of the training customers with such scores."""
+    split = training.split_rows(training.labelled(spark, folder))
+    train = training.weighted_train(split)
+    model = models.fit_logistic(train, LABEL)
+    seen = models.score(model, train, [LABEL]).select(F.col(LABEL).cast("double").alias("label"), "risk_probability")
+    calibration = IsotonicRegression(featuresCol="risk_probability", labelCol="label").fit(seen)
+    return calibration.setPredictionCol("calibrated_probability").transform(
+        models.score(model, split.where("is_test"), [KEY])).select(KEY, "risk_probability", "calibrated_probability")
+
+
+def weight_of_evidence(spark: SparkSession, folder: str, least: float = 0.0001) -> DataFrame:
+    """How strongly each tenth of every feature speaks for high risk.
+
+    Missing values form bin 0.  A share of 0 counts as ``least``.
+    """
+    rows = training.labelled(spark, folder).withColumn("label", F.col(f"{LABEL}_x")).where("label in (0, 1)")
+    values, held = counted(rows, {c: value_of(rows, c) for c in FEATURES})
+    edges = tenths(values, held)
+    binned = [F.struct(F.lit(c).alias("feature"), value_of(rows, c).alias("value"),
+                       F.when(value_of(rows, c).isNull(), 0).otherwise(1 + sum(
+                           ((value_of(rows, c) > edge).cast("int") for edge in edges[c]), F.lit(0))).alias("bin")) for c in FEATURES]
+    bins = rows.select("label", F.inline(F.array(*binned))).groupBy("feature", "bin").agg(
+        F.min("value").alias("min_value"), F.max("value").alias("max_value"), F.count("*").alias("rows"),
+        F.sum("label").alias("high_risk"))
+    # At most eleven bins of eight features from here on.
+    feature = Window.partitionBy("feature")
+    part = lambda count: F.when(count == 0, least).otherwise(count / F.sum(count).over(feature))
+    bad, good = part(F.col("high_risk")), part(F.col("rows") - F.col("high_risk"))
+    both = (F.sum("high_risk").over(feature) > 0) & (F.sum(F.col("rows") - F.col("high_risk")).over(feature) > 0)
+    return (bins.withColumns({"woe": F.when(both, F.log(bad / good)), "_apart": bad - good})
+            .withColumn("information_value", F.sum(F.col("_apart") * F.col("woe")).over(feature)).drop("_apart"))
+
+
 # ---------------------------------------------------------------------------
 # DuckDB statements of the same results, used as independent checks.
 
@@ -126,3 +168,30 @@ SELECT (count(*) FILTER (WHERE compared))::BIGINT AS compared, (count(*) FILTER
        (count(*) FILTER (WHERE up OR down)) / nullif(count(*) FILTER (WHERE compared), 0)::DOUBLE AS changed_share
 FROM c
 """
+
+WEIGHT_OF_EVIDENCE_SQL = f"""
+WITH v AS (
+  SELECT is_high_risk_x AS label, feature, CASE WHEN NOT isnan(value) THEN value END AS value
+  FROM (SELECT is_high_risk_x, {", ".join(f"coalesce({c}, 'nan'::DOUBLE) AS {c}" for c in FEATURES)} FROM labelled_customers
+        WHERE is_high_risk_x IN (0, 1))
+  UNPIVOT (value FOR feature IN ({", ".join(FEATURES)}))
+), r AS (
+  SELECT feature, value, row_number() OVER (PARTITION BY feature ORDER BY value) AS place, count(*) OVER (PARTITION BY feature) AS n
+  FROM v WHERE value IS NOT NULL
+), e AS (
+  SELECT DISTINCT feature, value AS edge FROM r, range(1, 10) AS t(k) WHERE place = (n * k + 9) // 10
+), b AS (
+  SELECT v.feature, CASE WHEN v.value IS NULL THEN 0 ELSE 1 + (SELECT count(*) FROM e WHERE e.feature = v.feature AND e.edge < v.value) END AS bin,
+         v.value, v.label FROM v
+), g AS (
+  SELECT feature, bin::INTEGER AS bin, min(value) AS min_value, max(value) AS max_value, count(*)::BIGINT AS rows, sum(label)::BIGINT AS high_risk
+  FROM b GROUP BY ALL
+), s AS (
+  SELECT *, CASE WHEN high_risk = 0 THEN 0.0001 ELSE high_risk / sum(high_risk) OVER f END::DOUBLE AS bad,
+         CASE WHEN rows = high_risk THEN 0.0001 ELSE (rows - high_risk) / sum(rows - high_risk) OVER f END::DOUBLE AS good
+  FROM g WINDOW f AS (PARTITION BY feature)
+)
+SELECT feature, bin, min_value, max_value, rows, high_risk, ln(bad / good) AS woe,
+       sum((bad - good) * ln(bad / good)) OVER (PARTITION BY feature) AS information_value
+FROM s
+"""

@@ -50,11 +50,18 @@ LABELLED_CUSTOMERS = T.StructType(
        T.StructField("is_high_risk_y", T.IntegerType())]
 )
 
+LABEL_RUNS = T.StructType([
+    T.StructField("CustomerId", T.LongType()),
+    T.StructField("labelled_at", T.TimestampNTZType()),
+    T.StructField("is_high_risk", T.IntegerType()),
+])
+
 TABLE_SCHEMAS = {
     "transactions": TRANSACTIONS,
     "upload_lines": UPLOAD_LINES,
     "score_requests": SCORE_REQUESTS,
     "labelled_customers": LABELLED_CUSTOMERS,
+    "label_runs": LABEL_RUNS,
 }
 
 KEY = "CustomerId"

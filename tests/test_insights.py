@@ -20,6 +20,16 @@ def test_customers_are_the_sum_of_their_accounts(spark, sf_dir):
 def test_results_equal_their_statements(spark, sf_dir):
     compare(insights.fraud_rate_by_segment(spark, sf_dir), sf_dir, insights.FRAUD_RATE_BY_SEGMENT_SQL)
     compare(insights.label_drift(spark, sf_dir), sf_dir, insights.LABEL_DRIFT_SQL)
+    compare(insights.weight_of_evidence(spark, sf_dir), sf_dir, insights.WEIGHT_OF_EVIDENCE_SQL)
+
+
+def test_calibrated_scores_rise_and_match_the_training_risk(spark, sf_dir):
+    rows = insights.calibrated_scores(spark, sf_dir).orderBy("risk_probability").collect()
+    assert len(rows) == training.stratified_split(spark, sf_dir).where("is_test").count()
+    found = [r.calibrated_probability for r in rows]
+    assert found == sorted(found) and 0 <= found[0] and found[-1] <= 1
+    train = training.split_rows(training.labelled(spark, sf_dir)).where("not is_test").agg(F.avg("is_high_risk")).first()[0]
+    assert sum(found) / len(found) == pytest.approx(train, abs=0.1)
 
 
 def test_label_drift_counts_customers(spark, tmp_path):

@@ -21,8 +21,9 @@ def put(data_root, scale, folder):
 
 def test_results_follow_a_replaced_input(spark, data_root, tmp_path):
     put(data_root, "sf0.001", tmp_path)
+    held = set(spark.sparkContext._jsc.getPersistentRDDs())
     before = {job: job(spark, str(tmp_path)).count() for job in FOLLOWING}
-    assert spark.sparkContext._jsc.getPersistentRDDs().size() == 0
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= held
     put(data_root, "sf0.01", tmp_path)
     for job, count in before.items():
         assert job(spark, str(tmp_path)).count() > 5 * count, job.__name__

@@ -84,3 +84,16 @@ def test_forest_separates_separable_data(spark):
     from credrisk.operators.metrics import roc_auc
     auc = roc_auc(models.score(model, split.where("is_test"), [LABEL]), LABEL, "risk_probability").first()["roc_auc"]
     assert auc > 0.9
+
+
+def test_grid_covers_all_points_and_marks_the_best(spark):
+    rng = np.random.default_rng(0)
+    x = rng.normal(size=(300, 3))
+    y = x[:, 0] + x[:, 1] * x[:, 2] + rng.normal(0, 0.5, 300) > 0
+    rows = spark.createDataFrame([(*map(float, a), int(b), 1.0, i % 3) for i, (a, b) in enumerate(zip(x, y))],
+                                 "a double, b double, c double, y int, weight double, fold int").coalesce(1)
+    points = models.grid_search(rows, "y", trees=[5, 15], depths=[None, 2], min_splits=[2, 5], features=["a", "b", "c"])
+    assert [(p.n_estimators, p.max_depth, p.min_samples_split) for p in points] == [
+        (t, d, s) for d in (None, 2) for s in (2, 5) for t in (5, 15)]
+    assert all(0.6 < p.mean_auc < 1 for p in points)
+    assert [p.mean_auc for p in points if p.is_best] == [max(p.mean_auc for p in points)]
