@@ -17,7 +17,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from credrisk.llm.tables import documents
+from credrisk.llm.tables import documents, without_clash
 
 #: Characters of an n-gram.
 GRAM = 4
@@ -162,7 +162,8 @@ def known_languages(docs: DataFrame, least: float = 0.05) -> DataFrame:
     """``docs`` in a learned language: those without a letter go, and those of
     whose n-grams not even the share ``least`` is known."""
     filters = fit(docs.where(~held_out()))
-    return identify(docs, filters).where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= least)).select(docs.columns)
+    return without_clash(docs, ["lang_pred", "score"], lambda own: identify(own, filters).where(
+        (F.col("lang_pred") != UNKNOWN) & (F.col("score") >= least)))
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:

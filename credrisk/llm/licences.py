@@ -23,7 +23,7 @@ SPELLINGS = {
     "organisation": "organization", "favour": "favor", "merchantibility": "merchantability", "per cent": "percent",
     "noncommercial": "non commercial", "programme": "program", "v": "version", "gnu gpl": "gnu general public license",
 }
-COPYRIGHT_LINE = r"(?im)^[^\p{L}\n]*(?:copyright|\(c\)|©)[^\n]*(?:[0-9]{4}|\(c\)|©)[^\n]*$|^\W*all rights reserved\W*$"
+COPYRIGHT_LINE = r"(?im)^[^\p{L}\n]*(?:copyright|\(c\)|©)[^\n]*(?:[0-9]{4}|\(c\)|©)[^\n]*$|^[^\p{L}\p{N}\n]*all rights reserved[^\p{L}\p{N}\n]*$"
 
 #: Notices by which a text names its licence, and short licences in full.
 NOTICES = [

@@ -2,8 +2,8 @@
 
 Counts of all training words give a smoothed unigram score and the share of
 each rare word.  A recurrent network over the frequent words adds context.  It
-is trained in rounds: every task trains a copy on its documents, and the mean
-of all copies starts the next round.
+reads every training document once, in rounds: every task trains a copy on its
+documents, and the mean of all copies starts the next round.
 """
 
 from __future__ import annotations
@@ -16,17 +16,15 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from credrisk.llm.recurrent import CLASS_WORDS, Network
+from credrisk.llm.recurrent import Network
 from credrisk.llm.tables import documents, stored
 
-#: Words that the network tells apart.
-NETWORK_WORDS = 32 * CLASS_WORDS
+#: The network tells a word apart if it makes up one in so many training words.
+NETWORK_SHARE = 20_000
 #: A word is looked up in the workers if it makes up one in so many training
 #: words, so that table never has more rows than that; others are joined.
 LOOKUP = 1 << 20
-#: Training documents that the network reads in each round: this share, or
-#: enough for this many words where the corpus is small.
-SHARE, LEAST_WORDS = 1 / 40, 1_000_000
+#: Rounds of training, each on an equal share of the training documents.
 ROUNDS = 2
 #: Bytes of text whose words are scored side by side.
 PART_BYTES = 8 << 20
@@ -110,21 +108,20 @@ def score(docs: DataFrame, training: Column) -> DataFrame:
     Scores are base-10 logarithms of the probability of the lower-cased words
     and the end of a text: ``base_score`` by counts with one added, ``score``
     by the network.  Null and empty texts are an end alone.  Repeated rows are
-    scored each.  Without training rows all words are equally unknown.
+    scored each.  Without training rows all words are equally unknown.  The
+    network's weights, and so ``score``, depend a little on how the input is
+    split into tasks.  Of very long texts, memory and time grow with the length.
     """
     spark = docs.sparkSession
     learned = docs.where(training)
     counts = stored(word_counts(learned), "counts")
     total, distinct = (int(x or 0) for x in counts.agg(F.sum("n"), F.count("*")).first())
-    top = [(r["word"], r["n"]) for r in counts.orderBy(F.desc("n"), "word").limit(NETWORK_WORDS).collect()]
+    top = [(r["word"], r["n"]) for r in counts.where(F.col("n") * NETWORK_SHARE >= total).orderBy(F.desc("n"), "word").collect()]
     numbers = {word: i for i, (word, _) in enumerate(top)}
     other = total - sum(n for _, n in top)
-    network = Network.start(np.array([*(n for _, n in top), *[0] * (NETWORK_WORDS - len(top)), other]))
-    share = min(1.0, max(SHARE, LEAST_WORDS / max(total, 1)))
-    draw = F.pmod(F.xxhash64("doc_id", F.lit("rounds")), F.lit(1 << 30)) / float(1 << 30)
+    network = Network.start(np.array([*(n for _, n in top), other]))
     for turn in range(ROUNDS):
-        begin = turn * share if share * ROUNDS <= 1 else 0
-        network = train_network(learned.where((draw >= begin) & (draw < begin + share)), network, numbers)
+        network = train_network(learned.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(ROUNDS)) == turn), network, numbers)
 
     common = F.col("n") * LOOKUP >= total
     table = counts.where(common).toPandas().sort_values("word")

@@ -14,12 +14,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
-from credrisk.llm.tables import documents, stored
+from credrisk.llm.tables import documents, stored, without_clash
 from credrisk.operators.ranking import ranked
 
 WORD = r"[^\x20\x09-\x0D]+"
 WEIGHTS = (1, 2, 3)
 MAX_COPIES = 3
+ADDED = ["size", "source_size", "target", "copies"]
 #: Documents of one source that are put in order by one task.
 BLOCK_ROWS = 5_000
 #: Random offsets that are tried for each source.
@@ -66,8 +67,7 @@ def mix(docs: DataFrame, weights: Sequence[float] = WEIGHTS, max_copies: int = M
     documents.  Columns of these names in ``docs`` are replaced.  An empty
     table gives an empty result.
     """
-    added = ["size", "source_size", "target", "copies"]
-    sized = docs.drop(*added).withColumn(
+    sized = docs.drop(*ADDED).withColumn(
         "size", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long"))
     targets = source_targets(sized.select("source", "size"), weights, max_copies)
 
@@ -110,13 +110,15 @@ def mix(docs: DataFrame, weights: Sequence[float] = WEIGHTS, max_copies: int = M
         F.element_at(F.array(*strides), first).alias("_stride")), "offsets")
     return (placed.join(best, placed["source"].eqNullSafe(best["_source"]))
             .withColumn("copies", copies(F.col("_offset"), F.col("_stride")))
-            .select(*[c for c in docs.columns if c not in added], *added))
+            .select(*[c for c in docs.columns if c not in ADDED], *ADDED))
 
 
 def mixed(docs: DataFrame, **options) -> DataFrame:
     """The mix itself: every row of ``docs`` as often as it is taken."""
-    taken = mix(docs, **options).where("copies > 0")
-    return taken.withColumn("copies", F.explode(F.expr("sequence(1, copies)"))).select(docs.columns)
+    def repeat(own: DataFrame) -> DataFrame:
+        return mix(own, **options).where("copies > 0").withColumn("copies", F.explode(F.expr("sequence(1, copies)")))
+
+    return without_clash(docs, ADDED, repeat)
 
 
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -168,11 +168,23 @@ def difference(lengths: np.ndarray, windows: int) -> np.ndarray:
     return place[leader]
 
 
+def bundles(lengths: np.ndarray, least: int) -> np.ndarray:
+    """Numbers that put pieces shorter than ``least`` together, up to about
+    that length; others get one each."""
+    small = np.flatnonzero(lengths < least)
+    number = np.arange(len(lengths))
+    bundle = np.cumsum(lengths[small]) // least
+    number[small] = small[np.searchsorted(bundle, bundle)]
+    return np.unique(number, return_inverse=True)[1]
+
+
 def fill_windows(lengths: np.ndarray, windows: int, capacity: int) -> tuple[np.ndarray, np.ndarray]:
     """The window of each length, and the room left in each of at least
-    ``windows`` windows."""
+    ``windows`` windows.  Tiny pieces are placed in bundles."""
+    bundle = bundles(lengths, max(1, capacity // 64))
+    together = np.bincount(bundle, lengths).astype(np.int64)
     while True:
-        place = difference(lengths, windows) if len(lengths) else np.zeros(0, np.int64)
+        place = difference(together, windows)[bundle] if len(lengths) else np.zeros(0, np.int64)
         room = capacity - np.bincount(place, lengths, windows).astype(np.int64)
         if room.min() >= 0:
             return place, room

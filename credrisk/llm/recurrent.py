@@ -14,23 +14,29 @@ from dataclasses import dataclass, field
 import numpy as np
 
 HIDDEN = 16
-CLASS_WORDS = 32
 WINDOW = 32
+#: Words of a text that are learned in a row.
+STRETCH = 512
+#: Words of a lane's share of the texts, at least.
+UPDATE_WORDS = 400
 
 
 def sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-x))
 
 
-def log_softmax(x: np.ndarray) -> np.ndarray:
-    x = x - x.max(1, keepdims=True)
-    return x - np.log(np.exp(x).sum(1, keepdims=True))
-
-
-def log_share(x: np.ndarray, place: np.ndarray) -> np.ndarray:
-    """The entry at ``place`` of each row's ``log_softmax``; scores stay small
-    enough for their exponentials, since biases are logarithms of shares."""
-    return x[np.arange(len(x)), place] - np.log(np.exp(x).sum(1))
+def choose(x: np.ndarray, place: np.ndarray, learn: bool) -> tuple[np.ndarray, np.ndarray | None]:
+    """The log probability of ``place`` in each row of scores and, to learn from
+    it, how far all probabilities are off.  Scores stay small enough for their
+    exponentials, since biases are logarithms of shares."""
+    rows, chance = np.arange(len(x)), np.exp(x)
+    total = chance.sum(1)
+    logp = x[rows, place] - np.log(total)
+    if not learn:
+        return logp, None
+    chance /= total[:, None]
+    chance[rows, place] -= 1
+    return logp, chance
 
 
 def lanes(sizes: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -58,7 +64,8 @@ def lanes(sizes: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray, np.nda
 @dataclass
 class Network:
     """Weights; words are numbered by falling frequency, the last number
-    standing for all rarer ones, which form a class of their own."""
+    standing for all rarer ones, which form a class of their own.  The other
+    classes hold about as many words as there are classes."""
 
     words: int
     weights: dict[str, np.ndarray] = field(default_factory=dict)
@@ -67,31 +74,32 @@ class Network:
     def start(cls, counts: np.ndarray) -> Network:
         """Untrained, but with the words' own frequencies ``counts``."""
         words, draw = len(counts) - 1, np.random.default_rng(3)
-        classes = -(-words // CLASS_WORDS)
-        own = np.full(classes * CLASS_WORDS, 1e-9)
-        own[:words] = counts[:-1]
-        own = own.reshape(classes, CLASS_WORDS) / max(1, counts.sum())
+        width = max(1, round(words ** 0.5))
+        classes = -(-words // width)
+        own = np.full(classes * width, 1e-9)
+        own[:words] = np.maximum(counts[:-1], 1e-9)
+        own = own.reshape(classes, width) / max(1, counts.sum())
         small = lambda *shape: draw.normal(0, 0.1, shape).astype(np.float32)
         return cls(words, {
             "input": small(words + 1, 3 * HIDDEN), "state": small(HIDDEN, 3 * HIDDEN),
             "class": small(HIDDEN, classes + 1),
             "class_bias": np.log(np.append(own.sum(1), max(1, counts[-1]) / max(1, counts.sum()))).astype(np.float32)[None],
-            "word": small(classes, HIDDEN, CLASS_WORDS), "word_bias": np.log(own).astype(np.float32)[:, None]})
+            "word": small(classes, HIDDEN, width), "word_bias": np.log(own).astype(np.float32)[:, None]})
 
     def windows(self, words: np.ndarray, sizes: np.ndarray, count: int) -> Iterator[tuple]:
         """Runs all texts and yields, for each window, the places of its words
         in ``words`` and all that is needed to score or to learn from them."""
         w = self.weights
         step, lane, live = lanes(sizes, count)
-        at = np.full((len(live), count), -1)
-        at[step, lane] = np.arange(len(words))
+        at = np.argsort(step * count + lane)  # by step, then lane
+        ends = np.cumsum(live)
         starts = np.zeros(len(words) + 1, bool)
         starts[np.cumsum(sizes) - sizes] = True
         state = np.zeros((count, HIDDEN), np.float32)
         for begin in range(0, len(live), WINDOW):
             steps = []
             for t in range(begin, min(begin + WINDOW, len(live))):
-                places = at[t, :live[t]]
+                places = at[ends[t] - live[t]:ends[t]]
                 state = state[:live[t]] * ~starts[places][:, None]
                 put = w["input"][words[places]]
                 kept = state @ w["state"]
@@ -105,29 +113,25 @@ class Network:
     def likelihoods(self, words: np.ndarray, states: np.ndarray, learn: dict[str, np.ndarray] | None = None) -> tuple:
         """Natural log probability of each word after each state; with
         ``learn``, also the gradients, added there, and that of the states."""
-        w, rows = self.weights, np.arange(len(words))
-        group = words // CLASS_WORDS if self.words % CLASS_WORDS == 0 else np.where(
-            words == self.words, w["word"].shape[0], words // CLASS_WORDS)
-        classes, back = states @ w["class"] + w["class_bias"], None
-        logp = log_share(classes, group)
+        w = self.weights
+        total, _, width = w["word"].shape
+        group = np.where(words == self.words, total, words // width)
+        logp, off = choose(states @ w["class"] + w["class_bias"], group, learn is not None)
+        back = None
         if learn is not None:
-            off = np.exp(log_softmax(classes))
-            off[rows, group] -= 1
             learn["class"] += states.T @ off
             learn["class_bias"] += off.sum(0, keepdims=True)
             back = off @ w["class"].T
         order = np.argsort(group, kind="stable")
-        edges = np.searchsorted(group[order], np.arange(w["word"].shape[0] + 1))
+        edges = np.searchsorted(group[order], np.arange(total + 1))
         for g, (a, b) in enumerate(zip(edges[:-1], edges[1:])):
             own = order[a:b]
             if len(own):
-                inside = states[own] @ w["word"][g] + w["word_bias"][g]
-                place = words[own] - g * CLASS_WORDS
-                logp[own] += log_share(inside, place)
+                known = states[own]
+                more, off = choose(known @ w["word"][g] + w["word_bias"][g], words[own] - g * width, learn is not None)
+                logp[own] += more
                 if learn is not None:
-                    off = np.exp(log_softmax(inside))
-                    off[np.arange(len(own)), place] -= 1
-                    learn["word"][g] += states[own].T @ off
+                    learn["word"][g] += known.T @ off
                     learn["word_bias"][g] += off.sum(0, keepdims=True)
                     back[own] += off @ w["word"][g].T
         return logp, back
@@ -140,9 +144,17 @@ class Network:
             logp[places] = self.likelihoods(words[places], np.concatenate([s[1] for s in steps]))[0]
         return logp
 
-    def train(self, words: np.ndarray, sizes: np.ndarray, count: int = 64, rate: float = 0.01) -> None:
-        """One pass of Adam over the texts; gradients end at a window's start."""
+    def train(self, words: np.ndarray, sizes: np.ndarray, count: int = 512, rate: float = 0.01) -> None:
+        """One pass of Adam over the texts; gradients end at a window's start.
+        Few words are learned in fewer than ``count`` lanes, for more steps.
+        Long texts are learned in stretches side by side, each from a fresh state."""
         w = self.weights
+        whole = sizes // STRETCH
+        last = sizes - whole * STRETCH
+        stretches = np.full(int((whole + 1).sum()), STRETCH)
+        stretches[np.cumsum(whole + 1) - 1] = last
+        sizes = stretches[stretches > 0]
+        count = max(1, min(count, len(words) // UPDATE_WORDS))
         mean, square = ({k: np.zeros_like(v) for k, v in w.items()} for _ in range(2))
         for turn, steps in enumerate(self.windows(words, sizes, count), 1):
             places = np.concatenate([s[0] for s in steps])
@@ -150,15 +162,19 @@ class Network:
             back = self.likelihoods(words[places], np.concatenate([s[1] for s in steps]), grads)[1]
             ends = np.cumsum([len(s[0]) for s in steps])
             behind = np.zeros((len(steps[-1][0]), HIDDEN), np.float32)  # gradient of the state after each step
+            to_input = np.empty((len(places), 3 * HIDDEN), np.float32)
             for (at, state, kept, gates, new), end in zip(reversed(steps), ends[::-1]):
                 behind = np.pad(behind, ((0, len(at) - len(behind)), (0, 0)))
                 keep, reset = gates[:, :HIDDEN], gates[:, HIDDEN:]
                 to_new = behind * (1 - keep) * (1 - new * new)
                 to_gates = np.hstack((behind * (state - new), to_new * kept[:, 2 * HIDDEN:])) * gates * (1 - gates)
                 to_kept = np.hstack((to_gates, to_new * reset))
-                np.add.at(grads["input"], words[at], np.hstack((to_gates, to_new)))
+                to_input[end - len(at):end] = np.hstack((to_gates, to_new))
                 grads["state"] += state.T @ to_kept
                 behind = (behind * keep + to_kept @ w["state"].T + back[end - len(at):end]) * (state != 0).any(1, keepdims=True)
+            order = np.argsort(words[places], kind="stable")
+            read, first = np.unique(words[places][order], return_index=True)
+            grads["input"][read] = np.add.reduceat(to_input[order], first)
             for k, g in grads.items():
                 g /= len(places)
                 mean[k] += 0.1 * (g - mean[k])

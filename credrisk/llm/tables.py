@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from credrisk.session import read_table, run_dir
 
@@ -26,6 +26,14 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def without_clash(docs: DataFrame, added: list[str], change: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``change(docs)`` with the columns of ``docs`` alone; those that are named
+    as one that ``change`` adds keep their values."""
+    own = {name: f"_own_{name}" for name in added if name in docs.columns}
+    back = [F.col(own.get(name, name)).alias(name) for name in docs.columns]
+    return change(docs.withColumnsRenamed(own)).select(back)
+
+
 def slices(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
     """The rows of ``batches`` in parts of about ``size`` bytes of ``text``, or
     of one longer text; tasks then need the same memory for rows of any length."""

@@ -36,6 +36,25 @@ def test_the_network_learns_to_predict():
     assert network.score(words, sizes).mean() > before / 2
 
 
+def test_scores_equal_a_plain_pass_word_by_word():
+    network = recurrent.Network.start(np.append(np.arange(30, 0, -1), 10))
+    w = network.weights = {k: v * 3 if k in ("input", "state") else v for k, v in network.weights.items()}
+    words, width = np.random.default_rng(4).integers(0, 31, 70), w["word"].shape[2]
+    state, expected, size = np.zeros(recurrent.HIDDEN), [], recurrent.HIDDEN
+    for word in words:
+        scores = state @ w["class"] + w["class_bias"][0]
+        group = word // width if word < 30 else len(w["word"])
+        logp = scores[group] - np.log(np.exp(scores).sum())
+        if word < 30:
+            inside = state @ w["word"][group] + w["word_bias"][group][0]
+            logp += inside[word % width] - np.log(np.exp(inside).sum())
+        expected.append(logp)
+        put, kept = w["input"][word], state @ w["state"]
+        keep, reset = np.split(1 / (1 + np.exp(-(put + kept)[:2 * size])), 2)
+        state = keep * state + (1 - keep) * np.tanh(put[2 * size:] + reset * kept[2 * size:])
+    assert network.score(words, np.array([70])) == pytest.approx(np.array(expected), abs=1e-4)
+
+
 def test_state_is_carried_over_windows_and_not_over_texts():
     network = recurrent.Network.start(np.append(np.full(64, 10), 10))
     network.weights = {k: v * 5 if k != "word_bias" else v for k, v in network.weights.items()}

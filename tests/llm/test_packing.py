@@ -50,3 +50,9 @@ def test_empty_table_and_repeated_rows(docs, no_docs):
     twice = docs.where("doc_id = 204").union(docs.where("doc_id = 204"))
     packed = packing.pack(twice, packing.tokenizer_path()).collect()
     assert len(packed) == 2 and len({(r.sequence_id, r.offset) for r in packed}) == 2
+
+
+def test_many_tiny_pieces_fill_their_windows():
+    lengths = np.array([1] * 5000 + [4000, 90, 3] + [40] * 30)
+    place, room = packing.fill_windows(lengths, -(-int(lengths.sum()) // 4096), 4096)
+    assert (4096 - np.bincount(place, lengths, len(room)) == room).all() and room.min() >= 0 and len(room) == 3
