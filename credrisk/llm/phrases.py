@@ -27,6 +27,9 @@ SUBSUMED = 50
 TOP = 2000
 UNKNOWN = "und"
 
+#: Parts of a language whose phrases are ranked apart at first.
+RANK_PARTS = 64
+
 #: Bytes of text whose stripes are built together; at most 2 million distinct
 #: words fit, so that three word numbers fit into 63 bits.
 PART_BYTES = 5_000_000
@@ -206,9 +209,13 @@ def collocations(docs: DataFrame, least: int = LEAST, subsumed: int = SUBSUMED,
     score = F.call_function("div", a * a * F.lit(1_000_000).cast("decimal(7,0)"), l * r)
     lowest = cuts.join(count("head", "l"), ["lang", "head"]).join(count("tail", "r"), ["lang", "tail"]).groupBy(
         "lang", "phrase", "a").agg(F.min(F.struct(score.alias("score"), "k", "l", "r")).alias("cut"))
-    best = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    return (lowest.select("lang", "phrase", "a", "cut.l", "cut.r", "cut.score").withColumn("rank", F.row_number().over(best))
-            .where(F.col("rank") <= top).join(totals, "lang")
+    # The best of each part of a language first, so that no task ranks all of it.
+    ranked = lowest.select("lang", "phrase", "a", "cut.l", "cut.r", "cut.score", F.pmod(
+        F.xxhash64("phrase"), F.lit(RANK_PARTS)).alias("part"))
+    for keys in (["lang", "part"], ["lang"]):
+        best = Window.partitionBy(*keys).orderBy(F.desc("score"), F.desc("a"), "phrase")
+        ranked = ranked.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= top)
+    return (ranked.join(totals, "lang")
             .select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score"))
 
 
