@@ -4,15 +4,15 @@ Every source gets a share of all words in proportion to its weight, but never
 more than ``max_copies`` times its own size.  The documents of a source then
 expect the same number of copies; running sums of that expectation, shifted
 by one random offset per source, emit a document once per whole number they
-cross.  Of several random offsets a source uses the one that takes the number
-of words nearest its target.
+cross.  Documents of like size stand together, so whichever offset is drawn,
+the words taken differ from the target by little more than one document.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from credrisk.llm.tables import documents, stored, without_clash
 from credrisk.operators.ranking import ranked
@@ -23,11 +23,6 @@ MAX_COPIES = 3
 ADDED = ["size", "source_size", "target", "copies"]
 #: Documents of one source that are put in order by one task.
 BLOCK_ROWS = 5_000
-#: Random offsets that are tried for each source.
-TRIES = 64
-#: Primes: steps that lead through a source's documents in different orders.
-STRIDES = (1000003, 1000033, 1000037, 1000039, 1000081, 1000099, 1000117, 1000121,
-           1000133, 1000151, 1000159, 1000171, 1000183, 1000187, 1000193, 1000199)
 
 
 def source_targets(sizes: DataFrame, weights: Sequence[float] = WEIGHTS,
@@ -79,37 +74,23 @@ def mix(docs: DataFrame, weights: Sequence[float] = WEIGHTS, max_copies: int = M
     counts = (joined(docs.select("doc_id", "source")).select("source", block)
               .groupBy("source", "_block").agg(F.count("*").alias("_rows")))
     before = Window.partitionBy("source").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    starts = stored(counts.select("source", "_block", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_start")),
-                    "blocks")
+    starts = stored(counts.select(F.col("source").alias("_source"), F.col("_block").alias("_of"),
+                                  F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_start")), "blocks")
 
-    inside = Window.partitionBy("source", "_block").orderBy(F.xxhash64("doc_id", F.lit(seed)), "doc_id", "_tie")
+    # Sizes rise in one block and fall in the next: a block then takes too much
+    # at one end by about what its neighbour takes too little there.
+    turned = F.when(F.col("_block") % 2 == 0, F.col("size")).otherwise(-F.col("size"))
+    inside = Window.partitionBy("source", "_block").orderBy(turned, F.xxhash64("doc_id", F.lit(seed)), "doc_id", "_tie")
     placed = (joined(sized.withColumn("_tie", F.xxhash64("text"))).select("*", block)
               .withColumn("_place", F.row_number().over(inside)))
-    starts = starts.toDF("_source", "_of", "_start")
     placed = placed.join(starts, placed["source"].eqNullSafe(starts["_source"]) & (placed["_block"] == starts["_of"]))
 
-    # Each source tries several random offsets, each over another order of its
-    # documents, and uses that which takes the words nearest its target.
-    # Offsets have 20 binary places: sums with whole numbers stay exact.
+    # The offset has 20 binary places: its sums with whole numbers are exact.
+    offset = F.pmod(F.xxhash64("source", F.lit(seed)), F.lit(1 << 20)) / float(1 << 20)
     each = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
-    place, rows = F.col("_start") + F.col("_place") - 1, F.col("source_rows")
-
-    def copies(offset: Column, stride: Column) -> Column:
-        turned = place * F.when(rows % stride == 0, 1).otherwise(stride) % rows
-        crossed = F.floor(offset + each * (turned + 1)) - F.floor(offset + each * turned)
-        return F.least(crossed, F.lit(max_copies)).cast("long")
-
-    offsets = [F.pmod(F.xxhash64("source", F.lit(seed), F.lit(i)), F.lit(1 << 20)) / float(1 << 20)
-               for i in range(TRIES)]
-    strides = [F.lit(STRIDES[i % len(STRIDES)]) for i in range(TRIES)]
-    misses = F.array(*[F.abs(F.sum(copies(*tried) * F.col("size")) - F.first("target"))
-                       for tried in zip(offsets, strides)])
-    first = F.array_position("misses", F.array_min("misses")).cast("int")
-    best = stored(placed.groupBy("source").agg(misses.alias("misses")).select(
-        F.col("source").alias("_source"), F.element_at(F.array(*offsets), first).alias("_offset"),
-        F.element_at(F.array(*strides), first).alias("_stride")), "offsets")
-    return (placed.join(best, placed["source"].eqNullSafe(best["_source"]))
-            .withColumn("copies", copies(F.col("_offset"), F.col("_stride")))
+    place = F.col("_start") + F.col("_place")
+    crossed = F.floor(offset + each * place) - F.floor(offset + each * (place - 1))
+    return (placed.withColumn("copies", F.least(crossed, F.lit(max_copies)).cast("long"))
             .select(*[c for c in docs.columns if c not in ADDED], *ADDED))
 
 

@@ -1,3 +1,4 @@
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -29,8 +30,22 @@ def test_words_taken_come_near_the_targets(docs, rows):
         own = found[found["source"].isna() if source is None else found["source"] == source]
         assert own["source_size"].eq(size).all()
         assert own["target"].to_list() == pytest.approx([target[source]] * len(own))
-        if source is not None:
-            assert (own["copies"] * own["size"]).sum() == pytest.approx(target[source], rel=0.05)
+        assert abs((own["copies"] * own["size"]).sum() - target[source]) <= own["size"].max()
+
+
+@pytest.mark.parametrize("block", [7, 5_000])
+def test_documents_expect_equal_copies(spark, monkeypatch, block):
+    monkeypatch.setattr(mixing, "BLOCK_ROWS", block)
+    sizes = {"a": [i % 40 + 1 for i in range(400)], "b": [i % 90 for i in range(300)], None: [3] * 50}
+    rows = [(i, "w " * size, source) for source, own in sizes.items() for i, size in enumerate(own)]
+    rows += [(1000, "w w", "a")] * 5
+    found = mixing.mix(spark.createDataFrame(rows, "doc_id long, text string, source string")).toPandas()
+    assert len(found) == len(rows)
+    for _, own in found.groupby("source", dropna=False):
+        each = own["target"].iloc[0] / own["source_size"].iloc[0]
+        assert own["copies"].between(np.floor(each), np.ceil(each)).all()
+        assert abs(own["copies"].sum() - each * len(own)) <= 1
+        assert abs((own["copies"] * own["size"]).sum() - own["target"].iloc[0]) <= 2 * own["size"].max()
 
 
 def test_reruns_agree_and_repeats_become_rows(docs):
