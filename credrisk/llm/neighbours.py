@@ -73,8 +73,8 @@ class Router:
     visits: int
 
     def rank(self, vectors: np.ndarray) -> np.ndarray:
-        """The partitions that each query visits, most probable first."""
-        return np.argsort(-self._scores(vectors)[1], axis=1, kind="stable")[:, :self.visits]
+        """All partitions for each query, most probable first."""
+        return np.argsort(-self._scores(vectors)[1], axis=1, kind="stable")
 
     def _scores(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         into, into_bias, out, out_bias = self.weights
@@ -112,10 +112,10 @@ class Router:
         # Visits until enough of the sample's own neighbours are found.
         order = self.rank(vectors)
         home, asked = order[:, 0], np.arange(0, len(vectors), ceil(len(vectors) / 2048))
-        true = nearest(vectors[asked], vectors, count)
-        turns = np.argsort(order[asked], axis=1)[np.arange(len(asked))[:, None], home[true]]
-        found = np.cumsum(np.bincount(turns.ravel(), minlength=1 << depth)) / max(1, turns.size)
-        self.visits = int(np.searchsorted(found, recall)) + 1
+        true = nearest(vectors[asked], vectors, count + 1)
+        turns = np.argsort(order[asked], axis=1)[np.arange(len(asked))[:, None], home[true]][true != asked[:, None]]
+        found = np.cumsum(np.bincount(turns, minlength=1 << depth)) / max(1, turns.size)
+        self.visits = min(1 << depth, int(np.searchsorted(found, recall)) + 1)
         return self
 
 
@@ -142,7 +142,8 @@ def search(vectors: DataFrame, queries: Column, count: int = 20, recall: float =
     draw = F.pmod(F.xxhash64("vec_id", F.lit("sample")), F.lit(1 << 30)) / float(1 << 30)
     sample = good.where(draw < SAMPLE / sizes["count"]).orderBy("vec_id").select("vector").toPandas()["vector"]
     sample = np.stack(sample) if len(sample) else np.zeros((1, sizes["size"]))
-    router = vectors.sparkSession.sparkContext.broadcast(Router.learn(sample, recall, count))
+    learned = Router.learn(sample, recall, count)
+    router = vectors.sparkSession.sparkContext.broadcast(learned)
 
     def file(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -154,13 +155,18 @@ def search(vectors: DataFrame, queries: Column, count: int = 20, recall: float =
     # Partitions are cut into blocks of vectors and of queries; every two meet.
     home = F.get("parts", F.lit(0))
     held = {r[0]: r[1] for r in filed.groupBy(home).count().collect()}
-    asked = {r[0]: r[1] for r in filed.where("asks").select(F.explode("parts").alias("part")).groupBy("part").count().collect()}
+    # A query goes on to further partitions while those before hold too few vectors.
+    rows_in = F.array(*[F.lit(held.get(i, 0)) for i in range(1 + max(held))])
+    held_before = lambda i: F.aggregate(F.slice("parts", 1, i), F.lit(0).cast("long"),
+                                        lambda total, part: total + F.coalesce(F.get(rows_in, part), F.lit(0)))
+    visited = F.explode(F.filter("parts", lambda part, i: (i < learned.visits) | (held_before(i) <= count))).alias("part")
+    asked = {r[0]: r[1] for r in filed.where("asks").select(visited).groupBy("part").count().collect()}
     blocks = lambda counts: F.get(F.array(*[F.lit(ceil(counts.get(i, 1) / BLOCK)) for i in range(1 + max(held | asked))]), F.col("part"))
     own = lambda counts: F.pmod(F.xxhash64("vec_id"), blocks(counts)).cast("int")
     every = lambda counts: F.explode(F.sequence(F.lit(0), blocks(counts) - 1))
     there = filed.select("vec_id", "vector", home.alias("part")).select("*", own(held).alias("block")).select(
         "*", every(asked).alias("turn"))
-    here = filed.where("asks").select("vec_id", "vector", F.explode("parts").alias("part")).select(
+    here = filed.where("asks").select("vec_id", "vector", visited).select(
         "*", own(asked).alias("turn")).select("*", every(held).alias("block"))
 
     def compare(asking: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:

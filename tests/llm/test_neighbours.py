@@ -26,6 +26,12 @@ def test_recall_and_exact_scores(spark, vectors, monkeypatch):
     assert len(hits) == 150 and np.mean(hits) >= 0.9
 
 
+def test_queries_go_on_until_they_have_enough(spark, vectors):
+    df = spark.createDataFrame(list(vectors.items()), "vec_id long, embedding array<double>")
+    found = neighbours.search(df, F.col("vec_id") % 100 == 0, count=700, recall=0.01)
+    assert {r["count"] for r in found.groupBy("query_id").count().collect()} == {700}
+
+
 def test_unusable_vectors_take_no_part(spark):
     nan, inf = float("nan"), float("inf")
     rows = [(0, [1.0, 0.0]), (1, [1.0, 0.0]), (2, [0.5, 9.0]), (3, None), (4, [0.0, 0.0]), (5, [nan, 1.0]),
