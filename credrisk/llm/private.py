@@ -33,6 +33,9 @@ BASE = ("email", "ip", "card", "phone")
 #: The text that a pattern's matches must hold; spares a search in most texts.
 SIGNS = {"email": "@", "ip": ".", "phone": "+"}
 
+#: Matches that are gathered in one array before it joins the others.
+RUN = 256
+
 SECRET_WORDS = ("token", "secret", "password", "passwd", "pwd", "key", "apikey", "auth", "bearer", "credential")
 PUBLIC_WORDS = ("version", "isbn", "issn", "doi", "commit", "revision", "checksum", "figure", "page")
 
@@ -73,8 +76,15 @@ def spans(text: Column, kind: str, check: Callable[[Column], Column]) -> Column:
         return F.struct(end.alias("at"), F.when(kept, F.concat(done["found"], F.array(name)))
                         .otherwise(done["found"]).alias("found"))
 
-    begin = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("found"))
-    return F.aggregate(pieces(text, kind), begin, step, lambda done: done["found"])
+    # Adding to an array copies it, so matches are gathered in short runs, each
+    # of which starts where the one before it ended.
+    begin = lambda at: F.struct(at.alias("at"), F.array().cast("array<string>").alias("found"))
+    runs = lambda all_: F.transform(F.sequence(F.lit(0), F.floor((F.size(all_) - 1) / RUN).cast("int")),
+                                    lambda i: F.slice(all_, i * RUN + 1, RUN))
+    gather = lambda all_: F.aggregate(runs(all_), F.array(begin(F.lit(0))), lambda done, run: F.concat(
+        done, F.array(F.aggregate(run, begin(F.element_at(done, -1)["at"]), step))))
+    # The array of one element gives the pieces a name, so that they are found once.
+    return F.flatten(F.transform(F.get(F.transform(F.array(pieces(text, kind)), gather), F.lit(0)), lambda done: done["found"]))
 
 
 def masked(text: Column, kind: str, check: Callable[[Column], Column]) -> Column:

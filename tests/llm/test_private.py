@@ -50,6 +50,15 @@ def test_base_spans_equal_plain_patterns(letters):
                                       if valid(kind, m[0])], text
 
 
+def test_texts_with_very_many_matches(spark):
+    text = "".join(f"u{i}@x.example, 10.0.{i % 300}.1 é " for i in range(100_000))
+    df = spark.createDataFrame([(1, text), (1, text)], "doc_id long, text string")
+    expected = {kind: [f"{kind}:{m.start()}:{m.end()}" for m in re.finditer(PATTERNS[kind], text) if valid(kind, m[0])]
+                for kind in ("email", "ip")}
+    for found in private.private_spans(df).collect():
+        assert {kind: found[kind] for kind in expected} == expected
+
+
 def test_secrets_are_learned_and_masked(letters):
     shown = {r.doc_id: r.text for r in private.mask(letters).collect()}
     assert shown[5] == 'é€😀 token = "[SECRET]" [IP]'
