@@ -34,6 +34,8 @@ STRETCH = 100
 #: Text bytes whose stretches meet in one group, and bytes in one suffix array.
 GROUP_BYTES = 16 << 20
 SHARD_BYTES = 2 << 20
+#: Text bytes whose stretches are found in one piece.
+PIECE_BYTES = 1 << 20
 #: Stretches of one key, about, from which its strings are filed one by one.
 COMMON = 1 << 16
 
@@ -92,6 +94,15 @@ def stretches(text: bytes, length: int) -> tuple[np.ndarray, np.ndarray]:
     return found, key[at]
 
 
+def text_stretches(text: bytes, length: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The ``stretches`` of a text, piece by piece, so that long texts need no
+    more memory than short ones.  Each string starts in exactly one piece."""
+    for begin in range(0, max(1, len(text) - length + 1), PIECE_BYTES):
+        found, key = stretches(text[begin:begin + PIECE_BYTES + length - 1], length)
+        found["at"] += begin
+        yield found, key
+
+
 def suffix_array(data: np.ndarray, room: np.ndarray) -> np.ndarray:
     """Suffixes of all strings in ``data`` in order; equal ones by position.
 
@@ -188,8 +199,9 @@ def common_keys(docs: DataFrame, length: int) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for text in batch["text"].to_pylist():
-                key, n = np.unique(stretches((text or "").encode(), length)[1], return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), pa.array(n)], names=["key", "n"])
+                for _, key in text_stretches(text.encode(), length):
+                    key, n = np.unique(key, return_counts=True)
+                    yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), pa.array(n)], names=["key", "n"])
 
     some = docs.where(F.pmod(F.xxhash64("doc", "tie"), F.lit(step)) == 0)
     counts = some.select("text").mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
@@ -245,30 +257,34 @@ def file_stretches(docs: DataFrame, length: int, groups: int, common: np.ndarray
     their digests, and those found to be repeated as runs.
     """
 
+    def gathered(found: list, keys: list, strings: list) -> Iterator[pa.RecordBatch]:
+        own, group = np.concatenate(found), (np.concatenate(keys) >> np.uint64(32)) % np.uint64(groups)
+        yield pack("stretches", own, group)
+        if strings:
+            first, runs = split_strings(np.concatenate(strings))
+            yield pack("strings", first, first["digest"] % np.uint64(groups))
+            yield pack("runs", runs, runs["tie"] % groups)
+
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = zip(*[batch[c].to_pylist() for c in ("doc", "tie", "text")])
-            found, keys, strings, held = [], [], [np.zeros(0, STRINGS)], 0
-            for i, (doc, tie, text) in enumerate(rows):
-                text = (text or "").encode()
-                own, key = stretches(text, length)
-                own["doc"], own["tie"], own["key"] = doc, tie, key.astype(np.uint32)
-                if len(common):
-                    often = common[np.minimum(np.searchsorted(common, key), len(common) - 1)] == key
-                    if often.any():
-                        strings.append(strings_of(text, own[often], length))
-                        own, key, held = own[~often], key[~often], held + len(strings[-1])
-                found.append(own)
-                keys.append(key)
-                held += len(own)
-                if held > 1 << 18 or i == len(batch) - 1:
-                    own, group = np.concatenate(found), (np.concatenate(keys) >> np.uint64(32)) % np.uint64(groups)
-                    yield pack("stretches", own, group)
-                    if len(strings) > 1:
-                        first, runs = split_strings(np.concatenate(strings))
-                        yield pack("strings", first, first["digest"] % np.uint64(groups))
-                        yield pack("runs", runs, runs["tie"] % groups)
-                    found, keys, strings, held = [], [], [np.zeros(0, STRINGS)], 0
+            found, keys, strings, held = [], [], [], 0
+            for doc, tie, text in zip(*[batch[c].to_pylist() for c in ("doc", "tie", "text")]):
+                text = text.encode()
+                for own, key in text_stretches(text, length):
+                    own["doc"], own["tie"], own["key"] = doc, tie, key.astype(np.uint32)
+                    if len(common):
+                        often = common[np.minimum(np.searchsorted(common, key), len(common) - 1)] == key
+                        if often.any():
+                            strings.append(strings_of(text, own[often], length))
+                            own, key, held = own[~often], key[~often], held + len(strings[-1])
+                    found.append(own)
+                    keys.append(key)
+                    held += len(own)
+                    if held > 1 << 18:
+                        yield from gathered(found, keys, strings)
+                        found, keys, strings, held = [], [], [], 0
+            if found:
+                yield from gathered(found, keys, strings)
 
     return docs.select("doc", "tie", "text").mapInArrow(scan, "kind string, group long, packed binary")
 
@@ -331,15 +347,22 @@ def repeated_ranges(docs: DataFrame, length: int = LENGTH) -> DataFrame:
 
     unclear = matches.where("not whole").groupBy("doc", "tie").agg(F.collect_list(F.struct("at", "n", "key")).alias("cuts"))
 
+    names = ["key", "doc", "tie", "at", "bytes"]
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        types = [pa.int64()] * 4 + [pa.binary()]
         for batch in batches:
             rows = []
-            for doc, tie, text, cuts in zip(*[batch[c].to_pylist() for c in ("doc", "tie", "text", "cuts")]):
-                text = text.encode()
-                rows += [(c["key"], doc, tie, c["at"], text[c["at"]:c["at"] + c["n"] + length - 1]) for c in cuts]
-            types = [pa.int64()] * 4 + [pa.binary()]
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)],
-                                             names=["key", "doc", "tie", "at", "bytes"])
+            for doc, tie, text, cuts in zip(*[batch[c] for c in ("doc", "tie", "text", "cuts")]):
+                doc, tie, text, cuts = doc.as_py(), tie.as_py(), text.as_py().encode(), cuts.values
+                places = zip(*[cuts.field(c).to_pylist() for c in ("key", "at", "n")])
+                for key, at, n in places:
+                    rows.append((key, doc, tie, at, text[at:at + n + length - 1]))
+                    if len(rows) == 1 << 16:
+                        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names=names)
+                        rows = []
+            if rows:
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names=names)
 
     texts = docs.join(unclear, ["doc", "tie"]).mapInArrow(cut, "key long, doc long, tie long, at long, bytes binary")
     some = F.pmod(F.xxhash64("key"), F.lit(groups)).alias("group")

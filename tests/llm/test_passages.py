@@ -86,3 +86,23 @@ def test_no_group_holds_all_stretches_of_a_common_key(spark, monkeypatch):
     for packed in filed[filed["kind"] == "stretches"]["packed"]:
         keys = np.frombuffer(packed, passages.STRETCHES)["key"]
         assert np.unique(keys, return_counts=True)[1].max() < 200
+
+
+def test_long_texts_are_read_in_pieces(spark):
+    rng = np.random.default_rng(8)
+    text = bytes(rng.integers(97, 123, passages.PIECE_BYTES + 5000).astype(np.uint8)).decode()
+    edge = passages.PIECE_BYTES
+    again = text[edge - 300:edge + 300]
+    df = spark.createDataFrame([(1, text + "." + again + "."), (2, "?" + again)], "doc_id long, text string")
+    found = {r.doc_id: (r.n_removed, r.n_spans, bytes(r.kept).decode()) for r in passages.remove_repeats(df).collect()}
+    assert found == {1: (600, 1, text + ".."), 2: (600, 1, "?")}
+
+
+@pytest.mark.parametrize("size", [1, 70, 1000])
+def test_every_string_starts_in_one_piece(monkeypatch, size):
+    monkeypatch.setattr(passages, "PIECE_BYTES", size)
+    text = bytes(np.random.default_rng(9).integers(97, 99, 700).astype(np.uint8))
+    starts = [at for found, _ in passages.text_stretches(text, 100) for own in found
+              for at in range(own["at"], own["at"] + own["n"])]
+    assert starts == list(range(601))
+    assert [len(found) for found, _ in passages.text_stretches(b"short", 100)] == [0]
