@@ -5,14 +5,15 @@ more than ``max_copies`` times its own size.  The documents of a source then
 expect the same number of copies; running sums of that expectation, shifted
 by one random offset per source, emit a document once per whole number they
 cross.  Documents of like size stand together, so whichever offset is drawn,
-the words taken differ from the target by little more than one document.
+about the same number of words is taken.  What a few very long documents take
+above or below their share, all others of the source make up for.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from credrisk.llm.tables import documents, stored, without_clash
 from credrisk.operators.ranking import ranked
@@ -23,6 +24,9 @@ MAX_COPIES = 3
 ADDED = ["size", "source_size", "target", "copies"]
 #: Documents of one source that are put in order by one task.
 BLOCK_ROWS = 5_000
+#: A document is long if it holds more than this share of its source's target
+#: and more than so many times the mean words of the source's documents.
+LONG, LONG_MEANS = 0.005, 1.0
 
 
 def source_targets(sizes: DataFrame, weights: Sequence[float] = WEIGHTS,
@@ -89,8 +93,21 @@ def mix(docs: DataFrame, weights: Sequence[float] = WEIGHTS, max_copies: int = M
     offset = F.pmod(F.xxhash64("source", F.lit(seed)), F.lit(1 << 20)) / float(1 << 20)
     each = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     place = F.col("_start") + F.col("_place")
-    crossed = F.floor(offset + each * place) - F.floor(offset + each * (place - 1))
-    return (placed.withColumn("copies", F.least(crossed, F.lit(max_copies)).cast("long"))
+
+    def copies(expected: Column) -> Column:
+        crossed = F.floor(offset + expected * place) - F.floor(offset + expected * (place - 1))
+        return F.least(crossed, F.lit(max_copies)).cast("long")
+
+    # Long documents are settled first; the others then share what is left.
+    mean = F.col("source_size") / F.col("source_rows")
+    long = (F.col("size") > F.col("target") * LONG) & (F.col("size") > mean * LONG_MEANS)
+    settled = stored(placed.where(long).groupBy(F.col("source").alias("_long_source")).agg(
+        F.sum("size").alias("_long_size"), F.sum(copies(each) * F.col("size")).alias("_long_taken")), "long")
+    rest = F.col("source_size") - F.coalesce("_long_size", F.lit(0))
+    left = F.greatest(F.col("target") - F.coalesce("_long_taken", F.lit(0)), F.lit(0.0))
+    others = F.when(rest > 0, F.least(left / rest, F.lit(float(max_copies)))).otherwise(0.0)
+    return (placed.join(settled, placed["source"].eqNullSafe(settled["_long_source"]), "left")
+            .withColumn("copies", F.when(long, copies(each)).otherwise(copies(others)))
             .select(*[c for c in docs.columns if c not in ADDED], *ADDED))
 
 

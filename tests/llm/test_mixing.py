@@ -43,8 +43,8 @@ def test_documents_expect_equal_copies(spark, monkeypatch, block):
     assert len(found) == len(rows)
     for _, own in found.groupby("source", dropna=False):
         each = own["target"].iloc[0] / own["source_size"].iloc[0]
-        assert own["copies"].between(np.floor(each), np.ceil(each)).all()
-        assert abs(own["copies"].sum() - each * len(own)) <= 1
+        assert own["copies"].between(np.floor(each) - 1, np.ceil(each) + 1).all()
+        assert abs(own["copies"].sum() / (each * len(own)) - 1) < 0.05
         assert abs((own["copies"] * own["size"]).sum() - own["target"].iloc[0]) <= 2 * own["size"].max()
 
 
@@ -60,3 +60,10 @@ def test_tables_without_words_or_rows(docs, no_docs):
     assert mixing.mix(no_docs).count() == 0
     empty = mixing.mix(docs.where("doc_id in (200, 201)").withColumn("size", F.lit("old")))
     assert {(r["size"], r.target, r.copies) for r in empty.collect()} == {(0, 0.0, 0)}
+
+
+def test_others_make_up_for_a_very_long_document(spark):
+    rows = [(i, "w " * (i % 50 + 1), "ab"[i % 2]) for i in range(2000)] + [(5000, "w " * 9000, "a"), (5001, "w " * 9000, "b")]
+    found = mixing.mix(spark.createDataFrame(rows, "doc_id long, text string, source string"))
+    for _, own in found.toPandas().groupby("source"):
+        assert (own["copies"] * own["size"]).sum() == pytest.approx(own["target"].iloc[0], rel=0.01)
