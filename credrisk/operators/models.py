@@ -1,9 +1,8 @@
-"""Class-balanced logistic regression and random forest on MLlib.
+"""Class-balanced logistic regression on MLlib, and random forests.
 
-Both models read an assembled ``features`` vector and a per-row ``weight``
-column holding the balanced class weight, so that each class carries the same
-total weight.  Fitting runs as distributed MLlib jobs; only coefficients and
-trees reach the driver.
+Both models read a per-row ``weight`` column holding the balanced class weight,
+so that each class carries the same total weight.  Fitting runs as distributed
+jobs; only coefficients and the first nodes of large trees reach the driver.
 """
 
 from __future__ import annotations
@@ -12,21 +11,17 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, functions as F
 from pyspark.util import inheritable_thread_target
 
+from credrisk.operators import forest
+from credrisk.operators.partitioning import sized
 from credrisk.schemas import FEATURES
-
-# MLlib's deepest tree; stands for "unlimited depth".
-UNLIMITED_DEPTH = 30
-
-# Tree growth settings: more nodes split per pass over the data, and each
-# row's current node cached between passes instead of re-walking the trees.
-TREE_SETTINGS = {"maxMemoryInMB": 512, "cacheNodeIds": True, "checkpointInterval": -1}
+from credrisk.session import checkpointed
 
 # The forest's tuning grid: trees x depth (None = unlimited) x minimum rows to split.
 GRID_TREES = [100, 200]
@@ -58,33 +53,20 @@ def fit_logistic(train: DataFrame, label: str, features: list[str] = FEATURES) -
     return Pipeline(stages=[assembler(features), logistic_estimator(weight_sum, label)]).fit(train)
 
 
-def min_rows_per_child(min_samples_split: int) -> int:
-    """MLlib bounds the rows of each child, not of the parent: 2 -> 1, 5 -> 2."""
-    return max(1, min_samples_split // 2)
-
-
-def forest_estimator(label: str, n_estimators: int = 100, max_depth: int | None = None,
-                     min_samples_split: int = 2, seed: int = 42) -> RandomForestClassifier:
-    return RandomForestClassifier(
-        featuresCol="features", labelCol=label, weightCol="weight",
-        numTrees=n_estimators, maxDepth=UNLIMITED_DEPTH if max_depth is None else max_depth,
-        minInstancesPerNode=min_rows_per_child(min_samples_split),
-        featureSubsetStrategy="2", impurity="gini", seed=seed, **TREE_SETTINGS,
-    )
-
-
 def fit_forest(train: DataFrame, label: str, n_estimators: int = 100, max_depth: int | None = None,
-               min_samples_split: int = 2, seed: int = 42,
-               features: list[str] = FEATURES) -> PipelineModel:
-    est = forest_estimator(label, n_estimators, max_depth, min_samples_split, seed)
-    return Pipeline(stages=[assembler(features), est]).fit(train)
+               min_samples_split: int = 2, seed: int = 42, features: list[str] = FEATURES) -> forest.Forest:
+    """Fit on rows holding ``features``, ``label`` and ``weight``; each split
+    chooses among two randomly drawn features."""
+    return forest.fit(train, features, label, forest.Limits(n_estimators, max_depth, min_samples_split), seed)[0]
 
 
-def score(model: PipelineModel, df: DataFrame, keep: list[str]) -> DataFrame:
+def score(model: PipelineModel | forest.Forest, df: DataFrame, keep: list[str]) -> DataFrame:
     """``keep`` columns plus risk_probability (class 1) and prediction
     (1 when the probability exceeds 0.5)."""
-    out = model.transform(df)
-    prob = vector_to_array(F.col("probability"))[1]
+    if isinstance(model, forest.Forest):
+        out, prob = model.score(df), F.col("risk_probability")
+    else:
+        out, prob = model.transform(df), vector_to_array(F.col("probability"))[1]
     return out.select(*keep, prob.alias("risk_probability")).withColumn(
         "prediction", (F.col("risk_probability") > 0.5).cast("int"))
 
@@ -115,23 +97,25 @@ def grid_search(train_folds: DataFrame, label: str, folds: int = 3, seed: int =
     """Mean held-out ROC AUC per grid point over the given ``fold`` column.
 
     Every point is trained on the rows outside each fold and scored on those
-    inside; ``parallelism`` fits run at a time.  The best point has the highest
-    mean AUC, ties going to the earliest point in order of depth (unlimited,
-    10, 20), then minimum split, then trees.
+    inside.  Its forest is part of the largest one, which is grown once per fold:
+    the first of its trees, each ending where the point's limits are reached.  The
+    best point has the highest mean AUC, ties going to the earliest point in order
+    of depth (unlimited, 10, 20), then minimum split, then trees.
     """
-    assembled = assembler(features).transform(train_folds).persist()
     points = [(t, d, s) for d in depths for s in min_splits for t in trees]
+    deepest = None if None in depths else max(depths)
+    grown, rows, packed = forest.fit(train_folds, features, label, forest.Limits(max(trees), deepest, min(min_splits)), seed, folds)
+    found = grown.probabilities(packed, [forest.Limits(*point) for point in points])
+    scored = checkpointed(sized(checkpointed(rows.select("_row", label, "fold").join(found, "_row").select(
+        label, "fold", *[F.col("probabilities")[i].alias(f"point_{i}") for i in range(len(points))]))))
 
-    def held_out_auc(task: tuple[int, tuple[int, int | None, int]]) -> float:
-        fold, (n_estimators, max_depth, min_split) = task
-        forest = forest_estimator(label, n_estimators, max_depth, min_split, seed).fit(assembled.where(F.col("fold") != fold))
-        return exact_auc(forest.transform(assembled.where(F.col("fold") == fold)), label, "probability")
+    def held_out_auc(task: tuple[int, int]) -> float:
+        fold, point = task
+        return exact_auc(scored.where(F.col("fold") == fold), label, f"point_{point}")
 
-    # The largest forests start first, so that none is left for the end.
-    tasks = sorted(((fold, point) for point in points for fold in range(folds)), key=lambda task: -task[1][0])
+    tasks = [(fold, point) for point in range(len(points)) for fold in range(folds)]
     with ThreadPoolExecutor(parallelism) as pool:
         aucs = dict(zip(tasks, pool.map(inheritable_thread_target(train_folds.sparkSession)(held_out_auc), tasks)))
-    assembled.unpersist()
-    result = [GridPoint(*point, sum(aucs[fold, point] for fold in range(folds)) / folds) for point in points]
+    result = [GridPoint(*point, sum(aucs[fold, i] for fold in range(folds)) / folds) for i, point in enumerate(points)]
     max(result, key=lambda point: point.mean_auc).is_best = True
     return result

@@ -4,13 +4,12 @@ from __future__ import annotations
 
 import os
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from credrisk.operators import models
 from credrisk.plans.features import transactions
 from credrisk.plans.labelling import label_and_join
-from credrisk.plans.training import train_models
+from credrisk.plans.training import load_model, train_models
 from credrisk.schemas import FEATURES, KEY, LABEL
 from credrisk.session import checkpointed, run_dir, shared_dir
 
@@ -22,8 +21,8 @@ def score_customers(spark: SparkSession, txns: DataFrame, base: str) -> DataFram
     table = checkpointed(label_and_join(txns, rule="argmin"))
     store = os.path.join(base, "models")
     train_models(table, store)
-    logistic = PipelineModel.load(os.path.join(store, "logistic_regression"))
-    forest = PipelineModel.load(os.path.join(store, "random_forest"))
+    logistic = load_model(spark, store, "logistic_regression")
+    forest = load_model(spark, store, "random_forest")
     by_lr = models.score(logistic, table, [KEY, LABEL, *FEATURES]).select(
         KEY, LABEL, *FEATURES, F.col("risk_probability").alias("logistic_probability"))
     return models.score(forest, by_lr, [KEY, LABEL, "logistic_probability"]).select(

@@ -12,6 +12,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from credrisk.operators import metrics, models, sampling, schema_ops
+from credrisk.operators.forest import Forest
 from credrisk.operators.partitioning import sized
 from credrisk.schemas import FEATURES, KEY, LABEL
 from credrisk.session import checkpointed, read_table, run_dir, shared_dir
@@ -102,23 +103,8 @@ def random_forest(spark: SparkSession, folder: str) -> DataFrame:
     return models.score(model, split.where(F.col("is_test")), [KEY])
 
 
-def fit_parallelism(spark: SparkSession) -> int:
-    """Concurrent forest fits: each may hold up to the trees' statistics
-    budget (512 MB) on the driver, so the count follows the driver heap."""
-    text = spark.conf.get("spark.driver.memory", "1g").strip().lower()
-    scale = {"k": 1 / 1024 / 1024, "m": 1 / 1024, "g": 1.0, "t": 1024.0}
-    try:
-        gb = float(text[:-1]) * scale[text[-1]] if text[-1] in scale else float(text) / 1024 ** 3
-    except ValueError:
-        gb = 1.0
-    return 8 if gb >= 6 else 4
-
-
-def _grid(split: DataFrame, parallelism: int | None = None) -> list[models.GridPoint]:
-    parallelism = parallelism or fit_parallelism(split.sparkSession)
-    folds = sampling.with_weights(sampling.stratified_folds(split), LABEL)
-    folds = checkpointed(sized(folds))
-    return models.grid_search(folds, LABEL, parallelism=parallelism)
+def _grid(split: DataFrame) -> list[models.GridPoint]:
+    return models.grid_search(sampling.with_weights(sampling.stratified_folds(split), LABEL), LABEL)
 
 
 def grid_search(spark: SparkSession, folder: str) -> DataFrame:
@@ -129,7 +115,7 @@ def grid_search(spark: SparkSession, folder: str) -> DataFrame:
         "n_estimators int, max_depth int, min_samples_split int, mean_auc double, is_best boolean")
 
 
-def evaluate(model: PipelineModel, test: DataFrame) -> dict:
+def evaluate(model: PipelineModel | Forest, test: DataFrame) -> dict:
     scored = models.score(model, test, [LABEL]).persist()
     cls = metrics.classification_metrics(scored, LABEL, "prediction").first()
     auc = metrics.roc_auc(scored, LABEL, "risk_probability").first()
@@ -149,7 +135,7 @@ def model_store(spark: SparkSession, folder: str) -> str:
     return os.path.join(shared_dir(spark), "models", tag)
 
 
-def train_models(df: DataFrame, store: str, parallelism: int | None = None) -> DataFrame:
+def train_models(df: DataFrame, store: str) -> DataFrame:
     """Split, fit the logistic model and the tuned forest, evaluate both on
     the test rows, save both models and the metrics table under ``store``."""
     spark = df.sparkSession
@@ -159,7 +145,7 @@ def train_models(df: DataFrame, store: str, parallelism: int | None = None) -> D
     train_rows = train.count()
 
     logistic = models.fit_logistic(train, LABEL)
-    points = _grid(split, parallelism)
+    points = _grid(split)
     best = next(p for p in points if p.is_best)
     forest = models.fit_forest(train, LABEL, best.n_estimators, best.max_depth, best.min_samples_split)
 
@@ -167,7 +153,10 @@ def train_models(df: DataFrame, store: str, parallelism: int | None = None) -> D
     for name, model, params in [("logistic_regression", logistic, (None, None, None)),
                                 ("random_forest", forest,
                                  (best.n_estimators, best.max_depth, best.min_samples_split))]:
-        model.write().overwrite().save(os.path.join(store, name))
+        if isinstance(model, Forest):
+            model.save(os.path.join(store, name))
+        else:
+            model.write().overwrite().save(os.path.join(store, name))
         m = evaluate(model, test)
         rows.append((name, m["accuracy"], m["precision"], m["recall"], m["f1"], m["roc_auc"],
                      train_rows, m["test_rows"], *params))
@@ -184,6 +173,12 @@ def train_models(df: DataFrame, store: str, parallelism: int | None = None) -> D
     return spark.read.parquet(os.path.join(store, "metrics"))
 
 
+def load_model(spark: SparkSession, store: str, name: str) -> PipelineModel | Forest:
+    """One of the ``MODEL_NAMES`` that ``train_models`` saved below ``store``."""
+    path = os.path.join(store, name)
+    return Forest.load(spark, path) if name == "random_forest" else PipelineModel.load(path)
+
+
 def _saved(spark: SparkSession, store: str) -> bool:
     try:
         spark.read.parquet(os.path.join(store, "metrics")).schema
@@ -206,7 +201,7 @@ def evaluate_saved_model(spark: SparkSession, folder: str) -> DataFrame:
     test = split.where(F.col("is_test"))
     rows = []
     for name in MODEL_NAMES:
-        model = PipelineModel.load(os.path.join(store, name))
+        model = load_model(spark, store, name)
         m = evaluate(model, test)
         rows.append((name, m["test_rows"], m["accuracy"], m["precision"], m["recall"], m["f1"], m["roc_auc"]))
     return spark.createDataFrame(
