@@ -124,3 +124,17 @@ def test_approximate_fill_values_within_band(spark, sf_dir):
         lo, hi = np.quantile(values, [0.49, 0.51])
         assert lo - 1e-9 <= report[c]["fill_value"] <= hi + 1e-9, c
         assert report[c]["filled"] == int(cf[c].isna().sum())
+
+
+def test_levels_are_sent_to_the_rows(spark):
+    """A frequent level must not gather its rows in one task, however large the table seems."""
+    df = spark.range(1000).select("id", F.when(F.col("id") % 10 > 0, "web").otherwise("pos").alias("channel"))
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        placed = prep.fit_levels(df, "channel").add_place(df, F.col("channel"), "place")
+        assert placed.select("id", F.spark_partition_id().alias("part")).exceptAll(
+            df.select("id", F.spark_partition_id().alias("part"))).isEmpty()
+        assert {tuple(r) for r in placed.select("channel", "place").distinct().collect()} == {("pos", 0), ("web", 1)}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
