@@ -20,6 +20,8 @@ from credrisk.streaming import landing, requests, transactions, uploads
 from credrisk.streaming.sinks import read_appended, read_upserted
 
 CHUNKS = 8
+#: Chunks that make up a micro-batch of a stream that keeps state.
+CHUNKS_PER_BATCH = 2
 
 SCORES_SCHEMA = "request_id bigint, received_at timestamp_ntz, risk_probability double, prediction int"
 QUARANTINE_SCHEMA = "request_id bigint, received_at timestamp_ntz, body string, reason string"
@@ -56,12 +58,20 @@ def request_quarantine_stream(spark: SparkSession, folder: str) -> DataFrame:
     return read_appended(spark, os.path.join(out, "quarantine"), QUARANTINE_SCHEMA)
 
 
+def _files_per_batch(table: DataFrame) -> int:
+    """As many batches for a large table as for a small one.  Each chunk may
+    hold an empty file besides those with its rows."""
+    return CHUNKS_PER_BATCH * (landing.files_per_chunk(table, CHUNKS) + 1)
+
+
 def stream_customer_features(spark: SparkSession, folder: str) -> DataFrame:
     """Per-customer features kept current while transactions arrive."""
     base = run_dir(spark, "stream_customer_features")
     table, ckpt = os.path.join(base, "features"), os.path.join(base, "checkpoint")
-    _replay(read_table(spark, folder, "transactions"), "ingested_at", base,
-            lambda spot: transactions.maintain_features(spark, spot, table, ckpt))
+    feed = read_table(spark, folder, "transactions")
+    files = _files_per_batch(feed)
+    _replay(feed, "ingested_at", base,
+            lambda spot: transactions.maintain_features(spark, spot, table, ckpt, files_per_batch=files))
     return read_upserted(spark, table, KEY)
 
 
@@ -69,8 +79,10 @@ def stream_rfm(spark: SparkSession, folder: str) -> DataFrame:
     """RFM at the fixed snapshot kept current while transactions arrive."""
     base = run_dir(spark, "stream_rfm")
     table, ckpt = os.path.join(base, "rfm"), os.path.join(base, "checkpoint")
-    _replay(read_table(spark, folder, "transactions"), "ingested_at", base,
-            lambda spot: transactions.maintain_rfm(spark, spot, table, ckpt))
+    feed = read_table(spark, folder, "transactions")
+    files = _files_per_batch(feed)
+    _replay(feed, "ingested_at", base,
+            lambda spot: transactions.maintain_rfm(spark, spot, table, ckpt, files_per_batch=files))
     return read_upserted(spark, table, KEY)
 
 

@@ -18,9 +18,13 @@ from credrisk.session import checkpointed
 ROWS_PER_FILE = 250_000
 
 
-def chunk_ranges(df: DataFrame, order: str, chunks: int, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
+def files_per_chunk(df: DataFrame, chunks: int) -> int:
+    return max(1, math.ceil(df.count() / (chunks * ROWS_PER_FILE)))
+
+
+def chunk_ranges(df: DataFrame, order: str, chunks: int) -> DataFrame:
     """``df`` plus ``_chunk`` in 0..chunks-1 by ranges of ``order``."""
-    files = max(1, math.ceil(df.count() / (chunks * rows_per_file)))
+    files = files_per_chunk(df, chunks)
     ranges = df.repartitionByRange(chunks * files, F.col(order)).sortWithinPartitions(order)
     return checkpointed(ranges.withColumn("_chunk", F.floor(F.spark_partition_id() / files).cast("int")))
 

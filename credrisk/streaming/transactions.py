@@ -4,6 +4,10 @@ The state store keeps each customer's aggregation buffers (sums, counts,
 moment sums and value -> count maps of the date parts), so every micro-batch
 emits the new values of the customers it touched.  No watermark is set:
 late rows, even days after their event time, still count.
+
+A micro-batch rewrites every customer that it touches, and saves the state of
+all.  Batches should therefore grow with the feed: ``files_per_batch`` says how
+many files make up one.
 """
 
 from __future__ import annotations
@@ -30,14 +34,14 @@ def _upsert_into(table: str):
     return write
 
 
-def maintain_features(spark: SparkSession, landing: str, table: str, checkpoint: str) -> None:
+def maintain_features(spark: SparkSession, landing: str, table: str, checkpoint: str, files_per_batch: int = 2) -> None:
     """Upsert the changed customers' features into ``table`` per micro-batch."""
-    feats = customer_features(transaction_stream(spark, landing))
+    feats = customer_features(transaction_stream(spark, landing, files_per_batch))
     run_update(feats, _upsert_into(table), checkpoint, "stream_customer_features")
 
 
 def maintain_rfm(spark: SparkSession, landing: str, table: str, checkpoint: str,
-                 snapshot: dt.datetime = DEFAULT_SNAPSHOT) -> None:
+                 snapshot: dt.datetime = DEFAULT_SNAPSHOT, files_per_batch: int = 2) -> None:
     """Upsert the changed customers' RFM at a fixed snapshot into ``table``."""
-    values = rfm(transaction_stream(spark, landing), snapshot)
+    values = rfm(transaction_stream(spark, landing, files_per_batch), snapshot)
     run_update(values, _upsert_into(table), checkpoint, "stream_rfm")
