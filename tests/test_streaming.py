@@ -12,6 +12,17 @@ def test_stream_features_and_rfm_equal_batch(spark, sf_dir):
     compare(streams.stream_rfm(spark, sf_dir), sf_dir, RFM_FIXED_SNAPSHOT_SQL)
 
 
+def test_large_feeds_take_no_more_batches(spark, sf_dir, monkeypatch):
+    from credrisk.streaming import landing, transactions
+
+    written = []
+    monkeypatch.setattr(transactions, "write_batch", lambda batch, table, number, write=transactions.write_batch: (
+        written.append(number), write(batch, table, number)))
+    monkeypatch.setattr(landing, "ROWS_PER_FILE", 1000)
+    compare(streams.stream_rfm(spark, sf_dir), sf_dir, RFM_FIXED_SNAPSHOT_SQL)
+    assert len(written) <= streams.CHUNKS // streams.CHUNKS_PER_BATCH
+
+
 def test_stream_ingest_equals_batch(spark, sf_dir):
     s = streams.stream_ingest_uploads(spark, sf_dir)
     b = uploads.ingest_uploads(spark, sf_dir)
