@@ -2,9 +2,9 @@
 
 Iterative MLlib fits run one task per partition per iteration, so a small
 table spread over many partitions pays task overhead on every pass, and a
-large table in few partitions loses parallelism.  MLlib draws a forest's
-bootstrap samples per partition: a table that grows past a multiple of
-``ROWS_PER_PARTITION`` therefore gives another, equally good forest.
+large table in few partitions loses parallelism.  A forest draws rows by
+their number, which follows the partitions: a table that grows past a multiple
+of ``ROWS_PER_PARTITION`` therefore gives another, equally good forest.
 """
 
 from __future__ import annotations
