@@ -15,7 +15,7 @@ from credrisk.operators import metrics, models, sampling, schema_ops
 from credrisk.operators.forest import Forest
 from credrisk.operators.partitioning import sized
 from credrisk.schemas import FEATURES, KEY, LABEL
-from credrisk.session import checkpointed, read_table, run_dir, shared_dir
+from credrisk.session import checkpointed, kept, read_table, run_dir, shared_dir
 
 log = logging.getLogger(__name__)
 
@@ -116,7 +116,7 @@ def grid_search(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def evaluate(model: PipelineModel | Forest, test: DataFrame) -> dict:
-    scored = models.score(model, test, [LABEL]).persist()
+    scored = kept(models.score(model, test, [LABEL]))
     cls = metrics.classification_metrics(scored, LABEL, "prediction").first()
     auc = metrics.roc_auc(scored, LABEL, "risk_probability").first()
     scored.unpersist()
