@@ -397,7 +397,8 @@ def fit(train: DataFrame, features: list[str], label: str, limits: Limits, seed:
     """Grows ``limits.trees`` trees on rows with ``features``, ``label`` (0 or 1) and
     ``weight``, one for each class; with ``folds``, as many for each fold on the rows
     outside it.  Returns the numbered rows and their blocks too."""
-    rows = numbered(sized(with_features(train, features)))
+    # Draws follow the rows' numbers: equal tables must number their rows alike.
+    rows = numbered(sized(with_features(train, features)).sortWithinPartitions(*train.columns))
     given = {r[label]: r["weight"] for r in rows.groupBy(label).agg(F.first("weight").alias("weight")).collect()}
     weights, width = np.array([given.get(0, 1.0), given.get(1, 1.0)]), len(features)
     cuts = cut_points(rows)

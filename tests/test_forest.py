@@ -40,6 +40,11 @@ def test_smaller_forests_are_parts_of_the_full_one(rows, monkeypatch):
         assert {r["id"]: r["probabilities"][i] for r in found} == pytest.approx(scores(alone, rows), abs=1e-6)
 
 
+def test_order_of_rows_changes_nothing(rows):
+    turned = rows.orderBy(F.desc("id")).coalesce(1)
+    assert scores(models.fit_forest(turned, "y", 5, features=NAMES), rows) == scores(models.fit_forest(rows, "y", 5, features=NAMES), rows)
+
+
 def test_saved_forest_scores_alike(spark, rows, tmp_path):
     model = models.fit_forest(rows, "y", 5, features=NAMES)
     model.save(str(tmp_path))
