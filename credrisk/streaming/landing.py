@@ -13,7 +13,7 @@ import os
 
 from pyspark.sql import DataFrame, functions as F
 
-from credrisk.session import checkpointed
+from credrisk.session import run_dir
 
 ROWS_PER_FILE = 250_000
 
@@ -23,10 +23,14 @@ def files_per_chunk(df: DataFrame, chunks: int) -> int:
 
 
 def chunk_ranges(df: DataFrame, order: str, chunks: int) -> DataFrame:
-    """``df`` plus ``_chunk`` in 0..chunks-1 by ranges of ``order``."""
+    """``df`` plus ``_chunk`` in 0..chunks-1 by ranges of ``order``, written
+    as a table that is split by chunk, so that landing one reads no other."""
     files = files_per_chunk(df, chunks)
-    ranges = df.repartitionByRange(chunks * files, F.col(order)).sortWithinPartitions(order)
-    return checkpointed(ranges.withColumn("_chunk", F.floor(F.spark_partition_id() / files).cast("int")))
+    ranges = (df.repartitionByRange(chunks * files, F.col(order))
+              .withColumn("_chunk", F.floor(F.spark_partition_id() / files).cast("int")).sortWithinPartitions("_chunk", order))
+    out = run_dir(df.sparkSession, "chunks")
+    ranges.write.partitionBy("_chunk").parquet(out)
+    return df.sparkSession.read.schema(ranges.schema).parquet(out)
 
 
 def land(staged: DataFrame, landing: str, first: int, last: int) -> None:

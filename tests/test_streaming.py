@@ -23,6 +23,17 @@ def test_large_feeds_take_no_more_batches(spark, sf_dir, monkeypatch):
     assert len(written) <= streams.CHUNKS // streams.CHUNKS_PER_BATCH
 
 
+def test_landing_a_chunk_reads_no_other(spark):
+    from credrisk.streaming import landing
+
+    staged = landing.chunk_ranges(spark.range(1000).withColumnRenamed("id", "at"), "at", 4)
+    for chunk in range(4):
+        files = staged.where(F.col("_chunk") == chunk).select(F.input_file_name()).distinct().collect()
+        assert files and all(f"_chunk={chunk}/" in file[0] for file in files)
+    bounds = staged.groupBy("_chunk").agg(F.min("at"), F.max("at"), F.count("*")).orderBy("_chunk").collect()
+    assert sum(b[3] for b in bounds) == 1000 and all(a[2] < b[1] for a, b in zip(bounds, bounds[1:]))
+
+
 def test_stream_ingest_equals_batch(spark, sf_dir):
     s = streams.stream_ingest_uploads(spark, sf_dir)
     b = uploads.ingest_uploads(spark, sf_dir)
