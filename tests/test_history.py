@@ -72,8 +72,12 @@ def test_first_crossing_before_the_change(spark):
     assert found == {(1, day(4, 15), day(3), 45), (3, day(3), None, None)}
 
 
-def test_backtest_reports_every_month(spark, small_dir):
+def test_backtest_reports_every_month(spark, small_dir, monkeypatch):
+    parts = []
+    monkeypatch.setattr(history.models, "exact_auc", lambda scored, *names, auc=history.models.exact_auc: (
+        parts.append(scored.rdd.getNumPartitions()), auc(scored, *names))[1])
     rows = history.early_warning_backtest(spark, small_dir).orderBy("as_of").collect()
+    assert set(parts) == {1}
     assert len(rows) > 12 and rows == sorted(rows, key=lambda r: r.customers)
     for r in rows:
         assert r.test_rows == -(-r.customers // 5) and r.train_rows + r.test_rows == r.customers
