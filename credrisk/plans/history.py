@@ -84,10 +84,10 @@ def monthly_scores(history: DataFrame, labels: DataFrame) -> DataFrame:
         before = labels.where(F.col("labelled_at") < F.lit(end).cast("timestamp_ntz")).groupBy(KEY).agg(
             F.max_by(LABEL, "labelled_at").alias(LABEL))
         table = checkpointed(standardized(known, preprocessing.fit_fill_and_scale(known, FEATURES), [KEY]))
-        train = checkpointed(sized(table.join(before, KEY)))
+        train = checkpointed(table.join(before, KEY))
         if len(sampling.class_counts(train, LABEL)) < 2:
             return None
-        model = models.fit_logistic(checkpointed(sampling.with_weights(train, LABEL)), LABEL)
+        model = models.fit_logistic(checkpointed(sized(sampling.with_weights(train, LABEL))), LABEL)
         path = os.path.join(out, end.strftime("%Y-%m-%d"))
         models.score(model, table, [KEY]).select(
             F.lit(end).cast("timestamp_ntz").alias("as_of"), KEY, "risk_probability").write.parquet(path)
