@@ -1,8 +1,8 @@
 """Customer features as they were known at the end of each month.
 
-What arrives of a customer in one month is summed up in a state: the number,
-sum and squared deviations of the amounts, and how often each hour, day, month
-and year occurs.  States add up, so the features at a month end follow from
+What arrives of a customer in one month is summed up in states, one for each hour
+in which transactions took place: their number, and the number, sum and squared
+deviations of the amounts.  States add up, so the features at a month end follow from
 those of the month before and the month's own state; no month reads the rows of
 earlier ones again, and late rows only count from the month they arrive in.
 """
@@ -19,8 +19,9 @@ from credrisk.functions.timestamps import parse_event_time
 from credrisk.operators.features import amount_value
 from credrisk.schemas import FEATURES, KEY
 
-#: Customers whose months are added up by one call.
+#: Customers, and about as many of their transactions, that are added up by one call.
 CALL_CUSTOMERS = 1000
+CALL_TRANSACTIONS = 500_000
 PARTS = ["hour", "day", "month", "year"]
 
 
@@ -30,20 +31,18 @@ def month_end(arrived: str) -> Column:
 
 
 def monthly_states(txns: DataFrame, arrived: str = "ingested_at") -> DataFrame:
-    """Per customer and month end, one row for the amounts and transactions
-    (``part`` NULL) and one for every value of each date part, with its count."""
+    """Per customer and month end, one row for every hour of the calendar with
+    transactions, and one for those without a valid time (date parts NULL)."""
     when = parse_event_time(F.col("TransactionStartTime"))
     rows = txns.where(F.col(KEY).isNotNull()).select(
         KEY, month_end(arrived).alias("as_of"), "TransactionId", amount_value(txns, "Amount").cast("double").alias("amount"),
         when.alias("at")).select(
-        KEY, "as_of", "TransactionId", "amount", F.when(F.col("at").isNotNull(), F.array(
-            F.hour("at"), F.dayofmonth("at"), F.month("at"), F.year("at"))).alias("values"))
-    numbers = rows.groupBy(KEY, "as_of").agg(
-        F.count("TransactionId").alias("n"), F.count("amount").alias("amounts"), F.sum("amount").alias("total"),
-        (F.var_pop("amount") * F.count("amount")).alias("squares"))
-    parts = rows.select(KEY, "as_of", F.posexplode("values").alias("part", "value")).groupBy(
-        KEY, "as_of", "part", "value").agg(F.count("*").alias("n"))
-    return numbers.unionByName(parts, allowMissingColumns=True)
+        KEY, "as_of", "TransactionId", "amount", F.hour("at").alias("hour"), F.dayofmonth("at").alias("day"),
+        F.month("at").alias("month"), F.year("at").alias("year"))
+    return rows.groupBy(KEY, "as_of", *PARTS).agg(
+        F.count("*").alias("rows"), F.count("TransactionId").alias("n"), F.count("amount").alias("amounts"),
+        F.coalesce(F.sum("amount"), F.lit(0.0)).alias("total"),
+        F.coalesce(F.var_pop("amount") * F.count("amount"), F.lit(0.0)).alias("squares"))
 
 
 def medians(counts: np.ndarray, values: np.ndarray) -> np.ndarray:
@@ -58,32 +57,37 @@ def added_up(states: pd.DataFrame, ends: list[pd.Timestamp]) -> Iterator[pd.Data
     """The features of the customers in ``states`` at each of ``ends``, from
     the month of their first row on."""
     who, customers = pd.factorize(states[KEY])
-    numbers, months = states["part"].isna(), {end: rows for end, rows in states.assign(who=who).groupby("as_of")}
-    values = [np.unique(states.loc[states["part"] == part, "value"]).astype(float) for part in range(len(PARTS))]
+    size, months = len(customers), {end: rows for end, rows in states.assign(who=who).groupby("as_of")}
+    values = [np.unique(states[part].dropna()).astype(float) for part in PARTS]
     values = [own if len(own) else np.zeros(1) for own in values]
-    counts = [np.zeros((len(customers), len(own)), np.int64) for own in values]
-    present = np.zeros(len(customers), bool)
-    transactions, amounts, total, squares = (np.zeros(len(customers)) for _ in range(4))
+    counts = [np.zeros((size, len(own)), np.int64) for own in values]
+    middles = [np.full(size, np.nan) for _ in PARTS]
+    present = np.zeros(size, bool)
+    transactions, amounts, total, squares = (np.zeros(size) for _ in range(4))
     for end in ends:
         if end in months:
             now = months[end]
-            own = now[now["part"].isna()]
-            at, n, more = own["who"].to_numpy(), own["amounts"].to_numpy(), own["total"].fillna(0.0).to_numpy()
-            present[at] = True
-            transactions[at] += own["n"]
-            both = (n > 0) & (amounts[at] > 0)
-            apart = more / np.maximum(n, 1) - total[at] / np.maximum(amounts[at], 1)
-            squares[at] += own["squares"].fillna(0.0) + np.where(both, apart ** 2 * n * amounts[at] / np.maximum(n + amounts[at], 1), 0.0)
-            amounts[at] += n
-            total[at] += more
-            for part, (known, tally) in enumerate(zip(values, counts)):
-                own = now[now["part"] == part]
-                tally[own["who"], np.searchsorted(known, own["value"])] += own["n"].to_numpy()
+            at, some, sums = now["who"].to_numpy(), now["amounts"].to_numpy(), now["total"].to_numpy()
+            summed = lambda column: np.bincount(at, column, size)
+            n, more = summed(some), summed(sums)
+            apart = np.where(some > 0, sums / np.maximum(some, 1) - (more / np.maximum(n, 1))[at], 0.0)
+            squares += summed(now["squares"].to_numpy() + apart ** 2 * some)
+            apart = np.where((n > 0) & (amounts > 0), more / np.maximum(n, 1) - total / np.maximum(amounts, 1), 0.0)
+            squares += apart ** 2 * n * amounts / np.maximum(n + amounts, 1)
+            transactions += summed(now["n"])
+            amounts += n
+            total += more
+            new = np.unique(at)
+            present[new] = True
+            timed = now[now["hour"].notna()]
+            for part, known, tally, middle in zip(PARTS, values, counts, middles):
+                np.add.at(tally, (timed["who"].to_numpy(), np.searchsorted(known, timed[part])), timed["rows"].to_numpy())
+                middle[new] = medians(tally[new], known)
         at = np.flatnonzero(present)
         with np.errstate(divide="ignore", invalid="ignore"):
             columns = [total[at], np.where(amounts[at] > 0, total[at] / amounts[at], np.nan), transactions[at].astype(np.int64),
                        np.where(amounts[at] > 1, np.sqrt(squares[at] / (amounts[at] - 1)), np.nan)]
-        columns += [medians(tally[at], known) for known, tally in zip(values, counts)]
+        columns += [middle[at] for middle in middles]
         yield pd.DataFrame({"as_of": end, KEY: customers[at], **dict(zip(FEATURES, columns))})
 
 
@@ -96,8 +100,8 @@ def feature_history(txns: DataFrame, arrived: str = "ingested_at") -> DataFrame:
     in the features of the whole table, which those of the last month equal.
     """
     ends = sorted(row[0] for row in txns.select(month_end(arrived)).distinct().collect())
-    customers = txns.agg(F.approx_count_distinct(KEY)).first()[0]
-    bucket = F.pmod(F.xxhash64(KEY), F.lit(customers // CALL_CUSTOMERS + 1))
+    customers, rows = txns.agg(F.approx_count_distinct(KEY), F.count(KEY)).first()
+    bucket = F.pmod(F.xxhash64(KEY), F.lit(max(customers // CALL_CUSTOMERS, rows // CALL_TRANSACTIONS) + 1))
     schema = f"as_of timestamp_ntz, {KEY} {txns.schema[KEY].dataType.simpleString()}, " + ", ".join(
         f"{name} {'long' if name == 'transaction_count' else 'double'}" for name in FEATURES)
 

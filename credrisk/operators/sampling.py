@@ -12,13 +12,17 @@ global rank under that order is computed without a window over a whole class:
 
 Rows that share a key tie under the order; which of them falls on each side
 of a cut is arbitrary, but the number on each side is exact.
+
+A split without ranks needs only the MD5 at which each class is cut.  It is
+found from counts per hash prefix and the keys of one prefix, so rows stay where
+they are.
 """
 
 from __future__ import annotations
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 SALTS = 64
 PREFIX = 3
@@ -45,11 +49,15 @@ def test_quotas(counts: dict[int, int], test_fraction: float) -> dict[int, int]:
     return quotas
 
 
+def _order(key: str, seed: int) -> Column:
+    return F.md5(F.concat(F.lit(f"{seed}:"), F.coalesce(F.col(key).cast("string"), F.lit(""))))
+
+
 def ranked_rows(df: DataFrame, key: str, label: str, seed: int = 42) -> DataFrame:
     """``df`` plus ``_rank``: the 0-based place of each row within its class."""
     cols = [F.col(c) for c in df.columns]
     rows = (
-        df.withColumn("_h", F.md5(F.concat(F.lit(f"{seed}:"), F.coalesce(F.col(key).cast("string"), F.lit("")))))
+        df.withColumn("_h", _order(key, seed))
         .withColumn("_salt", F.pmod(F.xxhash64(*cols), F.lit(SALTS)))
         .withColumn("_rh", F.xxhash64(F.lit(seed), *cols))
     )
@@ -76,7 +84,7 @@ def ranked_rows(df: DataFrame, key: str, label: str, seed: int = 42) -> DataFram
             .drop("_h", "_salt", "_rh", "_base"))
 
 
-def _quota_col(label: str, quotas: dict[int, int]):
+def _quota_col(label: str, quotas: dict[int, int] | dict[int, str]) -> Column:
     expr = None
     for c, q in quotas.items():
         expr = (F.when(F.col(label) == F.lit(c), F.lit(q)) if expr is None
@@ -84,17 +92,48 @@ def _quota_col(label: str, quotas: dict[int, int]):
     return expr
 
 
+def _last_test_hashes(df: DataFrame, key: str, label: str, quotas: dict[int, int], seed: int) -> dict[int, str] | None:
+    """The hash of the last test row of each class that has any; None where rows
+    of one key fall on both sides of a cut."""
+    hashed = df.select(label, _order(key, seed).alias("_h")).withColumn("_bucket", F.substring("_h", 1, PREFIX))
+    # At most classes * 16**PREFIX rows.
+    counts = hashed.groupBy(label, "_bucket").count().orderBy("_bucket").collect()
+    before, cut = dict.fromkeys(quotas, 0), {}
+    for c, bucket, n in counts:
+        if c not in cut and before[c] + n >= quotas[c] > 0:
+            cut[c] = bucket
+        elif c not in cut:
+            before[c] += n
+    if not cut:
+        return {}
+    inside = F.lit(False)
+    for c, bucket in cut.items():
+        inside |= (F.col(label) == c) & (F.col("_bucket") == bucket)
+    so_far = Window.partitionBy(label).orderBy("_h")
+    places = hashed.where(inside).groupBy(label, "_h").count().withColumn("_end", F.sum("count").over(so_far))
+    left = _quota_col(label, {c: quotas[c] - before[c] for c in cut})
+    last = places.where(F.col("_end") >= left).groupBy(label).agg(
+        F.min("_h").alias("_h"), (F.min("_end") == F.min(left)).alias("_whole")).collect()
+    return {c: h for c, h, _ in last} if all(whole for *_, whole in last) else None
+
+
 def stratified_split(df: DataFrame, key: str, label: str, test_fraction: float = 0.2,
-                     seed: int = 42) -> DataFrame:
+                     seed: int = 42, ranks: bool = True) -> DataFrame:
     """``df`` plus ``is_test`` and ``_train_rank`` (place among the class's
     training rows, NULL for test rows).  ``df`` is read three times (class
-    counts, per-key counts, row ranks); persist it first when it is costly."""
+    counts, per-key counts, row ranks); persist it first when it is costly.
+    ``ranks=False`` leaves ``_train_rank`` out, and then no row is moved unless
+    those of one key must be divided."""
     quotas = test_quotas(class_counts(df, label), test_fraction)
     quota = _quota_col(label, quotas)
-    ranked = ranked_rows(df, key, label, seed)
-    return (ranked.withColumn("is_test", F.col("_rank") < quota)
-            .withColumn("_train_rank", F.when(~F.col("is_test"), F.col("_rank") - quota))
-            .drop("_rank"))
+    last = None if ranks else _last_test_hashes(df, key, label, quotas, seed)
+    if last is not None:
+        ends = _quota_col(label, {c: last.get(c, "") for c in quotas})
+        return df.withColumn("is_test", _order(key, seed) <= ends)
+    ranked = ranked_rows(df, key, label, seed).withColumn("is_test", F.col("_rank") < quota)
+    if ranks:
+        ranked = ranked.withColumn("_train_rank", F.when(~F.col("is_test"), F.col("_rank") - quota))
+    return ranked.drop("_rank")
 
 
 def stratified_folds(split: DataFrame, folds: int = 3) -> DataFrame:

@@ -50,15 +50,18 @@ def early_warning_backtest(spark: SparkSession, folder: str) -> DataFrame:
     """How well today's risk labels could have been foreseen at each month end,
     by a model that was trained and tested on what was known then."""
     labels = checkpointed(labelling.risk_labels(spark, folder).where(F.col(LABEL).isNotNull()).select(KEY, LABEL))
+    out = run_dir(spark, "early_warning_backtest")
 
     def test(end: datetime, known: DataFrame) -> tuple | None:
-        rows = checkpointed(known.join(labels, KEY))
+        labelled, path = known.join(labels, KEY), os.path.join(out, end.strftime("%Y-%m-%d"))
+        labelled.write.parquet(path)
+        rows = spark.read.schema(labelled.schema).parquet(path)
         counts = sampling.class_counts(rows, LABEL)
         customers, auc = sum(counts.values()), None
         if not customers:
             return None
         if len(counts) == 2 and min(counts.values()) >= 2 and min(sampling.test_quotas(counts, 0.2).values()) > 0:
-            split = checkpointed(sampling.stratified_split(rows, KEY, LABEL))
+            split = sampling.stratified_split(rows, KEY, LABEL, ranks=False)
             train = split.where(~F.col("is_test"))
             scaling = preprocessing.fit_fill_and_scale(train, FEATURES)
             weighted = checkpointed(sized(sampling.with_weights(standardized(train, scaling, [LABEL]), LABEL)))

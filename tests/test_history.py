@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from credrisk.operators.features import customer_features
-from credrisk.operators.history import feature_history
+from credrisk.operators.history import feature_history, monthly_states
 from credrisk.plans import features, history
 from credrisk.schemas import FEATURES, TRANSACTIONS
 
@@ -41,6 +41,11 @@ def test_late_rows_leave_earlier_months_alone(spark):
     assert {key: after[key] for key in before} == before and len(after) == len(before) + 2
 
 
+def test_states_are_no_more_than_transactions(spark):
+    states = monthly_states(feed(spark, ROWS)).collect()
+    assert len(states) == 5 and sum(state["rows"] for state in states) == 6
+
+
 def test_empty_feed(spark):
     assert feature_history(feed(spark, [])).count() == 0
 

@@ -57,3 +57,20 @@ def test_split_matches_duckdb_statements(spark, data_root, folder):
     compare(jobs.stratified_split(spark, d), d, jobs.STRATIFIED_SPLIT_SQL)
     compare(jobs.stratified_folds(spark, d), d, jobs.STRATIFIED_FOLDS_SQL)
     compare(jobs.balanced_class_weights(spark, d), d, jobs.BALANCED_CLASS_WEIGHTS_SQL)
+
+
+def test_split_without_ranks_moves_no_rows(spark):
+    df = spark.range(5000).select(F.col("id").alias("CustomerId"), (F.col("id") % 7 == 0).cast("int").alias("is_high_risk"))
+    kept = ["CustomerId", "is_high_risk", "is_test"]
+    found = sampling.stratified_split(df, "CustomerId", "is_high_risk", ranks=False)
+    assert found.columns == kept and "Exchange" not in found._jdf.queryExecution().executedPlan().toString()
+    ranked = sampling.stratified_split(df, "CustomerId", "is_high_risk").select(*kept)
+    assert sorted(found.collect()) == sorted(ranked.collect())
+
+
+@pytest.mark.parametrize("rows", [[(None, 0)] * 3 + [(i, 0) for i in range(4)] + [(9, 1)] * 9, [(i, i % 2) for i in range(4)]])
+def test_split_without_ranks_is_exact(spark, rows):
+    df = spark.createDataFrame(rows, "CustomerId BIGINT, is_high_risk INT")
+    counts = [sampling.stratified_split(df, "CustomerId", "is_high_risk", ranks=ranks).groupBy("is_high_risk", "is_test").count().collect()
+              for ranks in (False, True)]
+    assert sorted(counts[0]) == sorted(counts[1])
