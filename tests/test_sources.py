@@ -135,6 +135,17 @@ def test_request_validation(spark, text, accepted):
         assert r["reason"] and all(r[f] is None for f in FEATURES)
 
 
+def test_choosing_accepted_requests_parses_no_body_again(spark):
+    # Made-up requests: repeated, without a body, broken, and without any key.
+    rows = [(1, None, body()), (1, None, body()), (2, None, None), (3, None, ""), (4, None, body()[:20]), (None, None, body(avg_amount="7"))]
+    checked = validate_requests(spark.createDataFrame(rows, REQ))
+    accepted = checked.where("accepted")
+    parses = lambda df: df._jdf.queryExecution().optimizedPlan().toString().count("from_json(")
+    assert parses(accepted) == parses(checked) > 0
+    assert checked.count() == len(rows)
+    assert sorted((r.request_id or 0, r.avg_amount) for r in accepted.collect()) == [(0, 7.0), (1, 1.5), (1, 1.5)]
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_validation_matches_duckdb_statement(spark, data_root, folder):
     import os
