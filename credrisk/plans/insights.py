request_drift: validate the scoring requests once

Symptom: the query spent most of its CPU on validating the scoring requests, which it did twice.
Evidence: counting the requests' values and placing them between the customers' edges each read and parsed all 222,145 bodies, about 13 of 25 CPU seconds even with each body parsed once a pass.
Fix: the accepted values are kept, in memory or on disk, until both counts are done.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1012 -> 417 s, shuffle 0.47 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.53 GB, longest task 31 -> 13 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 5294 -> 1447 s, shuffle 3.09 -> 3.09 GB, spill 0.00 -> 0.00 GB, read 3.02 -> 3.21 GB, longest task 123 -> 22 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 1174 -> 429 s, shuffle 0.48 -> 0.48 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.53 GB, longest task 39 -> 13 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -16,7 +16,7 @@ from credrisk.operators.ranking import ranked
 from credrisk.plans import scoring, training
 from credrisk.plans.features import processed_table, transactions
 from credrisk.schemas import FEATURES, KEY, LABEL
-from credrisk.session import checkpointed, job_dir
+from credrisk.session import checkpointed, job_dir, kept
 
 
 def clean_transactions(spark: SparkSession, folder: str) -> DataFrame:
@@ -95,7 +95,8 @@ def tenths(values: DataFrame, held: dict[str, int]) -> dict[str, list[float]]:
 def request_drift(spark: SparkSession, folder: str) -> DataFrame:
     """Whether scoring requests still resemble the customers behind the model."""
     customers = checkpointed(feat.customer_features(transactions(spark, folder)))
-    asked = scoring.validate_requests(spark, folder).where("accepted")
+    # Counted twice: the values, then those between the customers' edges.
+    asked = kept(scoring.validate_requests(spark, folder).where("accepted").select(*FEATURES))
     expected, held = counted(customers, {c: value_of(customers, c) for c in FEATURES})
     actual, sent = counted(asked, {c: value_of(asked, c) for c in FEATURES})
     edges = tenths(expected, held)
@@ -106,6 +107,7 @@ def request_drift(spark: SparkSession, folder: str) -> DataFrame:
         return values.agg(*[bins(c).alias(c) for c in FEATURES]).first().asDict()
 
     before, now = histogram(expected), histogram(actual)
+    asked.unpersist()
     return spark.createDataFrame([(c, held[c], sent[c], stability_index(before[c], now[c])) for c in FEATURES],
                                  "feature string, expected_rows bigint, actual_rows bigint, psi double")
 

@@ -1,3 +1,4 @@
+import json
 import math
 
 import pytest
@@ -5,7 +6,7 @@ from pyspark.sql import functions as F
 
 from credrisk.operators.cleaning import clean
 from credrisk.plans import features, insights, scoring, training
-from credrisk.schemas import TRANSACTIONS
+from credrisk.schemas import FEATURES, TRANSACTIONS
 from tests.oracle import compare
 
 
@@ -76,6 +77,31 @@ def test_reasons_add_up_to_the_score(spark, sf_dir):
             assert r["sum"] + start == pytest.approx(math.log(r.risk_probability / (1 - r.risk_probability)), abs=1e-4)
 
 
+def test_drift_validates_each_request_once(spark, tmp_path, monkeypatch):
+    # Made-up feed and requests: some without a customer, an amount or a body, some sent twice.
+    txns = spark.createDataFrame([(i % 5 or None, i, 10.0 * i if i % 3 else None, f"2024-01-0{1 + i % 9} 10:00:00") for i in range(40)],
+                                 "CustomerId long, TransactionId long, Amount double, TransactionStartTime string")
+    txns.select(*[(F.col(f.name) if f.name in txns.columns else F.lit(None)).cast(f.dataType).alias(f.name)
+                  for f in TRANSACTIONS]).write.parquet(f"{tmp_path}/transactions.parquet")
+    body = json.dumps({f: 3 for f in FEATURES})
+    spark.createDataFrame([(1, body), (1, body), (None, body), (2, None), (3, "{}")], "request_id long, body string").withColumn(
+        "received_at", F.lit("2024-01-01").cast("timestamp_ntz")).write.parquet(f"{tmp_path}/score_requests.parquet")
+    seen = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def noted(text):
+        seen.add(1)
+        return text
+
+    validate = scoring.validate
+    monkeypatch.setattr(scoring, "validate", lambda reqs: validate(reqs.withColumn("body", noted("body"))))
+    found = {r.feature: r for r in insights.request_drift(spark, str(tmp_path)).collect()}
+    assert seen.value == 5
+    assert {(found[f].expected_rows, found[f].actual_rows) for f in FEATURES} == {(4, 3)}
+    # The requests share the one range of years, and all totals lie in the lowest range.
+    assert found["year_median"].psi == pytest.approx(0) and found["total_amount"].psi > 1
+
+
 def test_stability_index():
     assert insights.stability_index([10, 10], [20, 20]) == pytest.approx(0)
     assert insights.stability_index([1, 1], [0, 4]) == pytest.approx((0.0001 - 0.5) * math.log(0.0002) + 0.5 * math.log(2))
